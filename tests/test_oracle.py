@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from batchwork.plans import text
+from batchwork.plans import comments, pageviews, text, weather
 from tests.oracle import assert_same_rows
 
 # (query, reference SQL, columns the result must be ordered by)
@@ -19,6 +19,32 @@ CASES = {
     "tokenize": (text.tokenize, text.TOKENIZE_SQL, None),
     "word_count_by_file": (text.word_count_by_file, text.WORD_COUNT_BY_FILE_SQL, None),
     "top_words": (text.top_words, text.TOP_WORDS_SQL, ["rank"]),
+    "read_comments": (comments.read_comments, comments.READ_COMMENTS_SQL, None),
+    "subreddit_average": (comments.subreddit_average, comments.SUBREDDIT_AVERAGE_SQL, ["subreddit"]),
+    "subreddit_average_rounded": (comments.subreddit_average_rounded,
+                                  comments.SUBREDDIT_AVERAGE_ROUNDED_SQL, ["subreddit"]),
+    "comments_split_by_sign": (comments.comments_split_by_sign, comments.COMMENTS_SPLIT_BY_SIGN_SQL, None),
+    "relative_score": (comments.relative_score, comments.RELATIVE_SCORE_SQL, None),
+    "relative_score_broadcast": (comments.relative_score_broadcast, comments.RELATIVE_SCORE_SQL, None),
+    "comments_latest_version": (comments.comments_latest_version,
+                                comments.COMMENTS_LATEST_VERSION_SQL, None),
+    "subreddit_average_latest": (comments.subreddit_average_latest,
+                                 comments.SUBREDDIT_AVERAGE_LATEST_SQL, ["subreddit"]),
+    "subreddit_score_summary": (comments.subreddit_score_summary,
+                                comments.SUBREDDIT_SCORE_SUMMARY_SQL, None),
+    "parse_pagecounts": (pageviews.parse_pagecounts, pageviews.PARSE_PAGECOUNTS_SQL, None),
+    "filter_pages": (pageviews.filter_pages, pageviews.FILTER_PAGES_SQL, None),
+    "hourly_peak_views": (pageviews.hourly_peak_views, pageviews.HOURLY_PEAK_VIEWS_SQL, ["hour"]),
+    "hourly_top_page": (pageviews.hourly_top_page, pageviews.HOURLY_TOP_PAGE_SQL, ["hour"]),
+    "hourly_top_page_ties": (pageviews.hourly_top_page_ties, pageviews.HOURLY_TOP_PAGE_TIES_SQL,
+                             ["hour", "title"]),
+    "hourly_top_page_ties_legacy": (pageviews.hourly_top_page_ties_legacy,
+                                    pageviews.HOURLY_TOP_PAGE_TIES_LEGACY_SQL, ["hour", "title"]),
+    "weather_etl": (weather.weather_etl, weather.WEATHER_ETL_SQL, None),
+    "daily_temp_range": (weather.daily_temp_range, weather.DAILY_TEMP_RANGE_SQL, None),
+    "widest_temp_range": (weather.widest_temp_range, weather.WIDEST_TEMP_RANGE_SQL, ["date", "station"]),
+    "widest_temp_range_sql": (weather.widest_temp_range_sql, weather.WIDEST_TEMP_RANGE_SQL,
+                              ["date", "station"]),
 }
 
 
