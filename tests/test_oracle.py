@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from batchwork.plans import comments, pageviews, text, weather
+from batchwork.plans import comments, logs, pageviews, text, weather
 from tests.oracle import assert_same_rows
 
 # (query, reference SQL, columns the result must be ordered by)
@@ -45,6 +45,16 @@ CASES = {
     "widest_temp_range": (weather.widest_temp_range, weather.WIDEST_TEMP_RANGE_SQL, ["date", "station"]),
     "widest_temp_range_sql": (weather.widest_temp_range_sql, weather.WIDEST_TEMP_RANGE_SQL,
                               ["date", "station"]),
+    "parse_access_logs": (logs.parse_access_logs, logs.PARSE_ACCESS_LOGS_SQL, None),
+    "rejected_log_lines": (logs.rejected_log_lines, logs.REJECTED_LOG_LINES_SQL, None),
+    "host_traffic": (logs.host_traffic, logs.HOST_TRAFFIC_SQL, None),
+    "log_correlation": (logs.log_correlation, logs.LOG_CORRELATION_SQL, None),
+    "host_traffic_from_table": (logs.host_traffic_from_table, logs.HOST_TRAFFIC_FROM_TABLE_SQL, None),
+    "log_correlation_from_table": (logs.log_correlation_from_table, logs.LOG_CORRELATION_FROM_TABLE_SQL, None),
+    "total_bytes": (logs.total_bytes, logs.TOTAL_BYTES_SQL, None),
+    "keyed_upsert": (logs.keyed_upsert, logs.KEYED_UPSERT_SQL, None),
+    "total_bytes_after_upsert": (logs.total_bytes_after_upsert, logs.TOTAL_BYTES_AFTER_UPSERT_SQL, None),
+    "keyed_lookup": (logs.keyed_lookup, logs.KEYED_LOOKUP_SQL, None),
 }
 
 
