@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from batchwork.plans import comments, logs, pageviews, text, weather
+from batchwork.plans import comments, graph, logs, pageviews, text, weather
 from tests.oracle import assert_same_rows
 
 # (query, reference SQL, columns the result must be ordered by)
@@ -55,6 +55,8 @@ CASES = {
     "keyed_upsert": (logs.keyed_upsert, logs.KEYED_UPSERT_SQL, None),
     "total_bytes_after_upsert": (logs.total_bytes_after_upsert, logs.TOTAL_BYTES_AFTER_UPSERT_SQL, None),
     "keyed_lookup": (logs.keyed_lookup, logs.KEYED_LOOKUP_SQL, None),
+    "parse_adjacency": (graph.parse_adjacency, graph.PARSE_ADJACENCY_SQL, None),
+    "bfs_distances": (graph.bfs_distances, graph.BFS_DISTANCES_SQL, None),
 }
 
 
