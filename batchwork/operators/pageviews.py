@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hour label of a dump file: pagecounts-20290701-120000.gz gives 20290701-12.
-HOUR_FROM_FILE = r"pagecounts-(\d{8}-\d{2})\d{4}\.gz$"
+# Hour label of a dump file: pagecounts-20290701-120000.gz gives 20290701-12 (any extension).
+HOUR_FROM_FILE = r"pagecounts-(\d{8}-\d{2})\d{4}(?:\.[^/]*)?$"
 DIGITS = r"^[0-9]+$"
 
 

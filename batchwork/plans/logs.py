@@ -14,14 +14,18 @@ from batchwork.sources.tables import read_table
 # and the tables hold ASCII log lines only.
 _LOG_RE = r"""'^(\S+) - - \[(\S+) [+-][0-9]+\] "[A-Z]+ (\S+) HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)$'"""
 
-PARSE_ACCESS_LOGS_SQL = f"""
-SELECT regexp_extract(line, {_LOG_RE}, 1) AS host,
+# Accepted lines with their source columns kept.
+PARSED_LINES_SQL = f"""
+SELECT file_name, line,
+       regexp_extract(line, {_LOG_RE}, 1) AS host,
        try_strptime(regexp_extract(line, {_LOG_RE}, 2), '%d/%b/%Y:%H:%M:%S') AS datetime,
        regexp_extract(line, {_LOG_RE}, 3) AS path,
        TRY_CAST(regexp_extract(line, {_LOG_RE}, 4) AS BIGINT) AS bytes
 FROM access_log_lines WHERE regexp_matches(line, {_LOG_RE})
 """
 
+PARSE_ACCESS_LOGS_SQL = f"SELECT host, datetime, path, bytes FROM ({PARSED_LINES_SQL})"
+
 REJECTED_LOG_LINES_SQL = f"""
 SELECT file_name, line FROM access_log_lines WHERE NOT regexp_matches(line, {_LOG_RE})
 """

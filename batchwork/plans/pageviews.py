@@ -10,7 +10,7 @@ from batchwork.sources.tables import read_table
 
 PARSE_PAGECOUNTS_SQL = r"""
 WITH f AS (
-  SELECT regexp_extract(file_name, 'pagecounts-(\d{8}-\d{2})\d{4}\.gz$', 1) AS hour,
+  SELECT regexp_extract(file_name, 'pagecounts-(\d{8}-\d{2})\d{4}(?:\.[^/]*)?$', 1) AS hour,
          string_split_regex(trim(line, ' '), ' +') AS f
   FROM pagecount_lines
 )

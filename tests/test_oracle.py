@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from batchwork.plans import comments, graph, logs, pageviews, text, weather
+from batchwork.plans import comments, graph, logs, pageviews, streams, text, weather
 from tests.oracle import assert_same_rows
 
 # (query, reference SQL, columns the result must be ordered by)
@@ -57,6 +57,17 @@ CASES = {
     "keyed_lookup": (logs.keyed_lookup, logs.KEYED_LOOKUP_SQL, None),
     "parse_adjacency": (graph.parse_adjacency, graph.PARSE_ADJACENCY_SQL, None),
     "bfs_distances": (graph.bfs_distances, graph.BFS_DISTANCES_SQL, None),
+    "streaming_word_count": (streams.streaming_word_count, streams.STREAMING_WORD_COUNT_SQL, ["word"]),
+    "streaming_subreddit_average": (streams.streaming_subreddit_average,
+                                    streams.STREAMING_SUBREDDIT_AVERAGE_SQL, ["subreddit"]),
+    "streaming_host_traffic": (streams.streaming_host_traffic, streams.STREAMING_HOST_TRAFFIC_SQL, None),
+    "streaming_hourly_top_page": (streams.streaming_hourly_top_page, streams.STREAMING_HOURLY_TOP_PAGE_SQL,
+                                  ["hour", "title"]),
+    "streaming_widest_temp_range": (streams.streaming_widest_temp_range,
+                                    streams.STREAMING_WIDEST_TEMP_RANGE_SQL, ["date", "station"]),
+    "streaming_keyed_upsert": (streams.streaming_keyed_upsert, streams.STREAMING_KEYED_UPSERT_SQL, None),
+    "load_access_logs_repeatable": (streams.load_access_logs_repeatable,
+                                    streams.LOAD_ACCESS_LOGS_REPEATABLE_SQL, None),
 }
 
 
