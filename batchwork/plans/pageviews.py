@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwork.operators import pageviews as ops
+from batchwork.session import scratch_path
+from batchwork.sinks.pagecounts import load_pagecounts as load_dumps
+from batchwork.sinks.pagecounts import read_pagecounts
 from batchwork.sources.tables import read_table
 
 PARSE_PAGECOUNTS_SQL = r"""
@@ -42,6 +45,8 @@ SELECT hour, title, views FROM (
 ) WHERE views = top ORDER BY hour, title
 """
 
+LOAD_PAGECOUNTS_SQL = PARSE_PAGECOUNTS_SQL
+
 HOURLY_TOP_PAGE_TIES_LEGACY_SQL = r"""
 WITH f AS (
   SELECT regexp_replace(file_name, '\.[^.]*$', '') AS stem,
@@ -102,3 +107,10 @@ def hourly_top_page_ties_legacy(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_titles_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct filtered titles per hour."""
     return ops.approx_distinct_titles(ops.filter_pages(_pages(spark, folder)))
+
+
+def load_pagecounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dump lines into a new hour-partitioned table (short lines quarantined); read it back."""
+    work = scratch_path(spark, "pagecounts")
+    load_dumps(read_table(spark, folder, "pagecount_lines"), f"{work}/table", f"{work}/quarantine")
+    return read_pagecounts(spark, f"{work}/table")

@@ -199,6 +199,25 @@ def test_pageview_jobs(spark, tmp_out):
     assert _read_text_output(out) == ["20240101-12 (50, Zebra)"]
 
 
+def test_pagecount_load_replaces_reloaded_hours(spark, tmp_out):
+    from batchwork.sinks.pagecounts import load_pagecounts, read_pagecounts, read_quarantine
+    lines = spark.createDataFrame(
+        [("pagecounts-20240101-120000.gz", x) for x in DUMP] + [("pagecounts-20240101-130000.gz", "de Apfel 60 1")],
+        "file_name string, line string")
+    target, quarantine = os.path.join(tmp_out, "table"), os.path.join(tmp_out, "quarantine")
+    load_pagecounts(lines, target, quarantine)
+    first = sorted(tuple(r) for r in read_pagecounts(spark, target).collect())
+    assert len(first) == len(DUMP)
+    assert [r.line for r in read_quarantine(spark, quarantine).collect()] == ["en Short"]
+    load_pagecounts(lines, target, quarantine)
+    assert sorted(tuple(r) for r in read_pagecounts(spark, target).collect()) == first
+    changed = spark.createDataFrame([("pagecounts-20240101-130000.gz", "de Birne 5 1")], "file_name string, line string")
+    load_pagecounts(changed, target, quarantine)
+    hour13 = read_pagecounts(spark, target).filter(F.col("hour") == "20240101-13").collect()
+    assert [r.title for r in hour13] == ["Birne"]
+    assert read_pagecounts(spark, target).count() == len(first)
+
+
 # ---------------------------------------------------------------- weather
 
 OBS = ["CA1,20240101,TMAX,55,,,C,", "CA1,20240101,TMIN,-45,,,C,", "US1,20240101,TMAX,200,,,C,0700",

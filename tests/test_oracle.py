@@ -34,6 +34,7 @@ CASES = {
                                 comments.SUBREDDIT_SCORE_SUMMARY_SQL, None),
     "parse_pagecounts": (pageviews.parse_pagecounts, pageviews.PARSE_PAGECOUNTS_SQL, None),
     "filter_pages": (pageviews.filter_pages, pageviews.FILTER_PAGES_SQL, None),
+    "load_pagecounts": (pageviews.load_pagecounts, pageviews.LOAD_PAGECOUNTS_SQL, None),
     "hourly_peak_views": (pageviews.hourly_peak_views, pageviews.HOURLY_PEAK_VIEWS_SQL, ["hour"]),
     "hourly_top_page": (pageviews.hourly_top_page, pageviews.HOURLY_TOP_PAGE_SQL, ["hour"]),
     "hourly_top_page_ties": (pageviews.hourly_top_page_ties, pageviews.HOURLY_TOP_PAGE_TIES_SQL,
