@@ -14,6 +14,10 @@ READ_COMMENTS_SQL = f"""
 SELECT {_ALL} FROM comments WHERE subreddit IS NOT NULL AND score IS NOT NULL
 """
 
+INVALID_COMMENTS_SQL = f"""
+SELECT {_ALL} FROM comments WHERE subreddit IS NULL OR score IS NULL
+"""
+
 SUBREDDIT_AVERAGE_SQL = """
 SELECT subreddit, CAST(sum(score) AS DOUBLE) / count(score) AS average
 FROM comments WHERE subreddit IS NOT NULL AND score IS NOT NULL
@@ -76,6 +80,11 @@ def read_comments(spark: SparkSession, folder: str) -> DataFrame:
     return ops.usable(read_table(spark, folder, "comments").select(*ops.COMMENT_COLUMNS))
 
 
+def invalid_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine side of :func:`read_comments`: records lacking subreddit or score, unchanged."""
+    return ops.unusable(read_table(spark, folder, "comments").select(*ops.COMMENT_COLUMNS))
+
+
 def subreddit_average(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded mean score per subreddit."""
     return ops.group_average(read_table(spark, folder, "comments"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchwork.operators import pageviews as ops
 from batchwork.session import scratch_path
 from batchwork.sinks.pagecounts import load_pagecounts as load_dumps
-from batchwork.sinks.pagecounts import read_pagecounts
+from batchwork.sinks.pagecounts import read_pagecounts, read_quarantine
 from batchwork.sources.tables import read_table
 
 PARSE_PAGECOUNTS_SQL = r"""
@@ -47,6 +47,10 @@ SELECT hour, title, views FROM (
 
 LOAD_PAGECOUNTS_SQL = PARSE_PAGECOUNTS_SQL
 
+REJECTED_PAGECOUNT_LINES_SQL = """
+SELECT file_name, line FROM pagecount_lines WHERE len(string_split_regex(trim(line, ' '), ' +')) < 3
+"""
+
 HOURLY_TOP_PAGE_TIES_LEGACY_SQL = r"""
 WITH f AS (
   SELECT regexp_replace(file_name, '\.[^.]*$', '') AS stem,
@@ -114,3 +118,10 @@ def load_pagecounts(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "pagecounts")
     load_dumps(read_table(spark, folder, "pagecount_lines"), f"{work}/table", f"{work}/quarantine")
     return read_pagecounts(spark, f"{work}/table")
+
+
+def rejected_pagecount_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump lines with fewer than three fields, as quarantined by the page-view loader."""
+    work = scratch_path(spark, "pagecounts")
+    load_dumps(read_table(spark, folder, "pagecount_lines"), f"{work}/table", f"{work}/quarantine")
+    return read_quarantine(spark, f"{work}/quarantine").select("file_name", "line")

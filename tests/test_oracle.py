@@ -20,6 +20,7 @@ CASES = {
     "word_count_by_file": (text.word_count_by_file, text.WORD_COUNT_BY_FILE_SQL, None),
     "top_words": (text.top_words, text.TOP_WORDS_SQL, ["rank"]),
     "read_comments": (comments.read_comments, comments.READ_COMMENTS_SQL, None),
+    "invalid_comments": (comments.invalid_comments, comments.INVALID_COMMENTS_SQL, None),
     "subreddit_average": (comments.subreddit_average, comments.SUBREDDIT_AVERAGE_SQL, ["subreddit"]),
     "subreddit_average_rounded": (comments.subreddit_average_rounded,
                                   comments.SUBREDDIT_AVERAGE_ROUNDED_SQL, ["subreddit"]),
@@ -35,6 +36,7 @@ CASES = {
     "parse_pagecounts": (pageviews.parse_pagecounts, pageviews.PARSE_PAGECOUNTS_SQL, None),
     "filter_pages": (pageviews.filter_pages, pageviews.FILTER_PAGES_SQL, None),
     "load_pagecounts": (pageviews.load_pagecounts, pageviews.LOAD_PAGECOUNTS_SQL, None),
+    "rejected_pagecount_lines": (pageviews.rejected_pagecount_lines, pageviews.REJECTED_PAGECOUNT_LINES_SQL, None),
     "hourly_peak_views": (pageviews.hourly_peak_views, pageviews.HOURLY_PEAK_VIEWS_SQL, ["hour"]),
     "hourly_top_page": (pageviews.hourly_top_page, pageviews.HOURLY_TOP_PAGE_SQL, ["hour"]),
     "hourly_top_page_ties": (pageviews.hourly_top_page_ties, pageviews.HOURLY_TOP_PAGE_TIES_SQL,
