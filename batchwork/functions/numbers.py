@@ -37,3 +37,15 @@ def mean_half_up(total: Column, count: Column, digits: int = 3) -> Column:
     numerator = total.cast(_WIDE) * F.lit(2 * scale) + count.cast(_WIDE)
     rounded = floor_div(numerator, count.cast(_WIDE) * F.lit(2))
     return F.when(count > 0, rounded.cast("double") / F.lit(float(scale)))
+
+
+def approx_distinct(col: Column, lg_config_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values, as double, from a DataSketches HLL sketch.
+
+    The sketch counts exactly while few values are seen and switches to a
+    fixed-size register array (2^lg_config_k registers; relative standard
+    error about 1.04 / sqrt(2^lg_config_k), 0.8% at 14).  Per-task sketches
+    are small binary buffers merged after the shuffle, so a group of any
+    size costs one sketch per task.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")

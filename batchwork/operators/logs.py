@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwork.functions.logs import is_log_line, log_fields, log_time
+from batchwork.functions.numbers import approx_distinct
 
 
 def parse_access_logs(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -71,10 +72,9 @@ def log_correlation(traffic: DataFrame) -> DataFrame:
     return pearson(traffic, "requests", F.coalesce(F.col("bytes"), F.lit(0)))
 
 
-def approx_distinct_hosts(requests: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """One row: HyperLogLog++ estimate of the number of distinct hosts."""
-    return requests.agg(
-        F.approx_count_distinct("host", rsd=relative_error).cast("double").alias("distinct_hosts"))
+def approx_distinct_hosts(requests: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One row: HyperLogLog sketch estimate of the number of distinct hosts."""
+    return requests.agg(approx_distinct(F.col("host"), lg_config_k).alias("distinct_hosts"))
 
 
 def approx_bytes_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:

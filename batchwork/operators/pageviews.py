@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchwork.functions.numbers import approx_distinct
+
 # Hour label of a dump file: pagecounts-20290701-120000.gz gives 20290701-12 (any extension).
 HOUR_FROM_FILE = r"pagecounts-(\d{8}-\d{2})\d{4}(?:\.[^/]*)?$"
 DIGITS = r"^[0-9]+$"
@@ -113,7 +115,6 @@ def hourly_top_page_ties(pages: DataFrame) -> DataFrame:
     return top_per_group(pages, ["hour"], "views").select("hour", "title", "views").orderBy("hour", "title")
 
 
-def approx_distinct_titles(pages: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """``(hour, distinct_titles)``: HyperLogLog++ estimate of distinct titles per hour."""
-    return pages.groupBy("hour").agg(
-        F.approx_count_distinct("title", rsd=relative_error).cast("double").alias("distinct_titles"))
+def approx_distinct_titles(pages: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``(hour, distinct_titles)``: HyperLogLog sketch estimate of distinct titles per hour."""
+    return pages.groupBy("hour").agg(approx_distinct(F.col("title"), lg_config_k).alias("distinct_titles"))

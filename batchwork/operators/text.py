@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchwork.functions.numbers import approx_distinct
 from batchwork.functions.text import pieces, words
 
 
@@ -70,8 +71,7 @@ def top_words(lines: DataFrame, n: int = 100, text: str = "value",
 
 
 def approx_distinct_words(lines: DataFrame, text: str = "value", whitespace: str = "unicode",
-                          relative_error: float = 0.01) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of the number of distinct words, as double."""
+                          lg_config_k: int = 14) -> DataFrame:
+    """One row: a HyperLogLog sketch estimate of the number of distinct words, as double."""
     occurrences = token_occurrences(lines, text, whitespace)
-    return occurrences.agg(
-        F.approx_count_distinct("word", rsd=relative_error).cast("double").alias("distinct_words"))
+    return occurrences.agg(approx_distinct(F.col("word"), lg_config_k).alias("distinct_words"))

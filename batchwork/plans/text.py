@@ -87,5 +87,5 @@ def top_words(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, about 1% standard error)."""
+    """Estimated number of distinct words (HyperLogLog sketch, about 0.8% standard error)."""
     return ops.approx_distinct_words(read_table(spark, folder, "text_lines").select("value"))
