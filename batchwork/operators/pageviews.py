@@ -50,10 +50,14 @@ def parse_pagecounts(lines: DataFrame, line: str = "line", file_name: str = "fil
     Fields are separated by runs of ASCII spaces; leading and trailing
     spaces are ignored.  ``views`` and ``size`` are NULL unless all digits.
     ``hour`` overrides how the hour label is derived from the file name.
+
+    The split runs once per line: it is produced by a one-row generator, so
+    the optimizer cannot copy the regex split into every later filter on
+    language, title or views (which would split each line about six times).
     """
     hour_col = hour if hour is not None else hour_from_file_name(F.col(file_name))
     fields = F.split(F.btrim(F.col(line), F.lit(" ")), " +")
-    parsed = lines.select(hour_col.alias("hour"), fields.alias("_f"))
+    parsed = lines.select(F.inline(F.array(F.struct(hour_col.alias("hour"), fields.alias("_f")))))
     return parsed.filter(F.size("_f") >= 3).select(
         "hour",
         F.get("_f", 0).alias("language"),
