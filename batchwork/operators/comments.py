@@ -104,8 +104,8 @@ def latest_versions(df: DataFrame, key: str = "id",
     and false before true.  ``row_number() == 1`` lets Spark keep only each
     task's best candidate per key before the shuffle.
     """
-    ranking = [F.col(c).desc_nulls_last() for c in order] + [
-        F.col(c).desc_nulls_last() for c in df.columns]
+    rest = [c for c in df.columns if c not in order and c != key]
+    ranking = [F.col(c).desc_nulls_last() for c in (*order, *rest)]
     window = Window.partitionBy(key).orderBy(*ranking)
     return df.withColumn("_pick", F.row_number().over(window)).filter(F.col("_pick") == 1).drop("_pick")
 

@@ -8,10 +8,11 @@ every round.  That keeps every round's plan the same small size, and a lost
 executor only recomputes from the last checkpoint.
 
 The edges are hash-partitioned by source once and checkpointed with that
-partitioning, so each round's join shuffles only the (small) frontier.
-Nodes linked from everywhere are hot join keys on the target side; the
-candidate parents per target are reduced with a partial aggregation before
-any shuffle, so a hot target costs one row per task.
+partitioning, so each round's join shuffles only the frontier.  Sources
+with very many edges are salted over several buckets (see
+:func:`prepare_edges`).  Nodes linked from everywhere are hot keys on the
+target side; the candidate parents per target are reduced with a partial
+aggregation before any shuffle, so a hot target costs one row per task.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwork.functions.text import UNICODE_BLANKS
-from batchwork.session import materialize
+from batchwork.session import broadcast_if_small, materialize
 
 _BLANKS = f"[{UNICODE_BLANKS}]+"
+# A source node with more edges than this is spread over several salt buckets.
+DEFAULT_EDGES_PER_BUCKET = 1_000_000
 
 
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -50,16 +53,42 @@ def _seed(edges: DataFrame, start, node_type) -> DataFrame:
     )
 
 
-def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct edges, hash-partitioned by source and checkpointed with that partitioning."""
+def prepare_edges(edges: DataFrame, partitions: int | None = None,
+                  edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """Distinct edges laid out for repeated joins on the source node.
+
+    Returns ``(adjacency, heavy)``.  ``adjacency`` holds ``(src, salt, dst)``
+    hash-partitioned by ``(src, salt)`` and checkpointed with that
+    partitioning, so a round's join only shuffles the frontier.  A source
+    with more than ``edges_per_bucket`` edges is spread over
+    ``ceil(degree / edges_per_bucket)`` salt buckets (by a hash of the
+    target), so a hub holding a third of all edges is read by many tasks.
+    ``heavy`` lists those sources with their bucket count; at most
+    ``edges / edges_per_bucket`` rows, and broadcast only after that size
+    is checked.
+    """
     spark = edges.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = edges.select("src", "dst").repartition(n, "src").dropDuplicates(["src", "dst"])
-    return materialize(distinct)
-
-
-def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None,
-        partitions: int | None = None) -> DataFrame:
+    distinct = edges.select("src", "dst").dropDuplicates(["src", "dst"])
+    degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_degree"))
+    heavy = broadcast_if_small(degrees.filter(F.col("_degree") > edges_per_bucket).select(
+        "src", F.ceil(F.col("_degree") / F.lit(edges_per_bucket)).cast("int").alias("buckets")))
+    salted = distinct.join(heavy, "src", "left").select(
+        "src", F.coalesce(F.pmod(F.xxhash64("dst"), F.col("buckets")), F.lit(0)).cast("int").alias("salt"), "dst")
+    adjacency = materialize(salted.repartition(n, "src", "salt"))
+    return adjacency, heavy
+
+
+def _expand(frontier: DataFrame, adjacency: DataFrame, heavy: DataFrame) -> DataFrame:
+    """``(dst, src)`` for every edge leaving the frontier; heavy sources are looked up in every bucket."""
+    sources = frontier.select(F.col("node").alias("src")).join(heavy, "src", "left")
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - F.lit(1))
+    keyed = sources.select("src", F.explode(salts).alias("salt"))
+    return keyed.join(adjacency, ["src", "salt"]).select("dst", "src")
+
+
+def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: int | None = None,
+        edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET) -> DataFrame:
     """``(node, distance, parent)`` for every node within ``max_hops`` edges of ``start``.
 
     ``distance`` is the fewest edges from ``start`` (0 for ``start``);
@@ -69,14 +98,13 @@ def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None,
     ``stop_at`` has been reached.
     """
     node_type = edges.schema["src"].dataType
-    adjacency = prepare_edges(edges, partitions)
+    adjacency, heavy = prepare_edges(edges, partitions, edges_per_bucket)
     frontier = materialize(_seed(edges, start, node_type))
     visited = frontier
     for hop in range(1, max_hops + 1):
         if stop_at is not None and not frontier.filter(F.col("node") == F.lit(stop_at)).isEmpty():
             break
-        reached = frontier.select(F.col("node").alias("src")).join(adjacency, "src")
-        parents = reached.groupBy("dst").agg(F.min("src").alias("parent"))
+        parents = _expand(frontier, adjacency, heavy).groupBy("dst").agg(F.min("src").alias("parent"))
         fresh = parents.join(visited.select(F.col("node").alias("dst")), "dst", "left_anti")
         frontier = materialize(fresh.select(
             F.col("dst").alias("node"), F.lit(hop).alias("distance"), "parent"))
@@ -102,8 +130,9 @@ def trace_path(tree: DataFrame, end, max_hops: int = 6) -> DataFrame:
     return path.select(F.col("distance").cast("int").alias("step"), "node").orderBy("step")
 
 
-def shortest_path(edges: DataFrame, start, end, max_hops: int = 6,
-                  partitions: int | None = None) -> DataFrame:
+def shortest_path(edges: DataFrame, start, end, max_hops: int = 6, partitions: int | None = None,
+                  edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET) -> DataFrame:
     """A fewest-hop directed path ``(step, node)`` from ``start`` to ``end``; empty if none within reach."""
-    tree = bfs(edges, start, max_hops=max_hops, stop_at=end, partitions=partitions)
+    tree = bfs(edges, start, max_hops=max_hops, stop_at=end, partitions=partitions,
+               edges_per_bucket=edges_per_bucket)
     return trace_path(tree, end, max_hops)

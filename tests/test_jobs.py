@@ -352,6 +352,17 @@ def test_shortest_path_small_graph(spark, start, end, expect):
     assert [r.step for r in rows] == list(range(len(expect)))
 
 
+def test_salted_hub_gives_the_same_search(spark):
+    hub = [f"1: {' '.join(str(i) for i in range(2, 40))}", "2: 40", "39: 41", "40: 41", "41: 1"]
+    edges = _edges(spark, hub)
+    plain = sorted(tuple(r) for r in graph.bfs(edges, "1").collect())
+    salted = sorted(tuple(r) for r in graph.bfs(edges, "1", edges_per_bucket=3).collect())
+    assert plain == salted
+    adjacency, heavy = graph.prepare_edges(edges, edges_per_bucket=3)
+    assert heavy.collect()[0].buckets == 13
+    assert adjacency.filter(F.col("src") == "1").select("salt").distinct().count() > 1
+
+
 def test_shortest_path_prefers_fewest_hops(spark):
     path = graph.shortest_path(_edges(spark, ["9: 1 5", "1: 5", "5: 7"]), "9", "7")
     assert [r.node for r in path.collect()] == ["9", "5", "7"]
