@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchwork.operators import pageviews as ops
 from batchwork.session import scratch_path
 from batchwork.sinks.pagecounts import load_pagecounts as load_dumps
-from batchwork.sinks.pagecounts import read_pagecounts, read_quarantine
+from batchwork.sinks.pagecounts import read_pagecounts, read_quarantine, write_pagecount_quarantine
 from batchwork.sources.tables import read_table
 
 PARSE_PAGECOUNTS_SQL = r"""
@@ -122,6 +122,6 @@ def load_pagecounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_pagecount_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Dump lines with fewer than three fields, as quarantined by the page-view loader."""
-    work = scratch_path(spark, "pagecounts")
-    load_dumps(read_table(spark, folder, "pagecount_lines"), f"{work}/table", f"{work}/quarantine")
-    return read_quarantine(spark, f"{work}/quarantine").select("file_name", "line")
+    quarantine = scratch_path(spark, "pagecount-quarantine")
+    write_pagecount_quarantine(read_table(spark, folder, "pagecount_lines"), quarantine)
+    return read_quarantine(spark, quarantine).select("file_name", "line")

@@ -22,25 +22,36 @@ QUARANTINE = T.StructType([
 def _replace_hours(df: DataFrame, path: str, order: list[str]) -> None:
     """Write ``df`` under ``hour=...`` folders, replacing only the hours present in ``df``.
 
-    Range partitioning on (hour, ...) lets one very large hour be written by
-    several tasks while each task writes few hours, so files stay large and
-    few.
+    The rebalance hint lets adaptive execution size the write tasks from the
+    measured data: small hours are packed into one task (one file per hour)
+    and an hour larger than the advisory partition size is split over
+    several tasks, so no single task writes a huge hour.
     """
-    staged = df.repartitionByRange("hour", *order).sortWithinPartitions("hour", *order)
+    staged = df.hint("rebalance", "hour").sortWithinPartitions("hour", *order)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hour").parquet(path))
 
 
+def write_pagecount_table(lines: DataFrame, target: str) -> None:
+    """Parse ``(file_name, line)`` dump rows into the hour-partitioned table at ``target``."""
+    _replace_hours(parse_pagecounts(lines), target, ["title"])
+
+
+def write_pagecount_quarantine(lines: DataFrame, quarantine: str) -> None:
+    """Write the dump rows with fewer than three fields, with their hour, under ``quarantine``."""
+    rejected = malformed_pagecount_lines(lines).select(
+        "file_name", "line", hour_from_file_name(F.col("file_name")).alias("hour"))
+    _replace_hours(rejected, quarantine, ["file_name"])
+
+
 def load_pagecounts(lines: DataFrame, target: str, quarantine: str) -> None:
     """Parse ``(file_name, line)`` dump rows into ``target``; short lines go to ``quarantine``.
 
     Every dump file holds one hour, so loading a file again replaces that
     hour's rows (and its quarantined lines) instead of adding to them.
     """
-    _replace_hours(parse_pagecounts(lines), target, ["title"])
-    rejected = malformed_pagecount_lines(lines).select(
-        "file_name", "line", hour_from_file_name(F.col("file_name")).alias("hour"))
-    _replace_hours(rejected, quarantine, ["file_name"])
+    write_pagecount_table(lines, target)
+    write_pagecount_quarantine(lines, quarantine)
 
 
 def read_pagecounts(spark: SparkSession, target: str) -> DataFrame:
