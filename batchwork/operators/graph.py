@@ -4,8 +4,9 @@ The search runs as a loop of DataFrame joins driven from the driver, one
 round per hop.  Each round only expands the newest frontier (nodes first
 reached in the previous round), never the whole visited set, and both the
 frontier and the visited set are written to the reliable checkpoint folder
-every round.  That keeps every round's plan the same small size, and a lost
-executor only recomputes from the last checkpoint.
+every round (the visited set as a union of frontier checkpoints, rewritten
+as one table every few rounds).  That keeps every round's plan small, and
+a lost executor only recomputes from the last checkpoint.
 
 The edges are hash-partitioned by source once and checkpointed with that
 partitioning, so each round's join shuffles only the frontier.  Sources
@@ -26,6 +27,8 @@ from batchwork.session import broadcast_if_small, materialize
 _BLANKS = f"[{UNICODE_BLANKS}]+"
 # A source node with more edges than this is spread over several salt buckets.
 DEFAULT_EDGES_PER_BUCKET = 1_000_000
+# The union of per-round frontiers is written out as one table after this many rounds.
+VISITED_REWRITE_ROUNDS = 8
 
 
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -110,7 +113,12 @@ def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: in
             F.col("dst").alias("node"), F.lit(hop).alias("distance"), "parent"))
         if frontier.isEmpty():
             break
-        visited = materialize(visited.unionByName(frontier))
+        # The visited set is the union of the checkpointed frontiers; it is
+        # rewritten as one table only every few rounds, which keeps its plan
+        # small without copying all visited nodes every round.
+        visited = visited.unionByName(frontier)
+        if hop % VISITED_REWRITE_ROUNDS == 0:
+            visited = materialize(visited)
     return visited
 
 
