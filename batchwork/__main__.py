@@ -35,13 +35,17 @@ def _parser() -> argparse.ArgumentParser:
     job("subreddit_average_rounded", "inputs", "output")
     job("comments_split_by_sign", "inputs", "output")
     job("relative_score", "inputs", "output").add_argument("--broadcast", action="store_true")
-    job("hourly_peak_views", "inputs", "output")
-    job("hourly_top_page", "inputs", "output")
+    job("hourly_peak_views", "inputs", "output").add_argument("--hour-in-line", dest="hour_in_line",
+                                                               action="store_true")
+    job("hourly_top_page", "inputs", "output").add_argument("--hour-in-line", dest="hour_in_line",
+                                                             action="store_true")
     job("hourly_top_page_ties", "inputs", "output", overwrite=False)
     job("weather_etl", "inputs", "output", overwrite=False).add_argument("--prefix", default="CA")
     job("widest_temp_range", "inputs", "output", overwrite=False).add_argument("--sql", action="store_true")
     job("log_correlation", "inputs", overwrite=False)
-    job("load_access_logs", "inputs", "target").add_argument("--quarantine")
+    p = job("load_access_logs", "inputs", "target")
+    p.add_argument("--quarantine")
+    p.add_argument("--id-mode", dest="id_mode", choices=["random", "content"], default="random")
     job("upsert_keyed_table", "table", "batch", "target", overwrite=False)
     p = job("shortest_path", "inputs", "output", "start", "end")
     p.add_argument("--max-hops", dest="max_hops", type=int, default=6)

@@ -63,19 +63,27 @@ def relative_score(spark: SparkSession, inputs: str, output: str, broadcast: boo
     sinks.write_json_arrays(scores, output, mode=_mode(overwrite))
 
 
-def _pages(spark: SparkSession, inputs: str) -> DataFrame:
-    return pageviews.filter_pages(pageviews.parse_pagecounts(sources.read_dump_lines(spark, inputs)))
+def _pages(spark: SparkSession, inputs: str, hour_in_line: bool = False) -> DataFrame:
+    lines = sources.read_dump_lines(spark, inputs)
+    parsed = pageviews.parse_hourly_lines(lines) if hour_in_line else pageviews.parse_pagecounts(lines)
+    return pageviews.filter_pages(parsed)
+
 
+def hourly_peak_views(spark: SparkSession, inputs: str, output: str, hour_in_line: bool = False,
+                      overwrite: bool = False) -> None:
+    """Largest English view count per hour of dump files, as ``hour<TAB>views`` lines.
 
-def hourly_peak_views(spark: SparkSession, inputs: str, output: str, overwrite: bool = False) -> None:
-    """Largest English view count per hour of dump files, as ``hour<TAB>views`` lines."""
-    peaks = pageviews.hourly_peak_views(_pages(spark, inputs))
+    ``hour_in_line`` reads lines whose first field is the hour instead of
+    taking it from the file name.
+    """
+    peaks = pageviews.hourly_peak_views(_pages(spark, inputs, hour_in_line))
     sinks.write_lines(peaks, output, "%s\t%d", order_by="hour", mode=_mode(overwrite))
 
 
-def hourly_top_page(spark: SparkSession, inputs: str, output: str, overwrite: bool = False) -> None:
+def hourly_top_page(spark: SparkSession, inputs: str, output: str, hour_in_line: bool = False,
+                    overwrite: bool = False) -> None:
     """One top English page per hour, as ``hour (views, title)`` lines sorted by hour."""
-    top = pageviews.hourly_top_page(_pages(spark, inputs))
+    top = pageviews.hourly_top_page(_pages(spark, inputs, hour_in_line))
     sinks.write_lines(top, output, "%s (%d, %s)", columns=["hour", "views", "title"], order_by="hour",
                       mode=_mode(overwrite))
 
@@ -106,9 +114,13 @@ def log_correlation(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def load_access_logs(spark: SparkSession, inputs: str, target: str, quarantine: str | None = None,
-                     overwrite: bool = False, store_format: str | None = None,
+                     overwrite: bool = False, id_mode: str = "random", store_format: str | None = None,
                      store_options: dict[str, str] | None = None) -> None:
-    """Parse access-log files, give each request a random UUID and write a keyed table.
+    """Parse access-log files, give each request an id and write a keyed table.
+
+    ``id_mode="random"`` gives every request a fresh UUID; ``"content"``
+    derives it from the file name, the line and its occurrence number, so a
+    rerun over the same files writes the same ids.
 
     With ``store_format`` the rows go through that data source connector
     (for example a replicated keyed database) instead of a Parquet table;
@@ -116,7 +128,10 @@ def load_access_logs(spark: SparkSession, inputs: str, target: str, quarantine:
     lines are written to ``quarantine`` when given.
     """
     lines = sources.read_dump_lines(spark, inputs)
-    rows = keyed.with_random_ids(logs.parse_access_logs(lines))
+    if id_mode == "content":
+        rows = keyed.with_content_ids(logs.parse_access_logs(lines, keep=("file_name", "line")))
+    else:
+        rows = keyed.with_random_ids(logs.parse_access_logs(lines))
     if store_format:
         write_to_store(rows, store_format, store_options, mode="append")
     else:

@@ -59,6 +59,19 @@ def occurrences(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line"))
     return spread.select(*keys, F.explode(F.sequence(first, last)).alias("occurrence"))
 
 
+def with_content_ids(parsed: DataFrame, source: tuple[str, ...] = ("file_name", "line")) -> DataFrame:
+    """Replace the ``source`` columns of parsed rows by an ``id`` fixed by their content.
+
+    The id hashes the file name, the line and the line's occurrence number
+    among identical lines of its file, so two runs over the same files give
+    the same ids while identical lines still get distinct ones.
+    """
+    numbered = occurrences(parsed, tuple(parsed.columns))
+    payload = [c for c in parsed.columns if c not in source]
+    ident = content_id(*[F.col(c) for c in source], F.col("occurrence")).alias("id")
+    return numbered.select(ident, *payload)
+
+
 def latest_per_key(batch: DataFrame, keys: tuple[str, ...] = ("host", "id"),
                    order: tuple[str, ...] = ("written_at", "bytes", "path", "datetime")) -> DataFrame:
     """One row per key: the greatest by ``order``, each descending with NULL lowest."""

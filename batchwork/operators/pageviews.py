@@ -67,6 +67,26 @@ def parse_pagecounts(lines: DataFrame, line: str = "line", file_name: str = "fil
     )
 
 
+def parse_hourly_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(hour, language, title, views, size)`` from lines that carry the hour as their first field.
+
+    This is the ``hour language title views size`` layout of pre-joined
+    dumps.  Fields are separated by runs of white space; lines with fewer
+    than four fields are dropped, and counts that are not all digits are
+    NULL, as in :func:`parse_pagecounts`.
+    """
+    blanks = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]+"
+    fields = F.split(F.regexp_replace(F.col(line), f"^{blanks}|{blanks}$", ""), blanks)
+    parsed = lines.select(F.inline(F.array(F.struct(fields.alias("_f")))))
+    return parsed.filter(F.size("_f") >= 4).select(
+        F.get("_f", 0).alias("hour"),
+        F.get("_f", 1).alias("language"),
+        F.get("_f", 2).alias("title"),
+        _count(F.get("_f", 3)).alias("views"),
+        _count(F.get("_f", 4)).alias("size"),
+    )
+
+
 def malformed_pagecount_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Input rows whose line has fewer than three fields: the quarantine side of the parser."""
     fields = F.split(F.btrim(F.col(line), F.lit(" ")), " +")

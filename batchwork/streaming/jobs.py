@@ -231,12 +231,8 @@ def access_log_load_stream(lines: DataFrame, output: str, checkpoint: str, bucke
     """
     def handler(batch: DataFrame, epoch: int) -> None:
         parsed = log_ops.parse_access_logs(batch, keep=("file_name", "line"))
-        keys = ("file_name", "line", "host", "datetime", "path", "bytes")
-        numbered = keyed_ops.occurrences(parsed, keys)
-        rows = numbered.select(
-            keyed_ops.content_id(F.col("file_name"), F.col("line"), F.col("occurrence")).alias("id"),
-            "host", "datetime", "path", "bytes",
-            keyed_ops.host_bucket(F.col("host"), buckets).alias(keyed_ops.BUCKET_COLUMN))
+        rows = keyed_ops.with_content_ids(parsed).withColumn(
+            keyed_ops.BUCKET_COLUMN, keyed_ops.host_bucket(F.col("host"), buckets))
         rows = rows.repartitionByRange(keyed_ops.BUCKET_COLUMN, "host", "id").sortWithinPartitions(
             keyed_ops.BUCKET_COLUMN, "host", "id")
         write_version(rows, output, epoch, partition_by=(keyed_ops.BUCKET_COLUMN,))

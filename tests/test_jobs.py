@@ -218,6 +218,17 @@ def test_pagecount_load_replaces_reloaded_hours(spark, tmp_out):
     assert read_pagecounts(spark, target).count() == len(first)
 
 
+def test_hour_first_lines(spark, tmp_out):
+    src = _write(os.path.join(tmp_out, "hourly", "part.txt"),
+                 ["20240101-12 en Apple 50 1", "20240101-12\ten  Zebra 50 1", "20240101-12 en Main_Page 900 1",
+                  "20240101-13 en Short", "20240101-13 de Apfel 60 1"])
+    parsed = pageviews.parse_hourly_lines(sources.read_dump_lines(spark, src))
+    assert parsed.count() == 4
+    out = os.path.join(tmp_out, "out")
+    jobs.hourly_top_page(spark, src, out, hour_in_line=True)
+    assert _read_text_output(out) == ["20240101-12 (50, Zebra)"]
+
+
 # ---------------------------------------------------------------- weather
 
 OBS = ["CA1,20240101,TMAX,55,,,C,", "CA1,20240101,TMIN,-45,,,C,", "US1,20240101,TMAX,200,,,C,0700",
@@ -314,6 +325,16 @@ def test_random_ids_distinct_for_identical_lines(spark, log_lines, tmp_out):
     assert "PartitionFilters" in plan and "host_bucket" in plan
 
 
+def test_content_ids_repeat_across_runs(spark, tmp_out):
+    src = _write(os.path.join(tmp_out, "logs", "access.log"), LOG)
+    first, second = os.path.join(tmp_out, "t1"), os.path.join(tmp_out, "t2")
+    jobs.load_access_logs(spark, src, first, id_mode="content")
+    jobs.load_access_logs(spark, src, second, id_mode="content")
+    a = sorted(tuple(r) for r in spark.read.parquet(first).select("id", "host", "bytes").collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(second).select("id", "host", "bytes").collect())
+    assert a == b and len({r[0] for r in a}) == 6
+
+
 def test_occurrence_numbers(spark):
     df = spark.createDataFrame([("f", "x")] * 3 + [("f", "y"), ("g", "x")], "file_name string, line string")
     got = sorted(tuple(r) for r in keyed.occurrences(df).collect())
