@@ -130,12 +130,15 @@ def load_access_logs(spark: SparkSession, inputs: str, target: str, quarantine:
     lines = sources.read_dump_lines(spark, inputs)
     if id_mode == "content":
         rows = keyed.with_content_ids(logs.parse_access_logs(lines, keep=("file_name", "line")))
+        if store_format:
+            write_to_store(rows, store_format, store_options, mode="append")
+        else:
+            write_keyed(rows, target, mode=_mode(overwrite))
+    elif store_format:
+        write_to_store(keyed.with_random_ids(logs.parse_access_logs(lines)), store_format, store_options,
+                       mode="append")
     else:
-        rows = keyed.with_random_ids(logs.parse_access_logs(lines))
-    if store_format:
-        write_to_store(rows, store_format, store_options, mode="append")
-    else:
-        write_keyed(rows, target, mode=_mode(overwrite))
+        write_keyed(logs.parse_access_logs(lines), target, mode=_mode(overwrite), random_id="id")
     if quarantine:
         logs.rejected_lines(lines).write.mode(_mode(overwrite)).parquet(quarantine)
 

@@ -126,7 +126,7 @@ def score_summary(df: DataFrame, key: str = "subreddit", value: str = "score") -
 
 
 def approx_median(df: DataFrame, key: str = "subreddit", value: str = "score",
-                  accuracy: int = 10_000) -> DataFrame:
+                  accuracy: int = 1_000) -> DataFrame:
     """``(key, n, median_score)``: exact count and an approximate median per group.
 
     ``percentile_approx`` keeps a bounded-size quantile summary per group and

@@ -29,7 +29,10 @@ def with_random_ids(rows: DataFrame) -> DataFrame:
 
     Ids differ between runs, so identical requests stay distinct and a reload
     never reuses earlier keys.  Because the ids are random, the result must be
-    written once and read back rather than recomputed.
+    written once and read back rather than recomputed, and nothing may be
+    partitioned by the ids before they are stored: to write a keyed table,
+    prefer :func:`batchwork.sinks.keyed.write_keyed` with ``random_id="id"``,
+    which draws the ids after its shuffle.
     """
     return rows.select(F.expr("uuid()").alias("id"), *rows.columns)
 

@@ -77,7 +77,7 @@ def approx_distinct_hosts(requests: DataFrame, lg_config_k: int = 14) -> DataFra
     return requests.agg(approx_distinct(F.col("host"), lg_config_k).alias("distinct_hosts"))
 
 
-def approx_bytes_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_bytes_percentiles(requests: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """One row ``(n, p50, p90, p99)`` of response sizes; rank error at most ``n / accuracy``."""
     q = F.percentile_approx(F.col("bytes"), [0.5, 0.9, 0.99], accuracy)
     stats = requests.agg(F.count("bytes").alias("n"), q.alias("_q"))

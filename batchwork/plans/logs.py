@@ -156,7 +156,6 @@ def load_access_logs(spark: SparkSession, folder: str, target: str | None = None
     ``target`` defaults to a new folder under the checkpoint root; an
     existing table there is never overwritten.
     """
-    rows = keyed.with_random_ids(_requests(spark, folder))
     target = target or scratch_path(spark, "access-log-table")
-    write_keyed(rows, target)
+    write_keyed(_requests(spark, folder), target, random_id="id")
     return spark.read.parquet(target).select("id", "host", "datetime", "path", "bytes")

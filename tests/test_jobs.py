@@ -309,16 +309,16 @@ def test_correlation_is_null_when_undefined(spark):
 
 
 def test_random_ids_distinct_for_identical_lines(spark, log_lines, tmp_out):
-    rows = keyed.with_random_ids(logs.parse_access_logs(log_lines))
+    rows = logs.parse_access_logs(log_lines)
     target = os.path.join(tmp_out, "table")
     from batchwork.sinks.keyed import write_keyed
-    write_keyed(rows, target)
+    write_keyed(rows, target, random_id="id")
     table = spark.read.parquet(target)
     ids = [r.id for r in table.collect()]
     assert len(ids) == len(set(ids)) == 6
     assert all(len(i) == 36 and i[14] == "4" for i in ids)
-    with pytest.raises(Exception):
-        write_keyed(rows, target)
+    with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
+        write_keyed(rows, target, random_id="id")
     one = keyed.lookup_host(table, "b.example")
     assert one.count() == 2
     plan = one._jdf.queryExecution().executedPlan().toString()
