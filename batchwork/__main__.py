@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job("word_count", "inputs", "output").add_argument("--whitespace", default="unicode")
     sub.choices["word_count"].add_argument("--partitions", type=int)
+    job("load_comments", "inputs", "target", "quarantine").add_argument("--mode", default="PERMISSIVE")
     job("subreddit_average", "inputs", "output").add_argument("--fmt", default="csv")
     job("subreddit_average_rounded", "inputs", "output")
     job("comments_split_by_sign", "inputs", "output")

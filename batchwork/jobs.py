@@ -10,6 +10,7 @@ is defined as overwriting (JSON and CSV extracts).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchwork.operators import comments, graph, keyed, logs, pageviews, text, weather
 from batchwork.plans.sql import run_sql, statement
@@ -34,6 +35,24 @@ def word_count(spark: SparkSession, inputs: str, output: str, whitespace: str =
     sinks.write_lines(counts, output, template, order_by="word", mode=_mode(overwrite))
 
 
+def load_comments(spark: SparkSession, inputs: str, target: str, quarantine: str, mode: str = "PERMISSIVE",
+                  overwrite: bool = False) -> None:
+    """Read JSON comment files with the declared schema into Parquet.
+
+    Records lacking subreddit or score, and malformed lines (with their raw
+    text in ``malformed_record``), go to ``quarantine``.
+
+    ``mode="FAILFAST"`` stops at the first malformed line instead of reading
+    it as an empty (and so quarantined) record.
+    """
+    records = sources.read_comments(spark, inputs, mode=mode, keep_malformed=True)
+    intact = F.col(sources.MALFORMED).isNull()
+    good = comments.usable(records.filter(intact)).select(*comments.COMMENT_COLUMNS)
+    good.write.mode(_mode(overwrite)).parquet(target)
+    bad = records.filter(~intact | F.col("subreddit").isNull() | F.col("score").isNull())
+    bad.write.mode(_mode(overwrite)).parquet(quarantine)
+
+
 def subreddit_average(spark: SparkSession, inputs: str, output: str, fmt: str = "csv",
                       overwrite: bool = False) -> None:
     """Mean score per subreddit of JSON comment files, as headerless CSV or JSON arrays."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchwork import schemas
 
@@ -28,14 +29,25 @@ def read_lines(spark: SparkSession, path: str, column: str = "value") -> DataFra
     return lines.select(_file_name().alias("file_name"), F.col("value").alias(column))
 
 
-def read_comments(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+MALFORMED = "malformed_record"
+
+
+def read_comments(spark: SparkSession, path: str, mode: str = "PERMISSIVE", keep_malformed: bool = False) -> DataFrame:
     """Comment records from JSON lines, with the declared 21-field schema.
 
     ``PERMISSIVE`` reads a malformed line as a record of NULLs (which the
     jobs then quarantine for lacking subreddit and score); ``FAILFAST``
-    stops at the first malformed line instead.
+    stops at the first malformed line instead.  ``keep_malformed`` adds a
+    ``malformed_record`` column holding the raw text of malformed lines, so
+    that a quarantine keeps them intact (and so that filters pushed into the
+    reader cannot skip them).
     """
-    return spark.read.schema(schemas.COMMENTS).option("mode", mode).json(path)
+    schema = schemas.COMMENTS
+    reader = spark.read.option("mode", mode)
+    if keep_malformed:
+        schema = T.StructType([*schema.fields, T.StructField(MALFORMED, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", MALFORMED)
+    return reader.schema(schema).json(path)
 
 
 def read_observations(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:

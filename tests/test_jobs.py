@@ -54,6 +54,9 @@ def test_word_count_job_plain_and_gzip(spark, tmp_out):
     with pytest.raises(Exception):
         jobs.word_count(spark, src, out)
     jobs.word_count(spark, src, out, overwrite=True)
+    tabbed = os.path.join(tmp_out, "ascii")
+    jobs.word_count(spark, src, tabbed, whitespace="ascii", partitions=3)
+    assert "é\u00a0y\t1" in _read_text_output(tabbed)
 
 
 def test_ascii_whitespace_keeps_unicode_blanks_inside_words(spark):
@@ -154,6 +157,26 @@ def test_json_array_output_parses_back(spark, comment_files, tmp_out):
     assert ["news", 1.0] in rows
 
 
+def test_comment_load_quarantines_unusable_records(spark, comment_files, tmp_out):
+    target, quarantine = os.path.join(tmp_out, "ok"), os.path.join(tmp_out, "bad")
+    jobs.load_comments(spark, comment_files, target, quarantine)
+    good, bad = spark.read.parquet(target), spark.read.parquet(quarantine)
+    assert good.count() == sum(len(v) for v in SCORES.values()) and bad.count() == 2
+    assert len(good.columns) == 21
+    assert [r.malformed_record for r in bad.collect() if r.malformed_record] == ['{"subreddit": "news", "score": 1']
+
+
+def test_text_and_json_outputs(spark, comment_files, tmp_out):
+    rounded = os.path.join(tmp_out, "rounded")
+    jobs.subreddit_average_rounded(spark, comment_files, rounded)
+    lines = _read_text_output(rounded)
+    assert "low\t-0.062" in lines and lines == sorted(lines)
+    scores = os.path.join(tmp_out, "scores")
+    jobs.relative_score(spark, comment_files, scores, broadcast=True)
+    values = [json.loads(x)[0] for x in _read_text_output(scores)]
+    assert values == sorted(values, reverse=True) and len(values) == 8
+
+
 def test_latest_version_prefers_later_crawl_then_higher_score(spark):
     cols = ", ".join(f"{c} {'long' if c in ('controversiality', 'downs', 'gilded', 'retrieved_on', 'score', 'ups') else 'boolean' if c in ('score_hidden', 'archived') else 'string'}" for c in comments.COMMENT_COLUMNS)
     base = {c: None for c in comments.COMMENT_COLUMNS}
@@ -197,6 +220,12 @@ def test_pageview_jobs(spark, tmp_out):
     out = os.path.join(tmp_out, "top")
     jobs.hourly_top_page(spark, src, out)
     assert _read_text_output(out) == ["20240101-12 (50, Zebra)"]
+    peak = os.path.join(tmp_out, "peak")
+    jobs.hourly_peak_views(spark, src, peak)
+    assert _read_text_output(peak) == ["20240101-12\t50"]
+    ties = os.path.join(tmp_out, "ties")
+    jobs.hourly_top_page_ties(spark, src, ties)
+    assert [json.loads(x)["title"] for x in _read_text_output(ties)] == ["Apple", "Zebra"]
 
 
 def test_pagecount_load_replaces_reloaded_hours(spark, tmp_out):
@@ -248,6 +277,16 @@ def test_weather_jobs(spark, tmp_out):
     assert sorted(_read_text_output(out)) == ["20240101,CA1,10.0", "20240101,US1,10.0"]
 
 
+def test_weather_extract_is_gzip_json_and_overwrites(spark, tmp_out):
+    path = _write(os.path.join(tmp_out, "obs", "a.csv"), OBS)
+    out = os.path.join(tmp_out, "etl")
+    jobs.weather_etl(spark, path, out)
+    jobs.weather_etl(spark, path, out)
+    assert all(p.endswith(".json.gz") for p in glob.glob(os.path.join(out, "part-*")))
+    rows = sorted((r["station"], r["date"], r["tmax"]) for r in map(json.loads, _read_text_output(out)))
+    assert rows == [("CA1", "20240101", 5.5), ("CA1", "20240102", -1.2)]
+
+
 def test_repeated_reading_multiplies_pairs(spark, tmp_out):
     path = _write(os.path.join(tmp_out, "obs", "a.csv"), OBS + [OBS[1]])
     ranges = weather.daily_temp_range(sources.read_observations(spark, path))
