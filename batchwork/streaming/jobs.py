@@ -125,8 +125,8 @@ def merge_leaders(batch: DataFrame, epoch: int, output: str, keys: list[str], va
     fresh = page_ops.top_per_group(batch.select(*schema.fieldNames()), keys, value).persist()
     try:
         touched = fresh.select(*keys).distinct()
-        stored = newest(read_versions(spark, output, schema, before=epoch), keys)
-        previous = stored.join(touched, keys, "left_semi")
+        stored = read_versions(spark, output, schema, before=epoch).join(touched, keys, "left_semi")
+        previous = newest(stored, keys)
         merged = page_ops.top_per_group(previous.unionByName(fresh), keys, value)
         write_version(merged, output, epoch)
     finally:

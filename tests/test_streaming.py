@@ -182,3 +182,13 @@ def test_comment_stream_average(spark, tmp_out):
     records = stream_sources.stream_comments(spark, inbox, max_files_per_trigger=1)
     jobs.subreddit_average_stream(records, out, ckpt).awaitTermination()
     assert _rows(jobs.read_subreddit_averages(spark, out)) == [("x", 2_000_000_000.5), ("y", -1.0)]
+
+
+def test_compaction_keeps_newest_rows(spark, tmp_out):
+    from batchwork.streaming.versioned import compact
+    out = os.path.join(tmp_out, "versions")
+    write_version(spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long"), out, 0)
+    write_version(spark.createDataFrame([("a", 7)], "word string, count long"), out, 1)
+    target = os.path.join(tmp_out, "compacted")
+    compact(spark, out, jobs.WORD_COUNTS, ["word"], target)
+    assert _rows(spark.read.parquet(target)) == [("a", 7), ("b", 2)]
