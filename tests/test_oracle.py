@@ -11,7 +11,7 @@ import pytest
 from batchwork.plans import comments, graph, logs, pageviews, streams, text, weather
 from tests.oracle import assert_same_rows
 
-# (query, reference SQL, columns the result must be ordered by)
+# (query, SQL stating its result, columns the result must be ordered by)
 CASES = {
     "word_count": (text.word_count, text.WORD_COUNT_SQL, ["word"]),
     "word_count_ascii": (text.word_count_ascii, text.WORD_COUNT_ASCII_SQL, ["word"]),
