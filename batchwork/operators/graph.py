@@ -8,8 +8,9 @@ every round (the visited set as a union of frontier checkpoints, rewritten
 as one table every few rounds).  That keeps every round's plan small, and
 a lost executor only recomputes from the last checkpoint.
 
-The edges are hash-partitioned by source once and checkpointed with that
-partitioning, so each round's join shuffles only the frontier.  Sources
+The distinct edges are checkpointed once.  Each round broadcasts the
+frontier's keys (after checking their count) and scans the edges against
+them, so the edges are never shuffled while the frontier is small.  Sources
 with very many edges are salted over several buckets (see
 :func:`prepare_edges`).  Nodes linked from everywhere are hot keys on the
 target side; the candidate parents per target are reduced with a partial
@@ -27,6 +28,8 @@ from batchwork.session import broadcast_if_small, materialize
 _BLANKS = f"[{UNICODE_BLANKS}]+"
 # A source node with more edges than this is spread over several salt buckets.
 DEFAULT_EDGES_PER_BUCKET = 1_000_000
+# A frontier with at most this many (source, salt) keys is broadcast to the edge scan.
+DEFAULT_FRONTIER_BROADCAST_ROWS = 1_000_000
 # The union of per-round frontiers is written out as one table after this many rounds.
 VISITED_REWRITE_ROUNDS = 8
 
@@ -61,11 +64,12 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None,
     """Distinct edges laid out for repeated joins on the source node.
 
     Returns ``(adjacency, heavy)``.  ``adjacency`` holds ``(src, salt, dst)``
-    hash-partitioned by ``(src, salt)`` and checkpointed with that
-    partitioning, so a round's join only shuffles the frontier.  A source
-    with more than ``edges_per_bucket`` edges is spread over
+    hash-partitioned by ``(src, salt)`` and checkpointed.  A source with
+    more than ``edges_per_bucket`` edges is spread over
     ``ceil(degree / edges_per_bucket)`` salt buckets (by a hash of the
-    target), so a hub holding a third of all edges is read by many tasks.
+    target), so a hub holding a third of all edges is read by many tasks,
+    whether a round scans the edges against a broadcast frontier or
+    shuffles them.
     ``heavy`` lists those sources with their bucket count; at most
     ``edges / edges_per_bucket`` rows, and broadcast only after that size
     is checked.
@@ -82,16 +86,23 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None,
     return adjacency, heavy
 
 
-def _expand(frontier: DataFrame, adjacency: DataFrame, heavy: DataFrame) -> DataFrame:
-    """``(dst, src)`` for every edge leaving the frontier; heavy sources are looked up in every bucket."""
+def _expand(frontier: DataFrame, adjacency: DataFrame, heavy: DataFrame, broadcast: bool) -> DataFrame:
+    """``(dst, src)`` for every edge leaving the frontier; heavy sources are looked up in every bucket.
+
+    With ``broadcast`` (decided by the caller from a proven bound on the
+    number of keys) the frontier's ``(src, salt)`` keys are broadcast and the
+    edge table is only scanned, never shuffled; otherwise both sides join by
+    shuffle.
+    """
     sources = frontier.select(F.col("node").alias("src")).join(heavy, "src", "left")
     salts = F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - F.lit(1))
     keyed = sources.select("src", F.explode(salts).alias("salt"))
-    return keyed.join(adjacency, ["src", "salt"]).select("dst", "src")
+    return (F.broadcast(keyed) if broadcast else keyed).join(adjacency, ["src", "salt"]).select("dst", "src")
 
 
 def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: int | None = None,
-        edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET) -> DataFrame:
+        edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET,
+        frontier_broadcast_rows: int = DEFAULT_FRONTIER_BROADCAST_ROWS) -> DataFrame:
     """``(node, distance, parent)`` for every node within ``max_hops`` edges of ``start``.
 
     ``distance`` is the fewest edges from ``start`` (0 for ``start``);
@@ -102,16 +113,21 @@ def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: in
     """
     node_type = edges.schema["src"].dataType
     adjacency, heavy = prepare_edges(edges, partitions, edges_per_bucket)
+    # Frontier keys number at most the frontier's rows plus these extra salt buckets.
+    extra_keys = heavy.agg(F.sum(F.col("buckets") - F.lit(1))).first()[0] or 0
     frontier = materialize(_seed(edges, start, node_type))
+    frontier_rows = 1
     visited = frontier
     for hop in range(1, max_hops + 1):
         if stop_at is not None and not frontier.filter(F.col("node") == F.lit(stop_at)).isEmpty():
             break
-        parents = _expand(frontier, adjacency, heavy).groupBy("dst").agg(F.min("src").alias("parent"))
+        small = frontier_rows + extra_keys <= frontier_broadcast_rows
+        parents = _expand(frontier, adjacency, heavy, small).groupBy("dst").agg(F.min("src").alias("parent"))
         fresh = parents.join(visited.select(F.col("node").alias("dst")), "dst", "left_anti")
         frontier = materialize(fresh.select(
             F.col("dst").alias("node"), F.lit(hop).alias("distance"), "parent"))
-        if frontier.isEmpty():
+        frontier_rows = frontier.count()
+        if frontier_rows == 0:
             break
         # The visited set is the union of the checkpointed frontiers; it is
         # rewritten as one table only every few rounds, which keeps its plan
