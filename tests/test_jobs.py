@@ -94,6 +94,7 @@ SCORES = {"news": [6, 0, -3], "Earth": [1, 1, 2], "even": [2, -2], "low": [-1] +
 @pytest.fixture()
 def comment_files(tmp_out):
     records = [json.dumps(_comment(s, v)) for s, vs in SCORES.items() for v in vs]
+    # Made-up damage for the test: one truncated JSON line and one record without a score.
     records += ['{"subreddit": "news", "score": 1', json.dumps({"subreddit": "news", "author": "n"})]
     return _write(os.path.join(tmp_out, "comments", "part.json"), records)
 
@@ -295,6 +296,8 @@ def test_repeated_reading_multiplies_pairs(spark, tmp_out):
 
 # ---------------------------------------------------------------- access logs
 
+# Made-up log lines; the last five are deliberately malformed (bytes '-', an ident, no protocol,
+# a lower-case method, a trailing blank), and 31 February is an impossible date.
 LOG = [
     'a.example - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 100',
     'b.example - - [01/Jan/2024:00:00:02 -0400] "GET /x HTTP/1.0" 200 150',

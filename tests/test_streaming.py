@@ -128,6 +128,7 @@ def test_keyed_upsert_stream_keeps_latest_written(spark, tmp_out):
         ("1", "a", "/", 10), ("2", "a", "/new", 25), ("3", "b", "/", 5)]
 
 
+# Made-up log lines, including an impossible date and a deliberately malformed line.
 LOG = ['a.example - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 100',
        'a.example - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 100',
        'b.example - - [31/Feb/2024:00:00:02 -0400] "GET /y HTTP/1.0" 200 7',
