@@ -46,3 +46,19 @@ def test_top_page_limits_each_task_before_shuffle(spark, sf_tiny):
 def test_broadcast_variant_broadcasts(spark, sf_tiny):
     assert "BroadcastHashJoin" in _plan(comments.relative_score_broadcast(spark, sf_tiny)) or \
         "BroadcastExchange" in _plan(comments.relative_score_broadcast(spark, sf_tiny))
+
+
+def test_search_round_scans_edges_without_shuffling_them(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from batchwork.operators import graph as graph_ops
+    from batchwork.session import materialize
+    adjacency, heavy = graph_ops.prepare_edges(graph.parse_adjacency(spark, sf_tiny))
+    frontier = materialize(spark.range(3).select(F.col("id").cast("string").alias("node")))
+    plan = _plan(graph_ops._expand(frontier, adjacency, heavy, broadcast=True))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(src" not in plan
+
+
+def test_dump_lines_are_split_once(spark, sf_tiny):
+    plan = _plan(pageviews.filter_pages(spark, sf_tiny))
+    assert plan.count("split(trim(") == 1
