@@ -218,6 +218,18 @@ def read_keyed_table(spark: SparkSession, base: DataFrame, output: str) -> DataF
     return keyed_ops.upsert(base, changes, order=("written_at",))
 
 
+def fold_keyed_changes(spark: SparkSession, base: DataFrame, output: str, target: str,
+                       buckets: int = keyed_ops.DEFAULT_BUCKETS) -> None:
+    """Write the keyed table as of now (``base`` plus the streamed changes) as a new base at ``target``.
+
+    The running stream keeps writing changes; readers switch to the new base
+    together with the changes written after it.  ``target`` must be a new
+    location: a table is never rewritten while it is read.
+    """
+    from batchwork.sinks.keyed import write_keyed
+    write_keyed(read_keyed_table(spark, base, output), target, buckets=buckets)
+
+
 def access_log_load_stream(lines: DataFrame, output: str, checkpoint: str, buckets: int = keyed_ops.DEFAULT_BUCKETS,
                            trigger: dict | None = None) -> StreamingQuery:
     """Load access-log files into a keyed table with ids derived from content.

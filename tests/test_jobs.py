@@ -81,6 +81,28 @@ def test_rebalanced_count_is_identical(spark):
     assert text.word_count(lines).collect() == text.word_count(lines, partitions=3).collect()
 
 
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_writers_round_trip(spark, tmp_out, compression):
+    from batchwork.sinks import files as sinks
+    # Made-up rows, including a NULL, a quote and a comma.
+    df = spark.createDataFrame([("a", 1.5), ("b,\"q\"", None), ("c", -0.0625)], "k string, v double")
+    csv_out, json_out, arr_out, lines_out = (os.path.join(tmp_out, f"{n}-{compression}")
+                                             for n in ("csv", "json", "arr", "lines"))
+    sinks.write_csv(df, csv_out, compression=compression)
+    back = spark.read.schema("k string, v double").csv(csv_out)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    sinks.write_json(df, json_out, compression=compression)
+    assert sorted(map(tuple, spark.read.schema("k string, v double").json(json_out).collect()), key=repr) == \
+        sorted(map(tuple, df.collect()), key=repr)
+    sinks.write_json_arrays(df, arr_out, compression=compression)
+    assert sorted(json.loads(x) for x in _read_text_output(arr_out)) == [["a", 1.5], ['b,"q"', None], ["c", -0.0625]]
+    big = spark.range(1000).select(F.format_string("w%04d", "id").alias("word"), F.col("id").alias("n"))
+    sinks.write_lines(big, lines_out, "%s %d", order_by="word", files=3, compression=compression)
+    parts = sorted(glob.glob(os.path.join(lines_out, "part-*")))
+    lines = _read_text_output(lines_out)
+    assert len(parts) == 3 and lines == sorted(lines) and len(lines) == 1000
+
+
 # ---------------------------------------------------------------- comments
 
 def _comment(subreddit, score, author="u"):

@@ -126,6 +126,10 @@ def test_keyed_upsert_stream_keeps_latest_written(spark, tmp_out):
     table = jobs.read_keyed_table(spark, base, out)
     assert _rows(table.select("id", "host", "path", "bytes")) == [
         ("1", "a", "/", 10), ("2", "a", "/new", 25), ("3", "b", "/", 5)]
+    folded = os.path.join(tmp_out, "folded")
+    jobs.fold_keyed_changes(spark, base, out, folded)
+    assert _rows(spark.read.parquet(folded).select("id", "host", "path", "bytes")) == _rows(
+        table.select("id", "host", "path", "bytes"))
 
 
 # Made-up log lines, including an impossible date and a deliberately malformed line.
