@@ -2,11 +2,11 @@
 
 The search runs as a loop of DataFrame joins driven from the driver, one
 round per hop.  Each round only expands the newest frontier (nodes first
-reached in the previous round), never the whole visited set, and both the
-frontier and the visited set are written to the reliable checkpoint folder
-every round (the visited set as a union of frontier checkpoints, rewritten
-as one table every few rounds).  That keeps every round's plan small, and
-a lost executor only recomputes from the last checkpoint.
+reached in the previous round), never the whole visited set.  Every
+frontier is written to the reliable checkpoint folder, and the visited set
+is the union of those checkpoints (rewritten as one table every few
+rounds).  That keeps every round's plan small, and a lost executor only
+recomputes from the last checkpoint.
 
 The distinct edges are checkpointed once.  Each round broadcasts the
 frontier's keys (after checking their count) and scans the edges against
@@ -119,7 +119,8 @@ def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: in
     frontier_rows = 1
     visited = frontier
     for hop in range(1, max_hops + 1):
-        if stop_at is not None and not frontier.filter(F.col("node") == F.lit(stop_at)).isEmpty():
+        if stop_at is not None and not frontier.filter(
+                F.col("node") == F.lit(stop_at).cast(node_type)).isEmpty():
             break
         small = frontier_rows + extra_keys <= frontier_broadcast_rows
         parents = _expand(frontier, adjacency, heavy, small).groupBy("dst").agg(F.min("src").alias("parent"))
