@@ -310,6 +310,14 @@ def test_weather_extract_is_gzip_json_and_overwrites(spark, tmp_out):
     assert rows == [("CA1", "20240101", 5.5), ("CA1", "20240102", -1.2)]
 
 
+def test_day_with_only_null_range_gives_no_widest_row(spark, tmp_out):
+    path = _write(os.path.join(tmp_out, "obs", "a.csv"), OBS + ["US9,20240103,TMAX,,,,,", "US9,20240103,TMIN,10,,,,"])
+    obs = sources.read_observations(spark, path)
+    ranges = weather.daily_temp_range(obs).filter(F.col("date") == "20240103").collect()
+    assert [r.range for r in ranges] == [None]
+    assert weather.widest_temp_range(obs).filter(F.col("date") == "20240103").count() == 0
+
+
 def test_repeated_reading_multiplies_pairs(spark, tmp_out):
     path = _write(os.path.join(tmp_out, "obs", "a.csv"), OBS + [OBS[1]])
     ranges = weather.daily_temp_range(sources.read_observations(spark, path))
