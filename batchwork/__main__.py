@@ -6,6 +6,7 @@ Examples::
     python -m batchwork subreddit_average comments/ averages/ --fmt json
     python -m batchwork shortest_path links/ out/ 1 4
     python -m batchwork log_correlation logs/
+    python -m batchwork stream_word_count inbox/ counts/ checkpoint/ --trigger-seconds 60
 """
 
 from __future__ import annotations
@@ -50,6 +51,19 @@ def _parser() -> argparse.ArgumentParser:
     job("upsert_keyed_table", "table", "batch", "target", overwrite=False)
     p = job("shortest_path", "inputs", "output", "start", "end")
     p.add_argument("--max-hops", dest="max_hops", type=int, default=6)
+    streams = {
+        "stream_word_count": ("inbox", "output", "checkpoint"),
+        "stream_subreddit_average": ("inbox", "output", "checkpoint"),
+        "stream_host_traffic": ("inbox", "output", "checkpoint", "quarantine"),
+        "stream_hourly_top_page": ("inbox", "output", "checkpoint"),
+        "stream_widest_temp_range": ("inbox", "output", "checkpoint"),
+        "stream_keyed_upsert": ("table", "inbox", "output", "checkpoint"),
+        "stream_load_access_logs": ("inbox", "target", "checkpoint"),
+    }
+    for name, positional in streams.items():
+        job(name, *positional, overwrite=False).add_argument(
+            "--trigger-seconds", dest="trigger_seconds", type=int,
+            help="keep running, starting a micro-batch this often; default: stop when caught up")
     return parser
 
 

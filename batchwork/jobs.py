@@ -2,7 +2,9 @@
 
 Each function is one complete program of the toolkit, runnable from the
 command line through ``python -m batchwork <job> ...`` (see
-:mod:`batchwork.__main__`).  Outputs are refused if they already exist
+:mod:`batchwork.__main__`).  The ``stream_*`` programs watch a folder for
+new files; they stop once the files present are processed, or keep running
+with ``trigger_seconds``, and resume from their checkpoint when restarted.  Outputs are refused if they already exist
 unless ``overwrite`` is set, except for the extract jobs whose output format
 is defined as overwriting (JSON and CSV extracts).
 """
@@ -17,6 +19,8 @@ from batchwork.plans.sql import run_sql, statement
 from batchwork.sinks import files as sinks
 from batchwork.sinks.keyed import write_keyed, write_to_store
 from batchwork.sources import files as sources
+from batchwork.streaming import jobs as streaming
+from batchwork.streaming import sources as stream_sources
 
 
 def _mode(overwrite: bool) -> str:
@@ -180,3 +184,73 @@ def shortest_path(spark: SparkSession, inputs: str, output: str, start: str, end
     """Fewest-hop path between two nodes of adjacency-list files, one node per line under ``output/path``."""
     edges = graph.parse_adjacency(sources.read_link_lines(spark, inputs))
     sinks.write_path(graph.shortest_path(edges, start, end, max_hops=max_hops), output, mode=_mode(overwrite))
+
+
+# ---------------------------------------------------------------- streaming programs
+
+def _trigger(trigger_seconds: int | None) -> dict:
+    return {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else streaming.AVAILABLE_NOW
+
+
+def _await(queries) -> None:
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+
+
+def stream_word_count(spark: SparkSession, inbox: str, output: str, checkpoint: str,
+                      trigger_seconds: int | None = None) -> DataFrame:
+    """Keep word counts of text files arriving in ``inbox`` current; returns the counts when it stops."""
+    lines = stream_sources.stream_lines(spark, inbox)
+    _await(streaming.word_count_stream(lines, output, checkpoint, trigger=_trigger(trigger_seconds)))
+    return streaming.read_word_counts(spark, output)
+
+
+def stream_subreddit_average(spark: SparkSession, inbox: str, output: str, checkpoint: str,
+                             trigger_seconds: int | None = None) -> DataFrame:
+    """Keep mean scores per subreddit of JSON comment files arriving in ``inbox`` current."""
+    records = stream_sources.stream_comments(spark, inbox)
+    _await(streaming.subreddit_average_stream(records, output, checkpoint, trigger=_trigger(trigger_seconds)))
+    return streaming.read_subreddit_averages(spark, output)
+
+
+def stream_host_traffic(spark: SparkSession, inbox: str, output: str, checkpoint: str, quarantine: str,
+                        trigger_seconds: int | None = None) -> DataFrame:
+    """Keep per-host traffic of access-log files arriving in ``inbox`` current; bad lines to ``quarantine``."""
+    lines = stream_sources.stream_lines(spark, inbox, column="line")
+    _await(streaming.host_traffic_stream(lines, output, f"{checkpoint}/traffic", quarantine,
+                                         f"{checkpoint}/quarantine", trigger=_trigger(trigger_seconds)))
+    return streaming.read_host_traffic(spark, output)
+
+
+def stream_hourly_top_page(spark: SparkSession, inbox: str, output: str, checkpoint: str,
+                           trigger_seconds: int | None = None) -> DataFrame:
+    """Keep every hour's tied top English pages of dump files arriving in ``inbox`` current."""
+    lines = stream_sources.stream_lines(spark, inbox, column="line")
+    _await(streaming.hourly_top_page_stream(lines, output, checkpoint, trigger=_trigger(trigger_seconds)))
+    return streaming.read_hourly_top_pages(spark, output)
+
+
+def stream_widest_temp_range(spark: SparkSession, inbox: str, output: str, checkpoint: str,
+                             trigger_seconds: int | None = None) -> DataFrame:
+    """Keep each date's widest-range stations of observation files arriving in ``inbox`` current."""
+    observations = stream_sources.stream_observations(spark, inbox)
+    _await(streaming.widest_temp_range_stream(observations, output, checkpoint,
+                                              trigger=_trigger(trigger_seconds)))
+    return streaming.read_widest_temp_ranges(spark, output)
+
+
+def stream_keyed_upsert(spark: SparkSession, table: str, inbox: str, output: str, checkpoint: str,
+                        trigger_seconds: int | None = None) -> DataFrame:
+    """Merge Parquet upsert batches arriving in ``inbox`` into the keyed table at ``table`` (merge on read)."""
+    base = spark.read.parquet(table).drop(keyed.BUCKET_COLUMN)
+    batches = spark.readStream.schema(spark.read.parquet(inbox).schema).parquet(inbox)
+    _await(streaming.keyed_upsert_stream(batches, output, checkpoint, trigger=_trigger(trigger_seconds)))
+    return streaming.read_keyed_table(spark, base, output)
+
+
+def stream_load_access_logs(spark: SparkSession, inbox: str, target: str, checkpoint: str,
+                            trigger_seconds: int | None = None) -> DataFrame:
+    """Load access-log files arriving in ``inbox`` into a keyed table with content-derived ids."""
+    lines = stream_sources.stream_lines(spark, inbox, column="line")
+    _await(streaming.access_log_load_stream(lines, target, checkpoint, trigger=_trigger(trigger_seconds)))
+    return streaming.read_loaded_logs(spark, target)

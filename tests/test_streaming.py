@@ -197,3 +197,13 @@ def test_compaction_keeps_newest_rows(spark, tmp_out):
     target = os.path.join(tmp_out, "compacted")
     compact(spark, out, jobs.WORD_COUNTS, ["word"], target)
     assert _rows(spark.read.parquet(target)) == [("a", 7), ("b", 2)]
+
+
+def test_streaming_programs_resume(spark, tmp_out):
+    from batchwork import jobs as programs
+    inbox = os.path.join(tmp_out, "obs")
+    _put(inbox, "1.csv", ["S1,20240101,TMAX,100,,,,", "S1,20240101,TMIN,0,,,,"])
+    out, ckpt = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt")
+    assert _rows(programs.stream_widest_temp_range(spark, inbox, out, ckpt)) == [("20240101", "S1", 10.0)]
+    _put(inbox, "2.csv", ["S2,20240101,TMAX,300,,,,", "S2,20240101,TMIN,0,,,,"])
+    assert _rows(programs.stream_widest_temp_range(spark, inbox, out, ckpt)) == [("20240101", "S2", 30.0)]
