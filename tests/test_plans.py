@@ -44,8 +44,13 @@ def test_top_page_limits_each_task_before_shuffle(spark, sf_tiny):
 
 
 def test_broadcast_variant_broadcasts(spark, sf_tiny):
-    assert "BroadcastHashJoin" in _plan(comments.relative_score_broadcast(spark, sf_tiny)) or \
-        "BroadcastExchange" in _plan(comments.relative_score_broadcast(spark, sf_tiny))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(comments.relative_score_broadcast(spark, sf_tiny))
+        assert "BroadcastHashJoin" not in _plan(comments.relative_score(spark, sf_tiny))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 def test_search_round_scans_edges_without_shuffling_them(spark, sf_tiny):
