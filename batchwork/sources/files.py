@@ -67,3 +67,16 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_link_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line)``: adjacency-list lines of a link graph."""
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def read_pageview_files(spark: SparkSession, path: str, keep_prefix: bool = False) -> DataFrame:
+    """Typed page-view rows ``(hour, language, title, views, size)`` straight from dump files.
+
+    The hour comes from each file's name: ``YYYYMMDD-HH`` by default, or, with
+    ``keep_prefix``, the name without extension and last four characters
+    (``pagecounts-YYYYMMDD-HH``), as earlier outputs were labelled.
+    """
+    from batchwork.operators.pageviews import legacy_hour_from_file_name, parse_pagecounts
+    lines = read_dump_lines(spark, path)
+    hour = legacy_hour_from_file_name(F.col("file_name")) if keep_prefix else None
+    return parse_pagecounts(lines, hour=hour)

@@ -240,6 +240,9 @@ def test_pageview_jobs(spark, tmp_out):
         exclude_titles=("Main Page",))
     legacy = [tuple(r) for r in pageviews.hourly_top_page_ties(legacy_pages).collect()]
     assert legacy == [("pagecounts-20240101-12", "Main_Page", 900)]
+    prefixed = sources.read_pageview_files(spark, src, keep_prefix=True)
+    assert {r.hour for r in prefixed.collect()} == {"pagecounts-20240101-12", "pagecounts-20240101-13"}
+    assert sources.read_pageview_files(spark, src).count() == parsed.count()
     out = os.path.join(tmp_out, "top")
     jobs.hourly_top_page(spark, src, out)
     assert _read_text_output(out) == ["20240101-12 (50, Zebra)"]
