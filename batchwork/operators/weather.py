@@ -5,9 +5,10 @@ qflag, sflag, obstime)`` with values in tenths of a unit.  A non-NULL
 ``qflag`` marks a reading that failed a quality check.
 
 Scale notes.  The range join pairs readings of one station and day, so its
-keys are many and small.  The widest range per day groups by date only, a
-handful of very large groups; the ``rank() == 1`` filter becomes a per-task
-group limit, so each task ships only its current leaders per date.
+keys are many and small.  The widest range per day never forms the pairs:
+it aggregates each station-day's extremes, and groups by date (a handful of
+very large groups) only after that, where the ``rank() == 1`` filter
+becomes a per-task group limit.
 """
 
 from __future__ import annotations
@@ -46,8 +47,39 @@ def daily_temp_range(obs: DataFrame) -> DataFrame:
     return pairs.select("station", "date", ((F.col("_hi") - F.col("_lo")) / F.lit(10.0)).alias("range"))
 
 
+def station_day_extremes(obs: DataFrame) -> DataFrame:
+    """``(station, date, hi, n_hi, lo, n_lo)``: each station-day's highest unflagged TMAX and lowest TMIN.
+
+    ``n_hi`` and ``n_lo`` count the readings equal to those extremes.  Two
+    hash aggregations (readings counted per value, then per station-day),
+    both combining inside each map task; NULL values are ignored.
+    """
+    readings = obs.filter(F.col("qflag").isNull() & F.col("observation").isin("TMIN", "TMAX")
+                          & F.col("value").isNotNull())
+    counted = readings.groupBy("station", "date", "observation", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_hi, is_lo = F.col("observation") == "TMAX", F.col("observation") == "TMIN"
+    return counted.groupBy("station", "date").agg(
+        F.max(F.when(is_hi, F.col("value"))).alias("hi"),
+        F.max_by(F.when(is_hi, F.col("n")), F.when(is_hi, F.col("value"))).alias("n_hi"),
+        F.min(F.when(is_lo, F.col("value"))).alias("lo"),
+        F.min_by(F.when(is_lo, F.col("n")), F.when(is_lo, F.col("value"))).alias("n_lo"),
+    )
+
+
 def widest_temp_range(obs: DataFrame) -> DataFrame:
-    """``(date, station, range)``: every pair whose range equals its date's widest, by date and station."""
-    ranges = daily_temp_range(obs)
-    widest = top_per_group(ranges, ["date"], "range")
-    return widest.select("date", "station", "range").orderBy("date", "station")
+    """``(date, station, range)``: every pair whose range equals its date's widest, by date and station.
+
+    The result equals ranking all TMIN x TMAX pairs of :func:`daily_temp_range`,
+    without forming them: a station-day's widest pair is always its highest
+    TMAX with its lowest TMIN, and it occurs ``n_hi * n_lo`` times.  So one
+    scan and two partial aggregations find each station-day's widest range,
+    a per-task-limited ranking keeps each date's winners, and only the
+    winning rows are generated.
+    """
+    days = station_day_extremes(obs).filter(F.col("hi").isNotNull() & F.col("lo").isNotNull())
+    ranged = days.select("date", "station",
+                         ((F.col("hi").cast("long") - F.col("lo").cast("long")) / F.lit(10.0)).alias("range"),
+                         (F.col("n_hi") * F.col("n_lo")).alias("_copies"))
+    winners = top_per_group(ranged, ["date"], "range")
+    copies = winners.select("date", "station", "range", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return copies.select("date", "station", "range").orderBy("date", "station")

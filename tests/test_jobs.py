@@ -321,6 +321,17 @@ def test_day_with_only_null_range_gives_no_widest_row(spark, tmp_out):
     assert weather.widest_temp_range(obs).filter(F.col("date") == "20240103").count() == 0
 
 
+def test_widest_pairs_repeat_by_tied_extremes(spark, tmp_out):
+    rows = (["S1,20240101,TMAX,50,,,,"] * 2 + ["S1,20240101,TMAX,40,,,,"] + ["S1,20240101,TMIN,10,,,,"] * 3
+            + ["S1,20240101,TMIN,20,,,,", "S2,20240101,TMAX,30,,,,", "S2,20240101,TMIN,-10,,,,"])
+    path = _write(os.path.join(tmp_out, "obs", "a.csv"), rows)
+    obs = sources.read_observations(spark, path)
+    got = [tuple(r) for r in weather.widest_temp_range(obs).collect()]
+    assert got == [("20240101", "S1", 4.0)] * 6 + [("20240101", "S2", 4.0)]
+    pairs = weather.daily_temp_range(obs)
+    assert pairs.count() == 3 * 4 + 1
+
+
 def test_repeated_reading_multiplies_pairs(spark, tmp_out):
     path = _write(os.path.join(tmp_out, "obs", "a.csv"), OBS + [OBS[1]])
     ranges = weather.daily_temp_range(sources.read_observations(spark, path))

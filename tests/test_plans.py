@@ -67,3 +67,9 @@ def test_search_round_scans_edges_without_shuffling_them(spark, sf_tiny):
 def test_dump_lines_are_split_once(spark, sf_tiny):
     plan = _plan(pageviews.filter_pages(spark, sf_tiny))
     assert plan.count("split(trim(") == 1
+
+
+def test_widest_range_scans_once_without_a_join(spark, sf_tiny):
+    for query in (weather.widest_temp_range, weather.widest_temp_range_sql):
+        plan = _plan(query(spark, sf_tiny))
+        assert "Join" not in plan and plan.count("Scan parquet") == 1
