@@ -19,7 +19,10 @@ Two kinds of state are used:
   are merged per micro-batch: the batch's own leaders are combined with
   the stored leaders of the groups it touches, and a new version of those
   groups is written.  Late data for any earlier group is merged the same
-  way, so nothing late is dropped.
+  way, so nothing late is dropped.  The day's widest ranges keep, per
+  station-day, only the extreme readings and their counts in a pandas
+  stateful function, since "how many readings equal the maximum" is not a
+  built-in running aggregate.
 """
 
 from __future__ import annotations
@@ -156,31 +159,104 @@ def read_hourly_top_pages(spark: SparkSession, output: str) -> DataFrame:
     return newest(read_versions(spark, output, HOURLY_PAGES), ["hour"]).orderBy("hour", "title")
 
 
-DAILY_RANGES = T.StructType([T.StructField("date", T.StringType()), T.StructField("station", T.StringType()),
-                             T.StructField("range", T.DoubleType())])
+STATION_DAY_EXTREMES = T.StructType([
+    T.StructField("station", T.StringType()), T.StructField("date", T.StringType()),
+    T.StructField("hi", T.LongType()), T.StructField("n_hi", T.LongType()),
+    T.StructField("lo", T.LongType()), T.StructField("n_lo", T.LongType()),
+])
+EXTREMES_STATE = T.StructType([
+    T.StructField("hi", T.LongType()), T.StructField("n_hi", T.LongType()),
+    T.StructField("lo", T.LongType()), T.StructField("n_lo", T.LongType()),
+])
+WIDEST_LEADERS = T.StructType([
+    T.StructField("date", T.StringType()), T.StructField("station", T.StringType()),
+    T.StructField("range", T.DoubleType()), T.StructField("copies", T.LongType()),
+])
+
+
+def _fold(best, count, values, higher: bool):
+    """Fold a batch of readings into (extreme, readings at the extreme)."""
+    if len(values) == 0:
+        return best, count
+    extreme = int(values.max() if higher else values.min())
+    at_extreme = int((values == extreme).sum())
+    if best is None or (extreme > best if higher else extreme < best):
+        return extreme, at_extreme
+    if extreme == best:
+        return best, count + at_extreme
+    return best, count
+
+
+def fold_station_day_extremes(key, batches, state):
+    """Keep one station-day's highest TMAX and lowest TMIN, with the number of readings at each.
+
+    The state is four numbers per station-day, however many readings
+    arrive; each micro-batch's readings for the station-day arrive as pandas
+    frames and are folded in.
+    """
+    import pandas as pd
+
+    hi, n_hi, lo, n_lo = state.get if state.exists else (None, 0, None, 0)
+    for pdf in batches:
+        hi, n_hi = _fold(hi, n_hi, pdf.loc[pdf["observation"] == "TMAX", "value"], higher=True)
+        lo, n_lo = _fold(lo, n_lo, pdf.loc[pdf["observation"] == "TMIN", "value"], higher=False)
+    state.update((hi, n_hi, lo, n_lo))
+    yield pd.DataFrame({
+        "station": [key[0]], "date": [key[1]],
+        "hi": pd.array([hi], dtype="Int64"), "n_hi": pd.array([n_hi], dtype="Int64"),
+        "lo": pd.array([lo], dtype="Int64"), "n_lo": pd.array([n_lo], dtype="Int64"),
+    })
+
+
+def merge_widest(batch: DataFrame, epoch: int, output: str) -> None:
+    """Fold one micro-batch of changed station-day extremes into the stored per-date leaders.
+
+    A station-day's widest range can only grow as readings arrive, so a
+    date's new leaders are found among its stored leaders and the
+    station-days that changed in this batch (whose new values replace the
+    stored ones).
+    """
+    spark = batch.sparkSession
+    days = batch.filter(F.col("hi").isNotNull() & F.col("lo").isNotNull()).select(
+        "date", "station", ((F.col("hi") - F.col("lo")) / F.lit(10.0)).alias("range"),
+        (F.col("n_hi") * F.col("n_lo")).alias("copies")).persist()
+    try:
+        stored = read_versions(spark, output, WIDEST_LEADERS, before=epoch).join(
+            days.select("date").distinct(), "date", "left_semi")
+        unchanged = newest(stored, ["date"]).join(days.select("date", "station"), ["date", "station"], "left_anti")
+        write_version(page_ops.top_per_group(unchanged.unionByName(days), ["date"], "range"), output, epoch)
+    finally:
+        days.unpersist()
 
 
 def widest_temp_range_stream(observations: DataFrame, output: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Keep each date's widest-range stations current over streaming observations.
 
-    Minimum and maximum readings are paired by a stream-stream join on
-    (station, date) whose state keeps every unflagged reading, so a reading
-    arriving days late still pairs with its partners; each new pair is
-    emitted once and merged into its date's leaders.
+    The result is that of pairing every unflagged TMIN and TMAX reading of a
+    station-day, but the pairs are never formed: a station-day's widest pair
+    is its highest TMAX with its lowest TMIN, occurring ``n_hi * n_lo``
+    times.  Those four numbers are the only state kept per station-day, so a
+    reading arriving days late still updates its day, and no reading needs
+    to be stored.
     """
-    valid = observations.filter(F.col("qflag").isNull())
-    lo = valid.filter(F.col("observation") == "TMIN").select("station", "date", F.col("value").alias("_lo"))
-    hi = valid.filter(F.col("observation") == "TMAX").select("station", "date", F.col("value").alias("_hi"))
-    ranges = lo.join(hi, ["station", "date"]).select(
-        "date", "station", ((F.col("_hi") - F.col("_lo")) / F.lit(10.0)).alias("range"))
-    handler = _leaders_of(output, ["date"], "range", DAILY_RANGES)
-    return _start(ranges.filter(F.col("range").isNotNull()), "append", handler, checkpoint, trigger)
+    readings = observations.filter(
+        F.col("qflag").isNull() & F.col("observation").isin("TMIN", "TMAX") & F.col("value").isNotNull()
+    ).select("station", "date", "observation", F.col("value").cast("long").alias("value"))
+    extremes = readings.groupBy("station", "date").applyInPandasWithState(
+        fold_station_day_extremes, STATION_DAY_EXTREMES, EXTREMES_STATE, "update", "NoTimeout")
+
+    def handler(batch: DataFrame, epoch: int) -> None:
+        merge_widest(batch, epoch, output)
+
+    return _start(extremes, "update", handler, checkpoint, trigger)
 
 
 def read_widest_temp_ranges(spark: SparkSession, output: str) -> DataFrame:
-    """Current ``(date, station, range)`` leaders, ordered by date and station."""
-    return newest(read_versions(spark, output, DAILY_RANGES), ["date"]).orderBy("date", "station")
+    """Current ``(date, station, range)`` rows, each leader repeated by its pair count, by date and station."""
+    leaders = newest(read_versions(spark, output, WIDEST_LEADERS), ["date"])
+    repeated = leaders.select("date", "station", "range", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("date", "station", "range").orderBy("date", "station")
 
 
 # ---------------------------------------------------------------- keyed tables

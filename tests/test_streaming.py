@@ -207,3 +207,16 @@ def test_streaming_programs_resume(spark, tmp_out):
     assert _rows(programs.stream_widest_temp_range(spark, inbox, out, ckpt)) == [("20240101", "S1", 10.0)]
     _put(inbox, "2.csv", ["S2,20240101,TMAX,300,,,,", "S2,20240101,TMIN,0,,,,"])
     assert _rows(programs.stream_widest_temp_range(spark, inbox, out, ckpt)) == [("20240101", "S2", 30.0)]
+
+
+def test_widest_merge_replay_is_idempotent(spark, tmp_out):
+    out = os.path.join(tmp_out, "widest")
+    schema = jobs.STATION_DAY_EXTREMES
+    first = spark.createDataFrame([("S1", "d1", 50, 2, 10, 1), ("S2", "d1", 40, 1, 10, 1)], schema)
+    second = spark.createDataFrame([("S2", "d1", 40, 1, 0, 3), ("S3", "d2", 5, 1, None, 0)], schema)
+    jobs.merge_widest(first, 0, out)
+    jobs.merge_widest(second, 1, out)
+    once = [tuple(r) for r in jobs.read_widest_temp_ranges(spark, out).collect()]
+    jobs.merge_widest(second, 1, out)
+    again = [tuple(r) for r in jobs.read_widest_temp_ranges(spark, out).collect()]
+    assert once == again == [("d1", "S1", 4.0)] * 2 + [("d1", "S2", 4.0)] * 3
