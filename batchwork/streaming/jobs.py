@@ -19,10 +19,9 @@ Two kinds of state are used:
   are merged per micro-batch: the batch's own leaders are combined with
   the stored leaders of the groups it touches, and a new version of those
   groups is written.  Late data for any earlier group is merged the same
-  way, so nothing late is dropped.  The day's widest ranges keep, per
-  station-day, only the extreme readings and their counts in a pandas
-  stateful function, since "how many readings equal the maximum" is not a
-  built-in running aggregate.
+  way, so nothing late is dropped.  The day's widest ranges first fold
+  each batch into per-station-day extremes (four numbers each), kept the
+  same versioned way.
 """
 
 from __future__ import annotations
@@ -37,9 +36,10 @@ from batchwork.operators import comments as comment_ops
 from batchwork.operators import keyed as keyed_ops
 from batchwork.operators import logs as log_ops
 from batchwork.operators import pageviews as page_ops
+from batchwork.operators import weather as weather_ops
 from batchwork.operators.text import token_occurrences
 from batchwork.sinks.keyed import write_keyed
-from batchwork.streaming.versioned import newest, read_versions, write_version
+from batchwork.streaming.versioned import EPOCH, newest, read_versions, write_version
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -164,69 +164,62 @@ STATION_DAY_EXTREMES = T.StructType([
     T.StructField("hi", T.LongType()), T.StructField("n_hi", T.LongType()),
     T.StructField("lo", T.LongType()), T.StructField("n_lo", T.LongType()),
 ])
-EXTREMES_STATE = T.StructType([
-    T.StructField("hi", T.LongType()), T.StructField("n_hi", T.LongType()),
-    T.StructField("lo", T.LongType()), T.StructField("n_lo", T.LongType()),
-])
 WIDEST_LEADERS = T.StructType([
     T.StructField("date", T.StringType()), T.StructField("station", T.StringType()),
     T.StructField("range", T.DoubleType()), T.StructField("copies", T.LongType()),
 ])
 
 
-def _fold(best, count, values, higher: bool):
-    """Fold a batch of readings into (extreme, readings at the extreme)."""
-    if len(values) == 0:
-        return best, count
-    extreme = int(values.max() if higher else values.min())
-    at_extreme = int((values == extreme).sum())
-    if best is None or (extreme > best if higher else extreme < best):
-        return extreme, at_extreme
-    if extreme == best:
-        return best, count + at_extreme
-    return best, count
+def _combine(new_value: str, new_count: str, old_value: str, old_count: str, higher: bool):
+    """The running extreme and its count after adding a batch's extreme (counts are per batch)."""
+    new, old = F.col(new_value), F.col(old_value)
+    beats = new > old if higher else new < old
+    value = F.when(old.isNull() | beats, new).otherwise(old)
+    count = (F.when(old.isNull() | beats, F.col(new_count))
+             .when(new == old, F.col(old_count) + F.col(new_count))
+             .otherwise(F.col(old_count)))
+    return value, count
 
 
-def fold_station_day_extremes(key, batches, state):
-    """Keep one station-day's highest TMAX and lowest TMIN, with the number of readings at each.
+def merge_extremes(batch: DataFrame, epoch: int, output: str) -> DataFrame:
+    """Fold one micro-batch of observations into the stored station-day extremes; returns the changed rows.
 
-    The state is four numbers per station-day, however many readings
-    arrive; each micro-batch's readings for the station-day arrive as pandas
-    frames and are folded in.
+    Each station-day keeps four numbers: its highest unflagged TMAX, its
+    lowest unflagged TMIN and how many readings equal each.  The batch's own
+    extremes (with the batch's counts) are merged with the stored ones of
+    the station-days it touches, and written as a new version of those.
     """
-    import pandas as pd
-
-    hi, n_hi, lo, n_lo = state.get if state.exists else (None, 0, None, 0)
-    for pdf in batches:
-        hi, n_hi = _fold(hi, n_hi, pdf.loc[pdf["observation"] == "TMAX", "value"], higher=True)
-        lo, n_lo = _fold(lo, n_lo, pdf.loc[pdf["observation"] == "TMIN", "value"], higher=False)
-    state.update((hi, n_hi, lo, n_lo))
-    yield pd.DataFrame({
-        "station": [key[0]], "date": [key[1]],
-        "hi": pd.array([hi], dtype="Int64"), "n_hi": pd.array([n_hi], dtype="Int64"),
-        "lo": pd.array([lo], dtype="Int64"), "n_lo": pd.array([n_lo], dtype="Int64"),
-    })
-
-
-def merge_widest(batch: DataFrame, epoch: int, output: str) -> None:
-    """Fold one micro-batch of changed station-day extremes into the stored per-date leaders.
+    spark = batch.sparkSession
+    fresh = weather_ops.station_day_extremes(batch)
+    stored = read_versions(spark, f"{output}/extremes", STATION_DAY_EXTREMES, before=epoch).join(
+        fresh.select("station", "date"), ["station", "date"], "left_semi")
+    previous = newest(stored, ["station", "date"]).select(
+        "station", "date", *[F.col(c).alias(f"_old_{c}") for c in ("hi", "n_hi", "lo", "n_lo")])
+    both = fresh.join(previous, ["station", "date"], "left")
+    hi, n_hi = _combine("hi", "n_hi", "_old_hi", "_old_n_hi", higher=True)
+    lo, n_lo = _combine("lo", "n_lo", "_old_lo", "_old_n_lo", higher=False)
+    merged = both.select("station", "date", hi.alias("hi"), n_hi.alias("n_hi"), lo.alias("lo"), n_lo.alias("n_lo"))
+    write_version(merged, f"{output}/extremes", epoch)
+    return read_versions(spark, f"{output}/extremes", STATION_DAY_EXTREMES).filter(
+        F.col(EPOCH) == epoch).drop(EPOCH)
+
+
+def merge_widest(changed: DataFrame, epoch: int, output: str) -> None:
+    """Fold changed station-day extremes into the stored per-date leaders.
 
     A station-day's widest range can only grow as readings arrive, so a
     date's new leaders are found among its stored leaders and the
-    station-days that changed in this batch (whose new values replace the
-    stored ones).
+    station-days that changed (whose new values replace the stored ones).
     """
-    spark = batch.sparkSession
-    days = batch.filter(F.col("hi").isNotNull() & F.col("lo").isNotNull()).select(
+    spark = changed.sparkSession
+    days = changed.filter(F.col("hi").isNotNull() & F.col("lo").isNotNull()).select(
         "date", "station", ((F.col("hi") - F.col("lo")) / F.lit(10.0)).alias("range"),
-        (F.col("n_hi") * F.col("n_lo")).alias("copies")).persist()
-    try:
-        stored = read_versions(spark, output, WIDEST_LEADERS, before=epoch).join(
-            days.select("date").distinct(), "date", "left_semi")
-        unchanged = newest(stored, ["date"]).join(days.select("date", "station"), ["date", "station"], "left_anti")
-        write_version(page_ops.top_per_group(unchanged.unionByName(days), ["date"], "range"), output, epoch)
-    finally:
-        days.unpersist()
+        (F.col("n_hi") * F.col("n_lo")).alias("copies"))
+    stored = read_versions(spark, f"{output}/leaders", WIDEST_LEADERS, before=epoch).join(
+        days.select("date").distinct(), "date", "left_semi")
+    unchanged = newest(stored, ["date"]).join(days.select("date", "station"), ["date", "station"], "left_anti")
+    write_version(page_ops.top_per_group(unchanged.unionByName(days), ["date"], "range"),
+                  f"{output}/leaders", epoch)
 
 
 def widest_temp_range_stream(observations: DataFrame, output: str, checkpoint: str,
@@ -236,25 +229,22 @@ def widest_temp_range_stream(observations: DataFrame, output: str, checkpoint: s
     The result is that of pairing every unflagged TMIN and TMAX reading of a
     station-day, but the pairs are never formed: a station-day's widest pair
     is its highest TMAX with its lowest TMIN, occurring ``n_hi * n_lo``
-    times.  Those four numbers are the only state kept per station-day, so a
-    reading arriving days late still updates its day, and no reading needs
-    to be stored.
+    times.  Every micro-batch folds its readings into those four numbers per
+    station-day (stored as versions under ``output/extremes``) and then into
+    the per-date leaders (``output/leaders``); a reading arriving days late
+    still updates its day, and no reading needs to be kept.
     """
-    readings = observations.filter(
-        F.col("qflag").isNull() & F.col("observation").isin("TMIN", "TMAX") & F.col("value").isNotNull()
-    ).select("station", "date", "observation", F.col("value").cast("long").alias("value"))
-    extremes = readings.groupBy("station", "date").applyInPandasWithState(
-        fold_station_day_extremes, STATION_DAY_EXTREMES, EXTREMES_STATE, "update", "NoTimeout")
+    readings = observations.select("station", "date", "observation", "value", "qflag")
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        merge_widest(batch, epoch, output)
+        merge_widest(merge_extremes(batch, epoch, output), epoch, output)
 
-    return _start(extremes, "update", handler, checkpoint, trigger)
+    return _start(readings, "append", handler, checkpoint, trigger)
 
 
 def read_widest_temp_ranges(spark: SparkSession, output: str) -> DataFrame:
     """Current ``(date, station, range)`` rows, each leader repeated by its pair count, by date and station."""
-    leaders = newest(read_versions(spark, output, WIDEST_LEADERS), ["date"])
+    leaders = newest(read_versions(spark, f"{output}/leaders", WIDEST_LEADERS), ["date"])
     repeated = leaders.select("date", "station", "range", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select("date", "station", "range").orderBy("date", "station")
 

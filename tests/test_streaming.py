@@ -211,12 +211,19 @@ def test_streaming_programs_resume(spark, tmp_out):
 
 def test_widest_merge_replay_is_idempotent(spark, tmp_out):
     out = os.path.join(tmp_out, "widest")
-    schema = jobs.STATION_DAY_EXTREMES
-    first = spark.createDataFrame([("S1", "d1", 50, 2, 10, 1), ("S2", "d1", 40, 1, 10, 1)], schema)
-    second = spark.createDataFrame([("S2", "d1", 40, 1, 0, 3), ("S3", "d2", 5, 1, None, 0)], schema)
-    jobs.merge_widest(first, 0, out)
-    jobs.merge_widest(second, 1, out)
+    schema = "station string, date string, observation string, value int, qflag string"
+    first = spark.createDataFrame([("S1", "d1", "TMAX", 50, None), ("S1", "d1", "TMAX", 50, None),
+                                   ("S1", "d1", "TMIN", 10, None), ("S2", "d1", "TMAX", 40, None),
+                                   ("S2", "d1", "TMIN", 10, None)], schema)
+    second = spark.createDataFrame([("S2", "d1", "TMIN", 0, None)] * 3 + [("S3", "d2", "TMAX", 5, None),
+                                    ("S1", "d1", "TMIN", 10, None), ("S1", "d1", "TMIN", -90, "I")], schema)
+
+    def apply(batch, epoch):
+        jobs.merge_widest(jobs.merge_extremes(batch, epoch, out), epoch, out)
+
+    apply(first, 0)
+    apply(second, 1)
     once = [tuple(r) for r in jobs.read_widest_temp_ranges(spark, out).collect()]
-    jobs.merge_widest(second, 1, out)
+    apply(second, 1)
     again = [tuple(r) for r in jobs.read_widest_temp_ranges(spark, out).collect()]
-    assert once == again == [("d1", "S1", 4.0)] * 2 + [("d1", "S2", 4.0)] * 3
+    assert once == again == [("d1", "S1", 4.0)] * 4 + [("d1", "S2", 4.0)] * 3
