@@ -190,16 +190,20 @@ def merge_extremes(batch: DataFrame, epoch: int, output: str) -> DataFrame:
     the station-days it touches, and written as a new version of those.
     """
     spark = batch.sparkSession
-    fresh = weather_ops.station_day_extremes(batch)
-    stored = read_versions(spark, f"{output}/extremes", STATION_DAY_EXTREMES, before=epoch).join(
-        fresh.select("station", "date"), ["station", "date"], "left_semi")
-    previous = newest(stored, ["station", "date"]).select(
-        "station", "date", *[F.col(c).alias(f"_old_{c}") for c in ("hi", "n_hi", "lo", "n_lo")])
-    both = fresh.join(previous, ["station", "date"], "left")
-    hi, n_hi = _combine("hi", "n_hi", "_old_hi", "_old_n_hi", higher=True)
-    lo, n_lo = _combine("lo", "n_lo", "_old_lo", "_old_n_lo", higher=False)
-    merged = both.select("station", "date", hi.alias("hi"), n_hi.alias("n_hi"), lo.alias("lo"), n_lo.alias("n_lo"))
-    write_version(merged, f"{output}/extremes", epoch)
+    fresh = weather_ops.station_day_extremes(batch).persist()
+    try:
+        stored = read_versions(spark, f"{output}/extremes", STATION_DAY_EXTREMES, before=epoch).join(
+            fresh.select("station", "date"), ["station", "date"], "left_semi")
+        previous = newest(stored, ["station", "date"]).select(
+            "station", "date", *[F.col(c).alias(f"_old_{c}") for c in ("hi", "n_hi", "lo", "n_lo")])
+        both = fresh.join(previous, ["station", "date"], "left")
+        hi, n_hi = _combine("hi", "n_hi", "_old_hi", "_old_n_hi", higher=True)
+        lo, n_lo = _combine("lo", "n_lo", "_old_lo", "_old_n_lo", higher=False)
+        merged = both.select("station", "date", hi.alias("hi"), n_hi.alias("n_hi"),
+                             lo.alias("lo"), n_lo.alias("n_lo"))
+        write_version(merged, f"{output}/extremes", epoch)
+    finally:
+        fresh.unpersist()
     return read_versions(spark, f"{output}/extremes", STATION_DAY_EXTREMES).filter(
         F.col(EPOCH) == epoch).drop(EPOCH)
 
