@@ -8,16 +8,33 @@ from pyspark.sql import functions as F
 from batchwork.operators.keyed import BUCKET_COLUMN, DEFAULT_BUCKETS, host_bucket
 
 
+def keyed_layout(df: DataFrame, keys: tuple[str, ...] = ("host", "id"), buckets: int = DEFAULT_BUCKETS,
+                 random_id: str | None = None) -> DataFrame:
+    """``df`` with its ``host_bucket`` column, range-partitioned and sorted for a keyed write.
+
+    Range partitioning on the bucket, the host and the other (deterministic)
+    columns sizes the write tasks from a sample, so a host holding a third
+    of all rows is spread over several tasks (and files) of its bucket.
+    ``random_id`` names a column filled with a random UUID per row, drawn
+    after the shuffle (see :func:`write_keyed`).
+    """
+    host = keys[0]
+    spread = [c for c in df.columns if c != host]
+    staged = df.withColumn(BUCKET_COLUMN, host_bucket(F.col(host), buckets))
+    staged = staged.repartitionByRange(BUCKET_COLUMN, host, *spread)
+    if random_id is not None:
+        staged = staged.select(F.expr("uuid()").alias(random_id), *staged.columns)
+    return staged.sortWithinPartitions(BUCKET_COLUMN, *keys)
+
+
 def write_keyed(df: DataFrame, path: str, keys: tuple[str, ...] = ("host", "id"),
                 buckets: int = DEFAULT_BUCKETS, mode: str = "errorifexists",
                 random_id: str | None = None) -> None:
     """Write ``df`` as Parquet partitioned by a hash bucket of the first key.
 
     All rows of one host land in one ``host_bucket=N`` folder, sorted by the
-    keys so that row-group statistics let a lookup skip most of the folder.
-    Range partitioning on the bucket, the host and the other (deterministic)
-    columns sizes the write tasks from a sample, so a host holding a third
-    of all rows is spread over several tasks (and files) of its bucket.
+    keys so that row-group statistics let a lookup skip most of the folder
+    (layout: :func:`keyed_layout`).
 
     ``random_id`` names a column to fill with a random UUID per row.  The
     ids are drawn in the writing tasks, after the shuffle: a task rerun
@@ -25,13 +42,7 @@ def write_keyed(df: DataFrame, path: str, keys: tuple[str, ...] = ("host", "id")
     one attempt of each task is committed, so every row is written once
     with one id.  ``mode`` defaults to refusing an existing table.
     """
-    host = keys[0]
-    spread = [c for c in df.columns if c != host]
-    staged = df.withColumn(BUCKET_COLUMN, host_bucket(F.col(host), buckets))
-    staged = staged.repartitionByRange(BUCKET_COLUMN, host, *spread)
-    if random_id is not None:
-        staged = staged.select(F.expr("uuid()").alias(random_id), *staged.columns)
-    staged = staged.sortWithinPartitions(BUCKET_COLUMN, *keys)
+    staged = keyed_layout(df, keys, buckets, random_id)
     staged.write.mode(mode).partitionBy(BUCKET_COLUMN).parquet(path)
 
 

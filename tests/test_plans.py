@@ -73,3 +73,9 @@ def test_widest_range_scans_once_without_a_join(spark, sf_tiny):
     for query in (weather.widest_temp_range, weather.widest_temp_range_sql):
         plan = _plan(query(spark, sf_tiny))
         assert "Join" not in plan and plan.count("Scan parquet") == 1
+
+
+def test_random_ids_are_drawn_after_the_write_shuffle(spark, sf_tiny):
+    from batchwork.sinks.keyed import keyed_layout
+    plan = _plan(keyed_layout(logs.parse_access_logs(spark, sf_tiny), random_id="id"))
+    assert plan.index("uuid(") < plan.index("Exchange rangepartitioning")
