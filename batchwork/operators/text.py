@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwork.functions.numbers import approx_distinct
-from batchwork.functions.text import pieces, words
+from batchwork.functions.text import pieces
 
 
 def token_occurrences(lines: DataFrame, text: str = "value", whitespace: str = "unicode",
@@ -28,10 +28,17 @@ def tokenize(lines: DataFrame, text: str = "value", whitespace: str = "unicode",
     """One row per word occurrence with its 1-based position among the line's words.
 
     This is what a map-only word-count run produces.  Columns: the ``keep``
-    columns, ``pos`` (int) and ``word``.
+    columns, ``pos`` (int) and ``word``.  Splitting leaves empty pieces only
+    at the two ends of a line, so a piece's position among the words is its
+    position in the split, less one when the line starts with a separator;
+    the whole step stays inside generated code.
     """
-    exploded = lines.select(*keep, F.posexplode(words(F.col(text), whitespace)).alias("pos", "word"))
-    return exploded.withColumn("pos", (F.col("pos") + 1).cast("int"))
+    split = lines.select(*keep, pieces(F.col(text), whitespace).alias("_p"))
+    exploded = split.select(*keep, (F.col("_p")[0] == F.lit("")).alias("_lead"),
+                            F.posexplode("_p").alias("_i", "word"))
+    shift = F.when(F.col("_lead"), F.lit(0)).otherwise(F.lit(1))
+    return exploded.filter(F.col("word") != "").select(
+        *keep, (F.col("_i") + shift).cast("int").alias("pos"), "word")
 
 
 def word_count(lines: DataFrame, text: str = "value", whitespace: str = "unicode",
