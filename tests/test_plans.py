@@ -79,3 +79,11 @@ def test_random_ids_are_drawn_after_the_write_shuffle(spark, sf_tiny):
     from batchwork.sinks.keyed import keyed_layout
     plan = _plan(keyed_layout(logs.parse_access_logs(spark, sf_tiny), random_id="id"))
     assert plan.index("uuid(") < plan.index("Exchange rangepartitioning")
+
+
+@pytest.mark.parametrize("query", [text.word_count, logs.host_traffic, comments.subreddit_average],
+                         ids=lambda q: q.__name__)
+def test_aggregations_combine_before_the_shuffle(spark, sf_tiny, query):
+    plan = _plan(query(spark, sf_tiny))
+    partial = plan.index("partial_")
+    assert "Exchange hashpartitioning" in plan[:partial] and "HashAggregate" in plan[partial - 200:partial]
