@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from batchwork.llm.components import connected_components
 from batchwork.llm.overlap import block_cells, grouped, link_batch, spanning_links
 from batchwork.llm.shingles import U64, mix, shingle_sets
-from batchwork.llm.staging import staged
+from batchwork.llm.staging import sift, staged
 
 # An estimate from k values may fall this many standard deviations below the truth.
 DEVIATIONS = 5.0
@@ -74,16 +74,16 @@ def least_overlap(size: Column, k: int, percent: int) -> Column:
 
 def _rare_values(texts: DataFrame, k: int, percent: int) -> DataFrame:
     """``(id, value, texts)``: each text's inverted-list entries, with the length of the list."""
-    values = texts.select("id", F.explode("sketch").alias("value"))
+    values = texts.select("id", "n_shingles", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    entries = values.join(shared, "value").groupBy("id").agg(
+    entries = values.join(shared, "value").groupBy("id", "n_shingles").agg(
         F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("shared"))
-    listed = F.size("sketch") - least_overlap(F.col("n_shingles"), k, percent) + 1
     # Values of this text alone come first in the order and need no list.
-    left = (listed - (F.size("sketch") - F.size("shared"))).cast("int")
-    return (texts.join(entries, "id").filter(left > 0)
-            .select("id", "n_shingles", "sketch", F.explode(F.slice("shared", F.lit(1), left)).alias("entry"))
-            .select("id", "n_shingles", "sketch", "entry.value", "entry.texts"))
+    left = (F.size("shared") + 1 - least_overlap(F.col("n_shingles"), k, percent)).cast("int")
+    listed = staged(entries.filter(left > 0).select("id", F.slice("shared", F.lit(1), left).alias("shared")), "lists")
+    return sift(texts, listed, "id").join(listed, "id").select(
+        "id", "n_shingles", "sketch", F.explode("shared").alias("entry")).select(
+        "id", "n_shingles", "sketch", "entry.value", "entry.texts")
 
 
 def candidate_links(texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -146,7 +146,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
 
     weights = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
     members = groups.join(weights, "component").select("id", "component", "blocks", "n_shingles")
-    return (docs.join(members, "id")
+    return (sift(docs, members, "id").join(members, "id")
             .withColumn("cell", F.explode(block_cells("id", F.col("blocks"))))
             .select("component", "cell", "id", "n_shingles", "text")
             .repartition("component", "cell").sortWithinPartitions("component", "cell", "n_shingles", "id")
