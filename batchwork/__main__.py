@@ -33,6 +33,10 @@ def _parser() -> argparse.ArgumentParser:
     job("word_count", "inputs", "output").add_argument("--whitespace", default="unicode")
     sub.choices["word_count"].add_argument("--partitions", type=int)
     job("load_comments", "inputs", "target", "quarantine").add_argument("--mode", default="PERMISSIVE")
+    sub.choices["load_comments"].add_argument("--malformed", help="folder for the raw text of malformed lines")
+    job("load_pagecounts", "inputs", "target", "quarantine", overwrite=False)
+    job("lookup_host", "table", "host", overwrite=False)
+    job("total_bytes", "table", overwrite=False)
     job("subreddit_average", "inputs", "output").add_argument("--fmt", default="csv")
     job("subreddit_average_rounded", "inputs", "output")
     job("comments_split_by_sign", "inputs", "output")

@@ -46,9 +46,5 @@ def pieces(text: Column, whitespace: str = "unicode") -> Column:
     an empty line); callers that explode the array drop them with a cheap
     equality filter.
     """
-    return F.split(F.lower(text), separator_pattern(whitespace))
-
-
-def words(text: Column, whitespace: str = "unicode") -> Column:
-    """Array of the non-empty lower-cased words of ``text``, in order."""
-    return F.filter(pieces(text, whitespace), lambda w: w != F.lit(""))
+    # Spark's lower() maps these two capitals by context or to two characters; words map each by itself.
+    return F.split(F.lower(F.translate(text, "Σİ", "σi")), separator_pattern(whitespace))

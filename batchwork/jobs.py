@@ -18,6 +18,7 @@ from batchwork.operators import comments, graph, keyed, logs, pageviews, text, w
 from batchwork.plans.sql import run_sql, statement
 from batchwork.sinks import files as sinks
 from batchwork.sinks.keyed import write_keyed, write_to_store
+from batchwork.sinks.pagecounts import load_pagecounts as load_dumps
 from batchwork.sources import files as sources
 from batchwork.streaming import jobs as streaming
 from batchwork.streaming import sources as stream_sources
@@ -39,12 +40,13 @@ def word_count(spark: SparkSession, inputs: str, output: str, whitespace: str =
     sinks.write_lines(counts, output, template, order_by="word", mode=_mode(overwrite))
 
 
-def load_comments(spark: SparkSession, inputs: str, target: str, quarantine: str, mode: str = "PERMISSIVE",
-                  overwrite: bool = False) -> None:
+def load_comments(spark: SparkSession, inputs: str, target: str, quarantine: str, malformed: str | None = None,
+                  mode: str = "PERMISSIVE", overwrite: bool = False) -> None:
     """Read JSON comment files with the declared schema into Parquet.
 
-    Records lacking subreddit or score, and malformed lines (with their raw
-    text in ``malformed_record``), go to ``quarantine``.
+    Records lacking subreddit or score go to ``quarantine`` with the same
+    columns; malformed lines count as such records.  With ``malformed`` their
+    raw text is written there too, one per line.
 
     ``mode="FAILFAST"`` stops at the first malformed line instead of reading
     it as an empty (and so quarantined) record.
@@ -54,7 +56,11 @@ def load_comments(spark: SparkSession, inputs: str, target: str, quarantine: str
     good = comments.usable(records.filter(intact)).select(*comments.COMMENT_COLUMNS)
     good.write.mode(_mode(overwrite)).parquet(target)
     bad = records.filter(~intact | F.col("subreddit").isNull() | F.col("score").isNull())
-    bad.write.mode(_mode(overwrite)).parquet(quarantine)
+    bad.select(*comments.COMMENT_COLUMNS).write.mode(_mode(overwrite)).parquet(quarantine)
+    if malformed:
+        # Spark reads the raw text only next to another column.
+        raw = F.coalesce(sources.MALFORMED, "id").alias("value")
+        records.filter(~intact).select(raw).write.mode(_mode(overwrite)).text(malformed)
 
 
 def subreddit_average(spark: SparkSession, inputs: str, output: str, fmt: str = "csv",
@@ -74,9 +80,9 @@ def subreddit_average_rounded(spark: SparkSession, inputs: str, output: str, ove
 
 
 def comments_split_by_sign(spark: SparkSession, inputs: str, output: str, overwrite: bool = False) -> None:
-    """Comments of subreddits containing 'e' as JSON arrays, under ``route=positive`` and ``route=negative``."""
+    """Comments of subreddits containing 'e' as JSON arrays, under ``positive`` and ``negative``."""
     routed = comments.split_by_sign(sources.read_comments(spark, inputs))
-    sinks.write_routes(routed, output, mode=_mode(overwrite))
+    sinks.write_routes(routed, output, ["positive", "negative"], mode=_mode(overwrite))
 
 
 def relative_score(spark: SparkSession, inputs: str, output: str, broadcast: bool = False,
@@ -116,6 +122,11 @@ def hourly_top_page_ties(spark: SparkSession, inputs: str, output: str) -> None:
     sinks.write_json(pageviews.hourly_top_page_ties(_pages(spark, inputs)), output, mode="overwrite")
 
 
+def load_pagecounts(spark: SparkSession, inputs: str, target: str, quarantine: str) -> None:
+    """Load page-view dump files into a table partitioned by hour; a file loaded again replaces its hour."""
+    load_dumps(sources.read_dump_lines(spark, inputs), target, quarantine)
+
+
 def weather_etl(spark: SparkSession, inputs: str, output: str, prefix: str = "CA") -> None:
     """Unflagged maxima of stations starting with ``prefix``, as gzip JSON objects (overwrites)."""
     extract = weather.weather_etl(sources.read_observations(spark, inputs), prefix=prefix)
@@ -166,6 +177,16 @@ def load_access_logs(spark: SparkSession, inputs: str, target: str, quarantine:
         logs.rejected_lines(lines).write.mode(_mode(overwrite)).parquet(quarantine)
 
 
+def lookup_host(spark: SparkSession, table: str, host: str) -> DataFrame:
+    """All requests of one host in a loaded keyed log table."""
+    return keyed.lookup_host(spark.read.parquet(table), host)
+
+
+def total_bytes(spark: SparkSession, table: str) -> DataFrame:
+    """Bytes served over a whole loaded keyed log table."""
+    return spark.read.parquet(table).agg(F.sum(F.col("bytes").cast("long")).alias("total_bytes"))
+
+
 def upsert_keyed_table(spark: SparkSession, table: str, batch: str, target: str) -> None:
     """Merge the Parquet batch at ``batch`` into the keyed table at ``table``, writing ``target``.
 

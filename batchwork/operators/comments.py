@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwork.functions.numbers import mean, mean_half_up
-from batchwork.session import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
+from batchwork.session import BROADCAST_MAX_BYTES, broadcast_checked
 
 # Columns of a comment record, in declared order.
 COMMENT_COLUMNS = (
@@ -76,24 +76,26 @@ def positive_means(df: DataFrame, key: str = "subreddit", value: str = "score")
 
 
 def relative_score(df: DataFrame, key: str = "subreddit", value: str = "score", keep: str = "author",
-                   broadcast: bool = False,
-                   broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                   broadcast: bool = False, broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
+                   record: str = "id") -> DataFrame:
     """``(relative_score, keep)``: each score over its group's mean, highest first.
 
     Groups with a mean of zero or below are dropped.  With ``broadcast`` the
-    per-group means are staged in the checkpoint folder and, if they hold at
-    most ``broadcast_max_rows`` rows, copied to every executor, so the
-    comments are never shuffled for the join.  Otherwise the join is left to
+    per-group means are staged in the checkpoint folder and copied to every
+    executor, so the comments are never shuffled for the join; means of more
+    than ``broadcast_max_bytes`` are an error.  Without it the join is left to
     the planner, where adaptive execution can still pick a broadcast from
-    the runtime size or split a skewed group.
+    the runtime size or split a skewed group.  Equal scores of one author are
+    ordered by a hash of ``record``, so that many of them can be sorted in
+    several tasks.
     """
-    rows = usable(df, key, value).select(key, value, keep)
+    rows = usable(df, key, value).select(key, value, keep, F.xxhash64(record).alias("_tie"))
     means = positive_means(df, key, value)
     if broadcast:
-        means = broadcast_if_small(means, broadcast_max_rows)
+        means = broadcast_checked(means, "relative_score without broadcast", broadcast_max_bytes)
     joined = rows.join(means, key, "inner")
-    result = joined.select((F.col(value) / F.col("mean")).alias("relative_score"), keep)
-    return result.orderBy(F.desc("relative_score"), F.asc_nulls_first(keep))
+    result = joined.select((F.col(value) / F.col("mean")).alias("relative_score"), keep, "_tie")
+    return result.orderBy(F.desc("relative_score"), F.asc_nulls_first(keep), "_tie").drop("_tie")
 
 
 def latest_versions(df: DataFrame, key: str = "id",
@@ -110,6 +112,24 @@ def latest_versions(df: DataFrame, key: str = "id",
     return df.withColumn("_pick", F.row_number().over(window)).filter(F.col("_pick") == 1).drop("_pick")
 
 
+def latest_scores(df: DataFrame, key: str = "id", group: str = "subreddit", value: str = "score",
+                  version: str = "retrieved_on") -> DataFrame:
+    """``(group, value)`` of the record that :func:`latest_versions` picks for every ``key``.
+
+    Only these columns are ranked.  Whole records are compared just for the keys whose latest
+    records tie with different groups.
+    """
+    narrow = df.select(key, group, value, version)
+    latest = narrow.groupBy(key).agg(F.max(F.struct(version, value)).alias("_best"))
+    tied = narrow.join(latest, key).filter(
+        F.struct(version, value).eqNullSafe(F.col("_best"))).groupBy(key).agg(
+        F.min(group).alias(group), F.max(group).alias("_other"), F.max(value).alias(value),
+        (F.count(group) < F.count(F.lit(1))).alias("_some_null"))
+    clear = F.col(group).isNull() | (~F.col("_some_null") & (F.col(group) == F.col("_other")))
+    unclear = df.join(tied.filter(~clear).select(key), key, "left_semi").select(*df.columns)
+    return tied.filter(clear).select(group, value).unionByName(latest_versions(unclear, key).select(group, value))
+
+
 def score_summary(df: DataFrame, key: str = "subreddit", value: str = "score") -> DataFrame:
     """Per group in one pass: rows, scored rows, total, mean, lowest and highest score."""
     grouped = df.filter(F.col(key).isNotNull()).groupBy(key).agg(

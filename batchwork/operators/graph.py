@@ -8,13 +8,13 @@ is the union of those checkpoints (rewritten as one table every few
 rounds).  That keeps every round's plan small, and a lost executor only
 recomputes from the last checkpoint.
 
-The distinct edges are checkpointed once.  Each round broadcasts the
-frontier's keys (after checking their count) and scans the edges against
-them, so the edges are never shuffled while the frontier is small.  Sources
-with very many edges are salted over several buckets (see
-:func:`prepare_edges`).  Nodes linked from everywhere are hot keys on the
-target side; the candidate parents per target are reduced with a partial
-aggregation before any shuffle, so a hot target costs one row per task.
+The distinct edges are partitioned once by source and kept that way, so a
+round only moves the frontier to them.  The edges of every source are dealt
+over several buckets, and the frontier looks into all of them, so a source
+with very many edges is no single task's work.  Nodes linked from everywhere
+are hot keys on the target side; the candidate parents per target are reduced
+with a partial aggregation before any shuffle, so a hot target costs one row
+per task.
 """
 
 from __future__ import annotations
@@ -23,13 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwork.functions.text import UNICODE_BLANKS
-from batchwork.session import broadcast_if_small, materialize
+from batchwork.session import materialize
 
 _BLANKS = f"[{UNICODE_BLANKS}]+"
-# A source node with more edges than this is spread over several salt buckets.
-DEFAULT_EDGES_PER_BUCKET = 1_000_000
-# A frontier with at most this many (source, salt) keys is broadcast to the edge scan.
-DEFAULT_FRONTIER_BROADCAST_ROWS = 1_000_000
+# Buckets over which the edges of every source are dealt.
+SOURCE_BUCKETS = 8
 # The union of per-round frontiers is written out as one table after this many rounds.
 VISITED_REWRITE_ROUNDS = 8
 
@@ -59,50 +57,27 @@ def _seed(edges: DataFrame, start, node_type) -> DataFrame:
     )
 
 
-def prepare_edges(edges: DataFrame, partitions: int | None = None,
-                  edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
-    """Distinct edges laid out for repeated joins on the source node.
-
-    Returns ``(adjacency, heavy)``.  ``adjacency`` holds ``(src, salt, dst)``
-    hash-partitioned by ``(src, salt)`` and checkpointed.  A source with
-    more than ``edges_per_bucket`` edges is spread over
-    ``ceil(degree / edges_per_bucket)`` salt buckets (by a hash of the
-    target), so a hub holding a third of all edges is read by many tasks,
-    whether a round scans the edges against a broadcast frontier or
-    shuffles them.
-    ``heavy`` lists those sources with their bucket count; at most
-    ``edges / edges_per_bucket`` rows, and broadcast only after that size
-    is checked.
-    """
-    spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = edges.select("src", "dst").dropDuplicates(["src", "dst"])
-    degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_degree"))
-    heavy = broadcast_if_small(degrees.filter(F.col("_degree") > edges_per_bucket).select(
-        "src", F.ceil(F.col("_degree") / F.lit(edges_per_bucket)).cast("int").alias("buckets")))
-    salted = distinct.join(heavy, "src", "left").select(
-        "src", F.coalesce(F.pmod(F.xxhash64("dst"), F.col("buckets")), F.lit(0)).cast("int").alias("salt"), "dst")
-    adjacency = materialize(salted.repartition(n, "src", "salt"))
-    return adjacency, heavy
-
-
-def _expand(frontier: DataFrame, adjacency: DataFrame, heavy: DataFrame, broadcast: bool) -> DataFrame:
-    """``(dst, src)`` for every edge leaving the frontier; heavy sources are looked up in every bucket.
-
-    With ``broadcast`` (decided by the caller from a proven bound on the
-    number of keys) the frontier's ``(src, salt)`` keys are broadcast and the
-    edge table is only scanned, never shuffled; otherwise both sides join by
-    shuffle.
+def prepare_edges(edges: DataFrame, partitions: int | None = None, buckets: int = SOURCE_BUCKETS) -> DataFrame:
+    """Distinct edges ``(src, bucket, dst)``, kept partitioned by source and bucket for repeated joins.
+
+    The edges are checkpointed first: parts of the cached copy that are lost with an executor are read
+    again from there.
     """
-    sources = frontier.select(F.col("node").alias("src")).join(heavy, "src", "left")
-    salts = F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - F.lit(1))
-    keyed = sources.select("src", F.explode(salts).alias("salt"))
-    return (F.broadcast(keyed) if broadcast else keyed).join(adjacency, ["src", "salt"]).select("dst", "src")
+    n = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = materialize(edges.select("src", "dst").dropDuplicates(["src", "dst"]))
+    bucket = F.pmod(F.xxhash64("dst"), F.lit(buckets)).cast("int").alias("bucket")
+    return distinct.select("src", bucket, "dst").repartition(n, "src", "bucket").persist()
+
+
+def _expand(frontier: DataFrame, adjacency: DataFrame, buckets: int = SOURCE_BUCKETS) -> DataFrame:
+    """``(dst, src)`` for every edge leaving the frontier, looked up in every bucket of its source."""
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    keyed = frontier.select(F.col("node").alias("src"), F.explode(every).alias("bucket"))
+    return keyed.join(adjacency, ["src", "bucket"]).select("dst", "src")
 
 
 def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: int | None = None,
-        edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET,
-        frontier_broadcast_rows: int = DEFAULT_FRONTIER_BROADCAST_ROWS) -> DataFrame:
+        buckets: int = SOURCE_BUCKETS) -> DataFrame:
     """``(node, distance, parent)`` for every node within ``max_hops`` edges of ``start``.
 
     ``distance`` is the fewest edges from ``start`` (0 for ``start``);
@@ -112,23 +87,18 @@ def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: in
     ``stop_at`` has been reached.
     """
     node_type = edges.schema["src"].dataType
-    adjacency, heavy = prepare_edges(edges, partitions, edges_per_bucket)
-    # Frontier keys number at most the frontier's rows plus these extra salt buckets.
-    extra_keys = heavy.agg(F.sum(F.col("buckets") - F.lit(1))).first()[0] or 0
+    adjacency = prepare_edges(edges, partitions, buckets)
     frontier = materialize(_seed(edges, start, node_type))
-    frontier_rows = 1
     visited = frontier
     for hop in range(1, max_hops + 1):
         if stop_at is not None and not frontier.filter(
                 F.col("node") == F.lit(stop_at).cast(node_type)).isEmpty():
             break
-        small = frontier_rows + extra_keys <= frontier_broadcast_rows
-        parents = _expand(frontier, adjacency, heavy, small).groupBy("dst").agg(F.min("src").alias("parent"))
+        parents = _expand(frontier, adjacency, buckets).groupBy("dst").agg(F.min("src").alias("parent"))
         fresh = parents.join(visited.select(F.col("node").alias("dst")), "dst", "left_anti")
         frontier = materialize(fresh.select(
             F.col("dst").alias("node"), F.lit(hop).alias("distance"), "parent"))
-        frontier_rows = frontier.count()
-        if frontier_rows == 0:
+        if frontier.isEmpty():
             break
         # The visited set is the union of the checkpointed frontiers; it is
         # rewritten as one table only every few rounds, which keeps its plan
@@ -136,28 +106,27 @@ def bfs(edges: DataFrame, start, max_hops: int = 6, stop_at=None, partitions: in
         visited = visited.unionByName(frontier)
         if hop % VISITED_REWRITE_ROUNDS == 0:
             visited = materialize(visited)
+    adjacency.unpersist()
     return visited
 
 
 def trace_path(tree: DataFrame, end, max_hops: int = 6) -> DataFrame:
     """``(step, node)`` from the search root to ``end``, following parents back from ``end``.
 
-    Every step is a one-row join against the distributed search result, at
-    most ``max_hops`` of them; nothing is collected.  Empty when ``end`` was
-    not reached.
+    One row carries the path along through at most ``max_hops`` joins with the distributed search
+    result; nothing is collected.  Empty when ``end`` was not reached.
     """
-    node_type = tree.schema["node"].dataType
-    current = tree.filter(F.col("node") == F.lit(end).cast(node_type))
-    path = current
+    parent = F.coalesce("parent", "node")  # the root stays at itself
+    path = tree.filter(F.col("node") == F.lit(end).cast(tree.schema["node"].dataType)).select(
+        "distance", F.array("node").alias("path"), parent.alias("_at"))
+    above = tree.select(F.col("node").alias("_at"), parent.alias("_next"))
     for _ in range(max_hops):
-        current = current.select(F.col("parent").alias("node")).join(tree, "node").select(*tree.columns)
-        path = path.unionByName(current)
-    return path.select(F.col("distance").cast("int").alias("step"), "node").orderBy("step")
+        path = F.broadcast(path).join(above, "_at").select(
+            "distance", F.array_append("path", F.col("_at")).alias("path"), F.col("_next").alias("_at"))
+    return path.select("distance", F.posexplode("path").alias("_back", "node")).filter("_back <= distance").select(
+        (F.col("distance") - F.col("_back")).cast("int").alias("step"), "node").orderBy("step")
 
 
-def shortest_path(edges: DataFrame, start, end, max_hops: int = 6, partitions: int | None = None,
-                  edges_per_bucket: int = DEFAULT_EDGES_PER_BUCKET) -> DataFrame:
+def shortest_path(edges: DataFrame, start, end, max_hops: int = 6, partitions: int | None = None) -> DataFrame:
     """A fewest-hop directed path ``(step, node)`` from ``start`` to ``end``; empty if none within reach."""
-    tree = bfs(edges, start, max_hops=max_hops, stop_at=end, partitions=partitions,
-               edges_per_bucket=edges_per_bucket)
-    return trace_path(tree, end, max_hops)
+    return trace_path(bfs(edges, start, max_hops=max_hops, stop_at=end, partitions=partitions), end, max_hops)

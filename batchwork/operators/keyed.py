@@ -62,17 +62,28 @@ def occurrences(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line"))
     return spread.select(*keys, F.explode(F.sequence(first, last)).alias("occurrence"))
 
 
-def with_content_ids(parsed: DataFrame, source: tuple[str, ...] = ("file_name", "line")) -> DataFrame:
+def line_key(source: tuple[str, ...] = ("file_name", "line")) -> Column:
+    """A 64-bit key of a source line, for counting its copies across batches."""
+    return F.xxhash64(*source).alias("line_key")
+
+
+def with_content_ids(parsed: DataFrame, source: tuple[str, ...] = ("file_name", "line"),
+                     earlier: DataFrame | None = None) -> DataFrame:
     """Replace the ``source`` columns of parsed rows by an ``id`` fixed by their content.
 
     The id hashes the file name, the line and the line's occurrence number
     among identical lines of its file, so two runs over the same files give
-    the same ids while identical lines still get distinct ones.
+    the same ids while identical lines still get distinct ones.  ``earlier``
+    says how many copies former batches had, as ``(line_key, copies)`` with one
+    row per key; numbering goes on from there.
     """
     numbered = occurrences(parsed, tuple(parsed.columns))
     payload = [c for c in parsed.columns if c not in source]
-    ident = content_id(*[F.col(c) for c in source], F.col("occurrence")).alias("id")
-    return numbered.select(ident, *payload)
+    number = F.col("occurrence")
+    if earlier is not None:
+        numbered = numbered.withColumn("line_key", line_key(source)).join(earlier, "line_key", "left")
+        number = number + F.coalesce("copies", F.lit(0))
+    return numbered.select(content_id(*[F.col(c) for c in source], number).alias("id"), *payload)
 
 
 def latest_per_key(batch: DataFrame, keys: tuple[str, ...] = ("host", "id"),

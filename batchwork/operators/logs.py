@@ -61,9 +61,12 @@ def pearson(df: DataFrame, x: str | Column, y: str | Column) -> DataFrame:
         F.covar_pop("_x", "_y").alias("_cov"),
         F.stddev_pop("_x").alias("_sx"),
         F.stddev_pop("_y").alias("_sy"),
+        (F.min("_x") < F.max("_x")).alias("_x_varies"),
+        (F.min("_y") < F.max("_y")).alias("_y_varies"),
     )
-    r = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0),
-               F.col("_cov") / (F.col("_sx") * F.col("_sy")))
+    # Merged deviations of a constant column may be slightly above zero, so its range decides.
+    varies = F.col("_x_varies") & F.col("_y_varies") & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    r = F.when(varies, F.col("_cov") / (F.col("_sx") * F.col("_sy")))
     return stats.select(r.alias("r")).select("r", (F.col("r") * F.col("r")).alias("r2"))
 
 

@@ -20,7 +20,7 @@ from batchwork.functions.numbers import approx_distinct
 
 # Hour label of a dump file: pagecounts-20290701-120000.gz gives 20290701-12 (any extension).
 HOUR_FROM_FILE = r"pagecounts-(\d{8}-\d{2})\d{4}(?:\.[^/]*)?$"
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def hour_from_file_name(file_name: Column) -> Column:

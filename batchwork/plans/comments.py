@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchwork.operators import comments as ops
+from batchwork.session import scratch_path
+from batchwork.sinks.files import read_routes, write_routes
 from batchwork.sources.tables import read_table
 
+ROUTES = ("positive", "negative")
 _ALL = ", ".join(ops.COMMENT_COLUMNS)
 _ALL_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in ops.COMMENT_COLUMNS)
 
@@ -100,6 +104,15 @@ def comments_split_by_sign(spark: SparkSession, folder: str) -> DataFrame:
     return ops.split_by_sign(read_table(spark, folder, "comments"))
 
 
+def comments_split_by_sign_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The sign split written as text files in two folders, and read back from there."""
+    path = scratch_path(spark, "sign-split")
+    write_routes(comments_split_by_sign(spark, folder), path, ROUTES)
+    fields = [F.col("fields")[i] for i in range(3)]
+    return read_routes(spark, path, ROUTES).select(
+        "route", fields[0].alias("subreddit"), fields[1].cast("long").alias("score"), fields[2].alias("author"))
+
+
 def relative_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score over subreddit mean for subreddits with a positive mean, highest first."""
     return ops.relative_score(read_table(spark, folder, "comments"))
@@ -117,8 +130,7 @@ def comments_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def subreddit_average_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score per subreddit over the latest version of each comment."""
-    latest = ops.latest_versions(read_table(spark, folder, "comments").select(*ops.COMMENT_COLUMNS))
-    return ops.group_average(latest)
+    return ops.group_average(ops.latest_scores(read_table(spark, folder, "comments").select(*ops.COMMENT_COLUMNS)))
 
 
 def subreddit_score_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A broadcast side is replicated into every executor's memory; above this many
-# rows the join falls back to a shuffle instead.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# A broadcast side is copied into every executor's memory; larger ones are refused.
+BROADCAST_MAX_BYTES = 200_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,14 +56,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise ``df`` and mark it for broadcast only when its row count is within ``max_rows``.
+def broadcast_checked(df: DataFrame, otherwise: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Materialise ``df`` and mark it for broadcast, or fail if it holds more than ``max_bytes``.
 
-    The count is taken on the checkpointed copy, so the check costs one small
-    scan and the data are not recomputed for the join.  A larger table is
-    returned without the hint and joins by shuffle.
+    The size is summed over the checkpointed copy, so the data are not recomputed for the join.
+    ``otherwise`` tells the user what to call for larger data.
     """
     staged = materialize(df)
-    if staged.count() <= max_rows:
-        return F.broadcast(staged)
-    return staged
+    row = sum((F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)) for f in df.schema), F.lit(16))
+    size = staged.agg(F.sum(row.cast("long"))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"{size} bytes are too many to copy to every worker (limit {max_bytes}); use {otherwise}")
+    return F.broadcast(staged)

@@ -8,9 +8,14 @@ range partition of a global sort to its own file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwork.session import scratch_path
+
 
 def _columns(df: DataFrame, columns) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in (columns or df.columns)]
@@ -57,20 +62,31 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists", compressio
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
-    """Write headerless CSV, plain or compressed (e.g. ``compression="gzip"``)."""
-    df.write.mode(mode).csv(path, header=False, compression=compression)
+    """Write headerless CSV with all blanks kept, plain or compressed (e.g. ``compression="gzip"``)."""
+    df.write.mode(mode).csv(path, header=False, compression=compression, ignoreLeadingWhiteSpace=False,
+                            ignoreTrailingWhiteSpace=False)
 
 
-def write_routes(df: DataFrame, path: str, route: str = "route", columns=None,
+def write_routes(df: DataFrame, path: str, routes: Iterable[str], route: str = "route", columns=None,
                  mode: str = "errorifexists") -> None:
-    """Write each row as a JSON array under ``path/<route>=<value>/``, in one pass over the input.
+    """Write each row as a JSON array under ``path/<its route>/``, with one pass over the input.
 
-    All routes come out of a single job, so the input is read once and
-    nothing needs caching; each task writes the rows of every route it holds.
+    ``routes`` names all routes.  The lines of all are first written to the shared checkpoint
+    folder in a single job, and then copied to their folders.
     """
     payload = [c for c in (columns or df.columns) if c != route]
-    lines = df.select(F.col(route), json_array(_columns(df, payload)).alias("value"))
-    lines.write.mode(mode).partitionBy(route).text(path)
+    spark, staging = df.sparkSession, scratch_path(df.sparkSession, "routes")
+    df.select(F.col(route), json_array(_columns(df, payload)).alias("value")).write.partitionBy(route).parquet(staging)
+    staged = spark.read.schema(f"value string, {route} string").parquet(staging)
+    for name in routes:
+        staged.filter(F.col(route) == name).select("value").write.mode(mode).text(f"{path.rstrip('/')}/{name}")
+
+
+def read_routes(spark: SparkSession, path: str, routes: Iterable[str]) -> DataFrame:
+    """``(route, fields)`` of every line under ``path/<route>/``, the array's values as strings."""
+    parts = [spark.read.text(f"{path.rstrip('/')}/{name}").select(
+        F.lit(name).alias("route"), F.from_json("value", "array<string>").alias("fields")) for name in routes]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_path(path_rows: DataFrame, out: str, mode: str = "errorifexists") -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,33 +19,42 @@ QUARANTINE = T.StructType([
 ])
 
 
-def _replace_hours(df: DataFrame, path: str, order: list[str]) -> None:
-    """Write ``df`` under ``hour=...`` folders, replacing only the hours present in ``df``.
+def _replace_hours(df: DataFrame, lines: DataFrame, path: str, order: str) -> None:
+    """Write ``df`` under ``hour=...`` folders, replacing all hours that ``lines`` have.
 
-    The rebalance hint lets adaptive execution size the write tasks from the
-    measured data: small hours are packed into one task (one file per hour)
-    and an hour larger than the advisory partition size is split over
-    several tasks, so no single task writes a huge hour.
+    Every hour of the input gets one row without data, so that a new load without rows for an hour
+    still replaces what an earlier load wrote; readers drop it.  Ranges of hours are dealt to all
+    tasks, and a large hour to several.
     """
-    staged = df.hint("rebalance", "hour").sortWithinPartitions("hour", *order)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour").parquet(path))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marks = lines.select(_label(F.col("file_name")).alias("hour")).distinct()
+    rows = df.unionByName(marks, allowMissingColumns=True)
+    (rows.repartitionByRange(tasks, "hour", order).sortWithinPartitions("hour", order).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(path))
+
+
+def _label(file_name: Column) -> Column:
+    """The folder of a dump file's rows: its hour, or its name if that gives no hour."""
+    return F.coalesce(hour_from_file_name(file_name), file_name)
 
 
 def write_pagecount_table(lines: DataFrame, target: str) -> None:
     """Parse ``(file_name, line)`` dump rows into the hour-partitioned table at ``target``."""
-    _replace_hours(parse_pagecounts(lines), target, ["title"])
+    dated = lines.filter(hour_from_file_name(F.col("file_name")).isNotNull())
+    _replace_hours(parse_pagecounts(dated), dated, target, "title")
 
 
 def write_pagecount_quarantine(lines: DataFrame, quarantine: str) -> None:
-    """Write the dump rows with fewer than three fields, with their hour, under ``quarantine``."""
-    rejected = malformed_pagecount_lines(lines).select(
-        "file_name", "line", hour_from_file_name(F.col("file_name")).alias("hour"))
-    _replace_hours(rejected, quarantine, ["file_name"])
+    """Write the dump rows with fewer than three fields, and all of files without an hour, to ``quarantine``."""
+    undated = lines.filter(hour_from_file_name(F.col("file_name")).isNull())
+    dated = lines.filter(hour_from_file_name(F.col("file_name")).isNotNull())
+    rejected = malformed_pagecount_lines(dated).unionByName(undated).select(
+        "file_name", "line", _label(F.col("file_name")).alias("hour"))
+    _replace_hours(rejected, lines, quarantine, "file_name")
 
 
 def load_pagecounts(lines: DataFrame, target: str, quarantine: str) -> None:
-    """Parse ``(file_name, line)`` dump rows into ``target``; short lines go to ``quarantine``.
+    """Parse ``(file_name, line)`` dump rows into ``target``; lines that can't be placed go to ``quarantine``.
 
     Every dump file holds one hour, so loading a file again replaces that
     hour's rows (and its quarantined lines) instead of adding to them.
@@ -56,9 +65,10 @@ def load_pagecounts(lines: DataFrame, target: str, quarantine: str) -> None:
 
 def read_pagecounts(spark: SparkSession, target: str) -> DataFrame:
     """The loaded page-view table: ``(hour, language, title, views, size)``."""
-    return spark.read.schema(PAGECOUNTS).parquet(target).select(*PAGECOUNTS.fieldNames())
+    return spark.read.schema(PAGECOUNTS).parquet(target).filter(
+        "title is not null").select(*PAGECOUNTS.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The quarantined dump lines: ``(file_name, line, hour)``."""
-    return spark.read.schema(QUARANTINE).parquet(quarantine)
+    """The quarantined dump lines: ``(file_name, line, hour)``; ``hour`` is the file name if that gives none."""
+    return spark.read.schema(QUARANTINE).parquet(quarantine).filter("line is not null")

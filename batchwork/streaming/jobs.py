@@ -300,20 +300,29 @@ def fold_keyed_changes(spark: SparkSession, base: DataFrame, output: str, target
     write_keyed(read_keyed_table(spark, base, output), target, buckets=buckets)
 
 
+LINE_COPIES = T.StructType([T.StructField("line_key", T.LongType()), T.StructField("copies", T.LongType())])
+
+
 def access_log_load_stream(lines: DataFrame, output: str, checkpoint: str, buckets: int = keyed_ops.DEFAULT_BUCKETS,
                            trigger: dict | None = None) -> StreamingQuery:
     """Load access-log files into a keyed table with ids derived from content.
 
     ``id`` is fixed by the file name, the line and the line's occurrence
-    number among identical lines of its file (every file is read whole by
-    one micro-batch), so a rerun gives the same ids.  The checkpoint records
+    number among identical lines of its file, so a rerun gives the same ids.
+    How often each line came is kept beside the output, as a file's lines may
+    arrive in several batches.  The checkpoint records
     which files were loaded; a batch interrupted by a stop is rewritten in
     place when the query restarts.  Rows are stored under ``host_bucket``
     folders of each batch, keeping each host's rows together.
     """
+    counts = f"{output.rstrip('/')}-line-copies"
+
     def handler(batch: DataFrame, epoch: int) -> None:
         parsed = log_ops.parse_access_logs(batch, keep=("file_name", "line"))
-        rows = keyed_ops.with_content_ids(parsed).withColumn(
+        earlier = read_versions(batch.sparkSession, counts, LINE_COPIES, before=epoch).groupBy("line_key").agg(
+            F.sum("copies").alias("copies"))
+        write_version(parsed.groupBy(keyed_ops.line_key()).agg(F.count(F.lit(1)).alias("copies")), counts, epoch)
+        rows = keyed_ops.with_content_ids(parsed, earlier=earlier).withColumn(
             keyed_ops.BUCKET_COLUMN, keyed_ops.host_bucket(F.col("host"), buckets))
         rows = rows.repartitionByRange(keyed_ops.BUCKET_COLUMN, "host", "id").sortWithinPartitions(
             keyed_ops.BUCKET_COLUMN, "host", "id")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH = "batch_epoch"
+# Error conditions of reading a table that has no folder yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND",)
 
 
 def write_version(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -38,7 +40,9 @@ def read_versions(spark: SparkSession, path: str, schema: T.StructType, before:
     full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
     try:
         rows = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         rows = spark.createDataFrame([], full)
     if before is not None:
         rows = rows.filter(F.col(EPOCH) < before)

@@ -151,9 +151,9 @@ def test_split_by_sign(spark, comment_files, tmp_out):
                           ("positive", "even", 2), ("negative", "even", -2)])
     out = os.path.join(tmp_out, "split")
     jobs.comments_split_by_sign(spark, comment_files, out)
-    positive = _read_text_output(os.path.join(out, "route=positive"))
+    positive = _read_text_output(os.path.join(out, "positive"))
     assert sorted(json.loads(x) for x in positive) == [["even", 2, "u"], ["news", 6, "u"]]
-    assert len(_read_text_output(os.path.join(out, "route=negative"))) == 3
+    assert len(_read_text_output(os.path.join(out, "negative"))) == 3
 
 
 def test_relative_score_shuffle_and_broadcast_agree(spark, comment_files):
@@ -181,12 +181,12 @@ def test_json_array_output_parses_back(spark, comment_files, tmp_out):
 
 
 def test_comment_load_quarantines_unusable_records(spark, comment_files, tmp_out):
-    target, quarantine = os.path.join(tmp_out, "ok"), os.path.join(tmp_out, "bad")
-    jobs.load_comments(spark, comment_files, target, quarantine)
+    target, quarantine, malformed = (os.path.join(tmp_out, name) for name in ("ok", "bad", "malformed"))
+    jobs.load_comments(spark, comment_files, target, quarantine, malformed)
     good, bad = spark.read.parquet(target), spark.read.parquet(quarantine)
     assert good.count() == sum(len(v) for v in SCORES.values()) and bad.count() == 2
-    assert len(good.columns) == 21
-    assert [r.malformed_record for r in bad.collect() if r.malformed_record] == ['{"subreddit": "news", "score": 1']
+    assert good.columns == bad.columns and len(good.columns) == 21
+    assert _read_text_output(malformed) == ['{"subreddit": "news", "score": 1']
 
 
 def test_text_and_json_outputs(spark, comment_files, tmp_out):
@@ -459,15 +459,13 @@ def test_shortest_path_small_graph(spark, start, end, expect):
     assert [r.step for r in rows] == list(range(len(expect)))
 
 
-def test_salted_hub_gives_the_same_search(spark):
+def test_edge_buckets_do_not_change_the_search(spark):
     hub = [f"1: {' '.join(str(i) for i in range(2, 40))}", "2: 40", "39: 41", "40: 41", "41: 1"]
     edges = _edges(spark, hub)
     plain = sorted(tuple(r) for r in graph.bfs(edges, "1").collect())
-    salted = sorted(tuple(r) for r in graph.bfs(edges, "1", edges_per_bucket=3).collect())
-    assert plain == salted
-    adjacency, heavy = graph.prepare_edges(edges, edges_per_bucket=3)
-    assert heavy.collect()[0].buckets == 13
-    assert adjacency.filter(F.col("src") == "1").select("salt").distinct().count() > 1
+    assert plain == sorted(tuple(r) for r in graph.bfs(edges, "1", buckets=1).collect())
+    adjacency = graph.prepare_edges(edges)
+    assert adjacency.filter(F.col("src") == "1").select("bucket").distinct().count() > 1
 
 
 def test_shortest_path_prefers_fewest_hops(spark):

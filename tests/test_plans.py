@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from batchwork.operators import graph as graph_ops
 from batchwork.plans import comments, graph, logs, pageviews, text, weather
+from batchwork.session import materialize
 
 
 def _plan(df) -> str:
@@ -53,15 +56,30 @@ def test_broadcast_variant_broadcasts(spark, sf_tiny):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
-def test_search_round_scans_edges_without_shuffling_them(spark, sf_tiny):
-    from pyspark.sql import functions as F
-
-    from batchwork.operators import graph as graph_ops
-    from batchwork.session import materialize
-    adjacency, heavy = graph_ops.prepare_edges(graph.parse_adjacency(spark, sf_tiny))
+def test_search_round_shuffles_only_the_frontier(spark, sf_tiny):
+    adjacency = graph_ops.prepare_edges(graph.parse_adjacency(spark, sf_tiny))
+    adjacency.count()
     frontier = materialize(spark.range(3).select(F.col("id").cast("string").alias("node")))
-    plan = _plan(graph_ops._expand(frontier, adjacency, heavy, broadcast=True))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning(src" not in plan
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(graph_ops._expand(frontier, adjacency))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        adjacency.unpersist()
+    above_edges = plan[:plan.index("InMemoryRelation")]
+    assert "Join" in plan and above_edges.count("Exchange hashpartitioning") == 1
+
+
+def test_path_is_one_chain_of_joins(spark):
+    tree = materialize(spark.createDataFrame([("1", 0, None), ("2", 1, "1")], "node string, distance int, parent string"))
+    assert _plan(graph_ops.trace_path(tree, "2")).count("Join") <= 6
+
+
+def test_latest_average_does_not_read_bodies_for_ranking(spark, sf_tiny):
+    plan = _plan(comments.subreddit_average_latest(spark, sf_tiny))
+    scans = [line for line in plan.split("\n") if "ReadSchema" in line]
+    assert sum("body" in line for line in scans) == 1 < len(scans)
 
 
 def test_dump_lines_are_split_once(spark, sf_tiny):
