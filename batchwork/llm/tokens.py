@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -15,8 +16,13 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-BATCH_BYTES = 4 << 20
+REMEMBERED_WORDS = 250_000
+BATCH_BYTES = 2 << 20
+# Words of these letters only are one word to the tokenizer too; so many are tokenized as one text.
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+JOINED_WORDS = 64
+# A letter, and the punctuation that ends its word.
+WORD_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?#$%&*]+)(\s|$)"
 
 PIECES = "id long, piece int, start long, length int, ids binary"
 
@@ -35,7 +41,8 @@ def tokenizer_path(path: str | None = None) -> str:
 class WordTokenizer:
     """Tokenizes texts word by word and remembers the ids of words it has seen.
 
-    Fits tokenizers that never join characters across white space.
+    Fits tokenizers that ignore case and white space, never join characters across white space, and
+    treat runs of letters and runs of punctuation apart.
     """
 
     def __init__(self, path: str):
@@ -49,18 +56,31 @@ class WordTokenizer:
         self.lengths = np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.array([len(ids) for ids in found], np.int64)
-        self.places.update(zip(words, range(len(self.starts), len(self.starts) + len(words)), strict=True))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.uint32)))
+        plain = [word for word in words if PLAIN_WORD.fullmatch(word)]
+        others = [word for word in words if not PLAIN_WORD.fullmatch(word)]
+        ids, lengths = [], []
+        for start in range(0, len(plain), JOINED_WORDS):
+            joined = plain[start:start + JOINED_WORDS]
+            found = self.tokenizer.encode(" ".join(joined), add_special_tokens=False)
+            ids.append(found.ids)
+            lengths.append(np.bincount(found.word_ids, minlength=len(joined)))
+        for word in others:
+            ids.append(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            lengths.append([len(ids[-1])])
+        counts = np.concatenate(lengths).astype(np.int64)
+        self.places.update(zip(plain + others, range(len(self.starts), len(self.starts) + len(words)), strict=True))
+        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
+        self.lengths = np.concatenate((self.lengths, counts))
+        self.ids = np.concatenate((self.ids, *(np.array(row, np.uint32) for row in ids)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after one another, and the number of ids of each; null is empty."""
         if len(self.places) > REMEMBERED_WORDS:
             self.forget()
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        # Fewer distinct words; a text that may name a special token has to stay as it is.
+        even = pc.replace_substring_regex(pc.ascii_lower(texts), WORD_END, r"\1 \2\3")
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, even))
         coded = pc.dictionary_encode(words.flatten())
         known = coded.dictionary.to_pylist()
         new = [word for word in known if word not in self.places]
