@@ -25,6 +25,7 @@ CASES = {
     "subreddit_average_rounded": (comments.subreddit_average_rounded,
                                   comments.SUBREDDIT_AVERAGE_ROUNDED_SQL, ["subreddit"]),
     "comments_split_by_sign": (comments.comments_split_by_sign, comments.COMMENTS_SPLIT_BY_SIGN_SQL, None),
+    "comments_split_by_sign_files": (comments.comments_split_by_sign_files, comments.COMMENTS_SPLIT_BY_SIGN_SQL, None),
     "relative_score": (comments.relative_score, comments.RELATIVE_SCORE_SQL, None),
     "relative_score_broadcast": (comments.relative_score_broadcast, comments.RELATIVE_SCORE_SQL, None),
     "comments_latest_version": (comments.comments_latest_version,
