@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 from batchwork.llm.license_texts import LICENSES, SPELLINGS
 
 
+# A line that starts with a copyright sign or word, after any marks.
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+
+
 def canonical(text: Column) -> Column:
     """``text`` without what may differ between copies of one licence.
 
     Copyright lines go; case, punctuation and white space are evened out; equivalent
     spellings become one.
     """
-    out = F.regexp_replace(text, r"(?im)^[\W_]*(?:copyright\b|\(c\)|©).*$", " ")
-    out = F.regexp_replace(F.lower(out), r"[^\p{L}\p{N}]+", " ")
+    # Every word gets a blank of its own on both sides, so that plain replacement finds whole words.
+    out = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", "  ")
+    out = F.concat(F.lit(" "), out, F.lit(" "))
     for spelling, other in SPELLINGS.items():
-        out = F.regexp_replace(out, rf"\b{other}\b", spelling)
+        out = F.replace(out, F.lit(_spaced(other)), F.lit(_spaced(spelling)))
     return F.trim(out)
 
 
+def _spaced(phrase: str) -> str:
+    return "".join(f" {word} " for word in phrase.split())
+
+
 def license_digests(docs: DataFrame, licenses: Mapping[str, list[str]]) -> DataFrame:
     """``(digest, license)`` for every text in ``licenses``."""
     rows = [(name, text) for name, texts in licenses.items() for text in texts]
@@ -46,7 +55,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("part"), F.lit(False).alias("whole")))
     whole = F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole")))
     parts = kept.select("id", F.explode(F.concat(whole, lines)).alias("at")).select("id", "at.part", "at.whole")
-    found = parts.withColumn("digest", F.sha2(canonical(F.col("part")), 256)).join(known, "digest")
+    # A digest that can't be null needs no filter, which would work out the canonical form once more.
+    digest = F.coalesce(F.sha2(canonical(F.col("part")), 256), F.lit(""))
+    found = parts.withColumn("digest", digest).join(known, "digest")
     per_id = found.groupBy("id").agg(
         F.max(F.when(F.col("whole"), F.col("license"))).alias("license"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"))
