@@ -11,18 +11,21 @@ from batchwork.llm.license_texts import LICENSES, SPELLINGS
 
 
 # A line that starts with a copyright sign or word, after any marks.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+
+
+def uncredited(text: Column) -> Column:
+    """``text`` in lower case and without its copyright lines; all line breaks stay."""
+    return F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
 
 
 def canonical(text: Column) -> Column:
-    """``text`` without what may differ between copies of one licence.
+    """:func:`uncredited` text, or lines of it, without what may differ between copies of one licence.
 
-    Copyright lines go; case, punctuation and white space are evened out; equivalent
-    spellings become one.
+    Punctuation and white space are evened out; equivalent spellings become one.
     """
     # Every word gets a blank of its own on both sides, so that plain replacement finds whole words.
-    out = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", "  ")
-    out = F.concat(F.lit(" "), out, F.lit(" "))
+    out = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, other in SPELLINGS.items():
         out = F.replace(out, F.lit(_spaced(other)), F.lit(_spaced(spelling)))
     return F.trim(out)
@@ -36,7 +39,7 @@ def license_digests(docs: DataFrame, licenses: Mapping[str, list[str]]) -> DataF
     """``(digest, license)`` for every text in ``licenses``."""
     rows = [(name, text) for name, texts in licenses.items() for text in texts]
     known = docs.sparkSession.createDataFrame(rows, "license string, text string")
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
+    return known.select(F.sha2(canonical(uncredited(F.col("text"))), 256).alias("digest"), "license").dropDuplicates(["digest"])
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -49,7 +52,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     broadcast, as they are as many as the given texts.
     """
     known = F.broadcast(license_digests(docs, licenses))
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = uncredited(F.coalesce(F.col(text_col), F.lit("")))
     kept = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     # Canonical forms have no line breaks of their own, so each line can be taken by itself.
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("part"), F.lit(False).alias("whole")))
