@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from batchwork.llm.exact_duplicates import build_index, exact_duplicates
 from batchwork.llm.language_id import identify_languages, learn_languages
+from batchwork.llm.license_texts import ISC
 from batchwork.llm.licenses import scan_licenses
 from batchwork.llm.mixing import mix_sources
 from batchwork.llm.near_duplicates import near_duplicates
@@ -158,6 +159,15 @@ def test_licences_urls_tokens_and_sites(spark, docs, rows):
     assert site_quality(docs, labels).count() == len(rows)
 
 
+def test_whole_licences_despite_spelling_and_copyright_lines(spark):
+    altered = ISC.upper().replace("MERCHANTABILITY", "merchantibility").replace(",", " ;")
+    given = {1: f"ISC Licence\n\n  (c) 2020 A. Name\n{altered}", 2: f"{ISC}\nвсе copyright", 3: f"{ISC} and more",
+             4: "Licenced under CC BY 4.0\r\nLicensed under the ISC license", 5: "*" * 50_000, 6: None}
+    docs = spark.createDataFrame(list(given.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.license, r.notices) for r in scan_licenses(docs).collect()} == {
+        1: ("ISC", []), 2: (None, []), 3: (None, []), 4: (None, ["CC-BY-4.0", "ISC"]), 5: (None, []), 6: (None, [])}
+
+
 def test_pipeline_on_odd_and_empty_documents(spark, docs, odd_dir):
     for given in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
