@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwork.llm.pieces import public_pieces, sum_over_words
-from batchwork.llm.tokens import BATCH_BYTES, tokenizer_path, word_tokenizer
+from batchwork.llm.tokens import BATCH_BYTES, batch_parts, tokenizer_path, word_tokenizer
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -41,7 +41,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer_path(tokenizer))
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_parts(whole)):
             langs = batch.column("lang").dictionary_encode()
             ids, counts = encoder.encode(batch.column("text"))
             keys = np.repeat(langs.indices.to_numpy().astype(np.int64), counts) << 32 | ids
@@ -49,6 +49,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_arrays(
                 [langs.dictionary.take(pa.array(found >> 32)), pa.array((found & 0xFFFFFFFF)), pa.array(times)],
                 names=["lang", "piece", "times"])
+        encoder.forget()  # the worker may do other work next
 
     counted = sample.mapInArrow(count, "lang string, piece long, times long").groupBy("lang", "piece").agg(
         F.sum("times").alias("times")).toPandas()
@@ -77,9 +78,7 @@ def identify_languages(docs: DataFrame, languages: list[str], gain: np.ndarray,
             return np.hstack([np.ones((len(words), 1)), pieces.forward(words, gain, np.logaddexp)])
 
         for batch in batches:
-            rows = max(1, batch.num_rows * 4 * BATCH_BYTES // max(batch.nbytes, 1))
-            for first in range(0, batch.num_rows, rows):
-                part = batch.slice(first, rows)
+            for part in batch_parts(batch, 4 * BATCH_BYTES):
                 sums = sum_over_words(part.column(text_col), LETTERS, score)
                 known = (sums[:, 0] > 0) & bool(languages)
                 likely = sums[:, 1:] if languages else np.zeros((len(sums), 1))

@@ -13,7 +13,7 @@ U64 = np.uint64
 STEP, JOIN, MIX_A, MIX_B = (U64(x) for x in (
     0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 # Texts are hashed in slices of about this many bytes, which bounds the working memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -70,7 +70,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    power, inverse = _powers(max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(max(18, int(len(data)).bit_length()))
     sums = np.concatenate((np.zeros(1, U64), np.cumsum(BYTE_VALUES[data] * power[:len(data)], dtype=U64)))
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(U64))
     return hashes, np.diff(np.searchsorted(starts, offsets))

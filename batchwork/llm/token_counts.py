@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwork.llm.pieces import public_pieces, sum_over_words
-from batchwork.llm.tokens import BATCH_BYTES
+from batchwork.llm.tokens import BATCH_BYTES, batch_parts
 
 # Contractions, runs of letters, single digits, and runs of anything else.
 PRE_TOKEN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -48,9 +48,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             return np.stack([np.ones(len(words)), tokens], 1)
 
         for batch in batches:
-            rows = max(1, batch.num_rows * 4 * BATCH_BYTES // max(batch.nbytes, 1))
-            for first in range(0, batch.num_rows, rows):
-                part = batch.slice(first, rows)
+            for part in batch_parts(batch, 4 * BATCH_BYTES):
                 sums = sum_over_words(part.column("text"), PRE_TOKEN, score).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy())],

@@ -27,6 +27,13 @@ WORD_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?#$%&*]+)(\s|$)"
 PIECES = "id long, piece int, start long, length int, ids binary"
 
 
+def batch_parts(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of about ``size`` bytes, which bounds the working memory."""
+    rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``starts[i] .. starts[i] + lengths[i] - 1`` for every i, one after another."""
     before = np.cumsum(lengths) - lengths
@@ -110,9 +117,7 @@ def token_pieces(docs: DataFrame, size: int, end_id: int = 0, id_col: str = "doc
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer_path(tokenizer))
         for batch in batches:
-            rows = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
-            for first in range(0, batch.num_rows, rows):
-                part = batch.slice(first, rows)
+            for part in batch_parts(batch):
                 ids, counts = encoder.encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 counts = counts + 1
