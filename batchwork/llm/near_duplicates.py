@@ -56,6 +56,7 @@ def signatures(docs: DataFrame, width: int, k: int) -> DataFrame:
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(check[:, 0]), pa.array(check[:, 1]),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                 names=["id", "n_shingles", "set_a", "set_b", "sketch"])
+            pa.default_memory_pool().release_unused()
 
     return docs.select("id", "text").mapInArrow(sign, SIGNATURE)
 
@@ -119,6 +120,7 @@ def candidate_links(texts: DataFrame, k: int, percent: int) -> DataFrame:
                 return result
 
             yield link_batch(ids, spanning_links(sketches, matches))
+        pa.default_memory_pool().release_unused()
 
     blocks = F.ceil(F.col("texts") / LIST_BLOCK)
     return (_rare_values(texts, k, percent)
@@ -143,6 +145,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
                 return 100 * overlaps >= percent * (size[i] + size[others] - overlaps)
 
             yield link_batch(ids, spanning_links(sets, matches))
+        pa.default_memory_pool().release_unused()
 
     weights = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
     members = groups.join(weights, "component").select("id", "component", "blocks", "n_shingles")

@@ -28,10 +28,14 @@ PIECES = "id long, piece int, start long, length int, ids binary"
 
 
 def batch_parts(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in parts of about ``size`` bytes, which bounds the working memory."""
+    """The rows of ``batch`` in parts of about ``size`` bytes, which bounds the working memory.
+
+    Afterwards Arrow's unused memory goes back to the system, as workers are kept for later work.
+    """
     rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
     for first in range(0, batch.num_rows, rows):
         yield batch.slice(first, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
