@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from batchwork.llm.license_texts import LICENSES, SPELLINGS
 
-
-# A line that starts with a copyright sign or word, after any marks.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+# What follows a copyright statement: the start of a licence or notice.
+OPENINGS = "|".join(phrase.replace(" ", r"\s+") for phrase in (
+    "permission is (?:hereby )?granted", "permission to use", "redistribution and use", "everyone is permitted",
+    "(?:this work is )?licen[sc]ed under", "released under", "all rights reserved",
+    "this (?:program|library) is free", r"\w+ comes with"))
+# The rest of a statement, also on further lines of its paragraph, up to an opening.
+_TO_OPENING = rf"(?:(?!\n\s*\n)[\s\S]){{0,200}}?\s*(?=\b(?:{OPENINGS})\b"
+# A copyright word or sign with a sign, a year or a blank to fill in is a statement anywhere.  With a name
+# alone it is one only at the start of a line and before an opening or the end of the text, as licences
+# themselves speak of "copyright holders" and have items (c).
+COPYRIGHT_STATEMENT = (
+    r"(?m)(?:copyright[\s:,]*(?:\(c\)|©|[\[<{]|\d\d)|©|\(c\)\s*(?:copyright|[\[<{]|\d\d))"
+    rf"(?:{_TO_OPENING})|[^\n]*)"
+    rf"|^[^\p{{L}}\p{{N}}\n(]*+(?:copyright\b|\(c\))(?!\s+(?:holder|owner|notice)s?\b){_TO_OPENING}|\z)")
 
 
 def uncredited(text: Column) -> Column:
-    """``text`` in lower case and without its copyright lines; all line breaks stay."""
-    return F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    """``text`` in lower case and with a line break for each copyright statement."""
+    return F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "\n")
 
 
 def canonical(text: Column) -> Column:

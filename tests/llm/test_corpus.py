@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from batchwork.llm.exact_duplicates import build_index, exact_duplicates
 from batchwork.llm.language_id import identify_languages, learn_languages
-from batchwork.llm.license_texts import ISC
+from batchwork.llm.license_texts import BSD_2, ISC, MIT
 from batchwork.llm.licenses import scan_licenses
 from batchwork.llm.mixing import mix_sources
 from batchwork.llm.near_duplicates import near_duplicates
@@ -168,6 +169,25 @@ def test_whole_licences_despite_spelling_and_copyright_lines(spark):
         1: ("ISC", []), 2: (None, []), 3: (None, []), 4: (None, ["CC-BY-4.0", "ISC"]), 5: (None, []), 6: (None, [])}
 
 
+def wrapped(text: str) -> list[str]:
+    """``text`` on one line and wrapped at many widths, by paragraph and as a whole."""
+    paragraphs = text.split("\n\n")
+    return [" ".join(text.split()), *(
+        "\n\n".join(textwrap.fill(" ".join(part.split()), width, break_long_words=False) for part in parts)
+        for width in range(30, 121, 3) for parts in (paragraphs, [text]))]
+
+
+def test_whole_licences_in_any_line_breaks(spark):
+    # The copyright holders are made up for the test.
+    heads = ["", "Copyright (c) 2020 A. Name\n\n", "Copyright A. Name and others\n\n", "(c) A. Name\n\n",
+             "© 2019, 2021 The Long Name of a Company and Its Partners, Inc. <info@example.org>\n\n"]
+    given = [(name, text) for name, body in (("MIT", MIT), ("ISC", ISC), ("BSD-2-Clause", BSD_2))
+             for head in heads for text in wrapped(head + body)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(given)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(docs).collect()}
+    assert [(name, text) for i, (name, text) in enumerate(given) if found[i] != name] == []
+
+
 def test_pipeline_on_odd_and_empty_documents(spark, docs, odd_dir):
     for given in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
