@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchwork.llm.license_texts import LICENSES, SPELLINGS
+from batchwork.llm.license_texts import DIGESTS, LICENSES, SPELLINGS
 
+# What follows the word in the sentences of licences, where no name does.
+NOT_NAMES = "(?:(?:holder|owner|notice|licen[sc]e|law|line|interest|disclaimer|statement)s?|and|or|on|of|in|also|permission)"
 # What follows a copyright statement: the start of a licence or notice.
 OPENINGS = "|".join(phrase.replace(" ", r"\s+") for phrase in (
     "permission is (?:hereby )?granted", "permission to use", "redistribution and use", "everyone is permitted",
@@ -22,7 +24,7 @@ _TO_OPENING = rf"(?:(?!\n\s*\n)[\s\S]){{0,200}}?\s*(?=\b(?:{OPENINGS})\b"
 COPYRIGHT_STATEMENT = (
     r"(?m)(?:copyright[\s:,]*(?:\(c\)|©|[\[<{]|\d\d)|©|\(c\)\s*(?:copyright|[\[<{]|\d\d))"
     rf"(?:{_TO_OPENING})|[^\n]*)"
-    rf"|^[^\p{{L}}\p{{N}}\n(]*+(?:copyright\b|\(c\))(?!\s+(?:holder|owner|notice)s?\b){_TO_OPENING}|\z)")
+    rf"|^[^\p{{L}}\p{{N}}\n(]*+(?:copyright[\s:,]++(?!{NOT_NAMES}\b)|\(c\)){_TO_OPENING}|\z)")
 
 
 def uncredited(text: Column) -> Column:
@@ -46,23 +48,26 @@ def _spaced(phrase: str) -> str:
     return "".join(f" {word} " for word in phrase.split())
 
 
-def license_digests(docs: DataFrame, licenses: Mapping[str, list[str]]) -> DataFrame:
-    """``(digest, license)`` for every text in ``licenses``."""
-    rows = [(name, text) for name, texts in licenses.items() for text in texts]
-    known = docs.sparkSession.createDataFrame(rows, "license string, text string")
-    return known.select(F.sha2(canonical(uncredited(F.col("text"))), 256).alias("digest"), "license").dropDuplicates(["digest"])
+def license_digests(docs: DataFrame, licenses: Mapping[str, list[str]], digests: Mapping[str, list[str]]) -> DataFrame:
+    """``(digest, license)`` for every text in ``licenses`` and every one of ``digests``."""
+    rows = [(name, text, None) for name, texts in licenses.items() for text in texts]
+    rows += [(name, None, digest) for name, given in digests.items() for digest in given]
+    known = docs.sparkSession.createDataFrame(rows, "license string, text string, digest string")
+    digest = F.coalesce("digest", F.sha2(canonical(uncredited(F.col("text"))), 256))
+    return known.select(digest.alias("digest"), "license").dropDuplicates(["digest"])
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  licenses: Mapping[str, list[str]] = LICENSES) -> DataFrame:
+                  licenses: Mapping[str, list[str]] = LICENSES,
+                  digests: Mapping[str, list[str]] = DIGESTS) -> DataFrame:
     """``(id, license, notices)`` for every row of ``docs``.
 
     ``license`` names the licence that the whole text is, else null.  ``notices`` lists, in
     order, the licences that a line of the text is a notice of.  Every text and every line is
     looked up by the digest of its canonical form; null texts have neither.  The digests are
-    broadcast, as they are as many as the given texts.
+    broadcast, as they are as many as the given texts and digests.
     """
-    known = F.broadcast(license_digests(docs, licenses))
+    known = F.broadcast(license_digests(docs, licenses, digests))
     text = uncredited(F.coalesce(F.col(text_col), F.lit("")))
     kept = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     # Canonical forms have no line breaks of their own, so each line can be taken by itself.

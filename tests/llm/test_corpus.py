@@ -188,6 +188,37 @@ def test_whole_licences_in_any_line_breaks(spark):
     assert [(name, text) for i, (name, text) in enumerate(given) if found[i] != name] == []
 
 
+LICENSE_FILES = "/usr/share/common-licenses"
+
+
+@pytest.mark.skipif(not os.path.isdir(LICENSE_FILES), reason="the system has no licence texts")
+def test_full_texts_of_longer_licences(spark):
+    names = {"Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0",
+             "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+             "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}
+    given = []
+    for file, name in names.items():
+        if os.path.exists(path := os.path.join(LICENSE_FILES, file)):
+            with open(path, encoding="utf-8") as opened:
+                text = opened.read()
+            filled = text.replace("[yyyy] [name of copyright owner]", "2020 A. Name")
+            given += [(name, text), (name, filled), *((name, form) for form in wrapped(text)[::10])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(given)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(docs).collect()}
+    assert [(name, text[:200]) for i, (name, text) in enumerate(given) if found[i] != name] == []
+
+
+def test_notices_of_reserved_rights_and_file_headers(spark):
+    # The copyright holder is made up for the test.
+    text = """All rights reserved.
+# Copyright 2020 A. Name
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License."""
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert scan_licenses(docs).first().notices == ["Apache-2.0", "LicenseRef-All-Rights-Reserved"]
+
+
 def test_pipeline_on_odd_and_empty_documents(spark, docs, odd_dir):
     for given in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
