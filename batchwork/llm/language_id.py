@@ -21,7 +21,6 @@ LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 # Labelled texts that a language is learned from at most (about; chosen by a hash of their ids).
 TEXTS_PER_LANGUAGE = 2000
-LONGEST_PIECE = 8
 SMOOTHING = 0.5
 
 
@@ -54,7 +53,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     counted = sample.mapInArrow(count, "lang string, piece long, times long").groupBy("lang", "piece").agg(
         F.sum("times").alias("times")).toPandas()
     languages = sorted(counted["lang"].unique())
-    counts = np.full((public_pieces(tokenizer, LONGEST_PIECE).size, len(languages)), SMOOTHING)
+    counts = np.full((public_pieces(tokenizer).size, len(languages)), SMOOTHING)
     known = counted[counted["piece"] < len(counts)]
     counts[known["piece"], np.searchsorted(languages, known["lang"])] += known["times"]
     return languages, np.log(counts / counts.sum(axis=0))
@@ -72,7 +71,7 @@ def identify_languages(docs: DataFrame, languages: list[str], gain: np.ndarray,
     names = schema.names
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = public_pieces(tokenizer, LONGEST_PIECE)
+        pieces = public_pieces(tokenizer)
 
         def score(words: pa.Array) -> np.ndarray:
             return np.hstack([np.ones((len(words), 1)), pieces.forward(words, gain, np.logaddexp)])

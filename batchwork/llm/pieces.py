@@ -44,12 +44,12 @@ def vocabulary(path: str) -> list[bytes]:
 
 
 class Pieces:
-    """Finds pieces by the hash of their bytes."""
+    """Finds pieces by the hash of their bytes; all of them, or those of up to ``max_bytes`` bytes."""
 
-    def __init__(self, pieces: list[bytes], max_bytes: int):
+    def __init__(self, pieces: list[bytes], max_bytes: int | None = None):
         self.size = len(pieces)
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for length in range(1, max_bytes + 1):
+        for length in range(1, (max_bytes or max(map(len, pieces))) + 1):
             ids = np.array([i for i, piece in enumerate(pieces) if len(piece) == length], np.int64)
             if len(ids):
                 table = np.frombuffer(b"".join(pieces[i] for i in ids), np.uint8).reshape(-1, length)
@@ -127,6 +127,6 @@ def sum_over_words(texts: pa.Array, pattern: re.Pattern, score: Callable[[pa.Arr
 
 
 @lru_cache(maxsize=2)
-def public_pieces(path: str | None = None, max_bytes: int = 8) -> Pieces:
-    """The pieces of a tokenizer file of up to ``max_bytes`` bytes; by default from TOKENIZER_DIR."""
+def public_pieces(path: str | None = None, max_bytes: int | None = None) -> Pieces:
+    """The pieces of a tokenizer file, by default from TOKENIZER_DIR; all, or those of up to ``max_bytes`` bytes."""
     return Pieces(vocabulary(tokenizer_path(path)), max_bytes)

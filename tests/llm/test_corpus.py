@@ -22,11 +22,12 @@ from batchwork.llm.licenses import scan_licenses
 from batchwork.llm.mixing import mix_sources
 from batchwork.llm.near_duplicates import near_duplicates
 from batchwork.llm.packing import pack_pieces, packing_plan
+from batchwork.llm.pieces import vocabulary
 from batchwork.llm.quality_rules import judge_quality
 from batchwork.llm.site_quality import site_quality
 from batchwork.llm.text import word_count
 from batchwork.llm.token_counts import count_tokens
-from batchwork.llm.tokens import TOKENIZER_FILE, token_pieces
+from batchwork.llm.tokens import TOKENIZER_FILE, token_pieces, tokenizer_path
 from batchwork.llm.url_filter import filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, `group` string, length long"
@@ -145,6 +146,16 @@ def test_languages_on_held_out_rows(spark):
     assert all(got[i][0] == lang and 0 <= got[i][1] <= 1 for i, _, lang in rows)
 
 
+def test_language_from_the_longest_pieces(spark):
+    pieces = vocabulary(tokenizer_path(None))
+    long = sorted((p for p in pieces if re.fullmatch(b"[a-z]{8,} ", p)), key=len)
+    chosen = [long[0], long[len(long) // 2], long[-1]]
+    gain = np.full((len(pieces), 2), -12.0)
+    gain[[pieces.index(p) for p in chosen], 1] = -1.0
+    docs = spark.createDataFrame([(i, p.decode()) for i, p in enumerate(chosen)], "doc_id long, text string")
+    assert [r.lang_pred for r in identify_languages(docs, ["a", "b"], gain).orderBy("doc_id").collect()] == ["b"] * 3
+
+
 def test_licences_urls_tokens_and_sites(spark, docs, rows):
     assert [r.doc_id for r in scan_licenses(docs).filter(F.array_contains("notices", "MIT")).collect()] == [
         i for i, t, *_ in rows if "Licensed" in (t or "")]
