@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)``; its result is written as Parquet and read again as the next
 stage's ``docs``.  All but the last return the columns of ``documents``.  Documents are told apart by
-``doc_id``: rows without one are never dropped as duplicates, and the mix leaves them out.
+``doc_id``: rows without one are never dropped as duplicates, and the mix takes each as a document of its own.
 """
 
 from __future__ import annotations
@@ -44,9 +44,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
-    copies = mix_sources(docs, word_count(F.col("text")), source_weight()).filter("copies > 0").groupBy("doc_id").agg(
-        F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    # Only rows without an id need a number, written once so that both uses below see the same one.
+    numbered = staged(docs.filter("doc_id is null").withColumn("_number", F.monotonically_increasing_id()), "rows-without-id")
+    rows = docs.filter("doc_id is not null").withColumn("_number", F.lit(None).cast("long")).unionByName(numbered)
+    rows = rows.withColumn("_row", F.struct("doc_id", "_number"))
+    copies = mix_sources(rows, word_count(F.col("text")), source_weight(), id_col="_row").filter("copies > 0").groupBy(
+        "_row").agg(F.max("copies").alias("copies"))
+    return rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         *docs.columns)
 
 

@@ -235,3 +235,12 @@ def test_pipeline_on_odd_and_empty_documents(spark, docs, odd_dir):
         for _, stage in corpus_pipeline.STAGES:
             given = stage(spark, given, odd_dir)
         assert given.columns[0] == "doc_id" and given.count() >= 0
+
+
+def test_mix_takes_rows_without_id(spark):
+    rows = [(None if i % 2 else i, f"text {i} of four words", "en", "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    taken = Counter(r.text for r in corpus_pipeline.mixed(spark, docs, "").collect())
+    # One source is taken one and a half times, so every row comes once or twice.
+    assert set(taken) == {text for _, text, *_ in rows} and set(taken.values()) == {1, 2}
+    assert abs(sum(taken.values()) - 60) <= 1
