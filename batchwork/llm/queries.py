@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchwork.llm.clustering import cluster_vectors
 from batchwork.llm.exact_duplicates import exact_duplicates
 from batchwork.llm.language_id import held_out, identify_languages, learn_languages
 from batchwork.llm.licenses import scan_licenses
@@ -12,11 +15,14 @@ from batchwork.llm.mixing import mix_sources
 from batchwork.llm.near_duplicates import near_duplicates
 from batchwork.llm.packing import pack_pieces
 from batchwork.llm.quality_rules import judge_quality
+from batchwork.llm.ranked_search import rank_documents
 from batchwork.llm.site_quality import site_quality
 from batchwork.llm.text import word_count
 from batchwork.llm.token_counts import count_tokens
+from batchwork.llm.token_files import read_tokens, token_checksums, write_tokens
 from batchwork.llm.tokens import token_pieces
 from batchwork.llm.url_filter import filter_urls
+from batchwork.session import scratch_path
 from batchwork.sources.tables import read_table
 
 # Sources weigh 3, 1, 2, and so on again, in code-point order.
@@ -102,3 +108,26 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_site_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality from its text, its source, and its language's part of the source."""
     return site_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files, and describe every document's part as read back from there."""
+    path = scratch_path(spark, "token-files")
+    write_tokens(read_table(spark, folder, "documents"), path)
+    return token_checksums(read_tokens(spark, path))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, and how far the embeddings are from theirs."""
+    assigned, centroids = cluster_vectors(read_table(spark, folder, "embeddings"), clusters=16, dims=64)
+    digests = [(i, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest()) for i, row in enumerate(centroids.tolist())]
+    named = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    totals = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return assigned.join(F.broadcast(totals.join(named, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
