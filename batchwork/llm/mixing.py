@@ -2,7 +2,8 @@
 
 Every document of a source is expected ``target / source size`` times in the mix.  These
 expectations are summed up along the source's documents, one random offset is added, and a
-document is taken once for each integer that its own stretch of the sum crosses.
+document is taken once for each integer that its own stretch of the sum crosses.  Of several random
+offsets, a source uses the one whose documents' sizes come nearest to its target.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from batchwork.llm.staging import staged
 
 # Documents of equal size in one source are numbered in blocks of about this many rows.
 BLOCK_ROWS = 10_000
+# Random offsets that are tried for each source.
+OFFSETS = 64
 
 
 def source_targets(sizes: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -34,8 +37,8 @@ def source_targets(sizes: DataFrame, weight: Column, share: float = 1.5, most: f
     left = share * F.sum("source_size").over(everything) - most * F.coalesce(F.sum("source_size").over(before), F.lit(0))
     levels = weighed.withColumn("level", left / F.sum("weight").over(after))
     full = F.col("level") * F.col("weight") >= most * F.col("source_size")
-    open_level = F.coalesce(F.min(F.when(~full, F.struct(F.col("source_size") / F.col("weight"), "level")))
-                            .over(everything)["level"], F.lit(0.0))
+    # The first source that isn't full has the rest's level; those after it in a tie seem to have less.
+    open_level = F.coalesce(F.max(F.when(~full, F.col("level"))).over(everything), F.lit(0.0))
     return levels.withColumn("target", F.when(full, most * F.col("source_size")).otherwise(
         open_level * F.col("weight"))).select("source", "source_size", "weight", "target")
 
@@ -71,11 +74,31 @@ def mix_sources(docs: DataFrame, size: Column, weight: Column, id_col: str = "do
     at = (F.col("source").eqNullSafe(F.col("at_source")) & (F.col("size") == F.col("at_size"))
           & (F.col("block") == F.col("at_block")))
     placed = numbered.join(offsets, at).withColumn("place", F.col("before") + F.col("number"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    start = F.pmod(F.xxhash64(F.col("target_source"), F.lit(seed)), F.lit(1_000_003)) / 1_000_003
-    plan = targets.withColumnRenamed("source", "target_source").select(
-        "target_source", "source_size", "target", rate.alias("rate"), start.alias("start"))
-    crossed = (F.floor(F.col("place") * F.col("rate") + F.col("start"))
-               - F.floor((F.col("place") - 1) * F.col("rate") + F.col("start")))
+    plan = _offsets(targets, counts, seed)
     return placed.join(plan, F.col("source").eqNullSafe(F.col("target_source"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", crossed.cast("int").alias("copies"))
+        F.col("id").alias(id_col), "size", "source_size", "target",
+        _crossed(F.col("place") - 1, F.col("place")).cast("int").alias("copies"))
+
+
+def _crossed(before: Column, upto: Column) -> Column:
+    """Integers that the source's sum crosses from one place to a later one."""
+    return F.floor(upto * F.col("rate") + F.col("start")) - F.floor(before * F.col("rate") + F.col("start"))
+
+
+def _offsets(targets: DataFrame, counts: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with each source's expected copies of a document, ``rate``, and its offset, ``start``.
+
+    What an offset takes follows from how many documents of each size a source has (``counts``).
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    draw = F.pmod(F.xxhash64(F.col("target_source"), F.lit(seed), F.col("draw")), F.lit(1_000_003)) / 1_000_003
+    drawn = targets.withColumnRenamed("source", "target_source").select(
+        "target_source", "source_size", "target", rate.alias("rate"),
+        F.explode(F.sequence(F.lit(1), F.lit(OFFSETS))).alias("draw")).withColumn("start", draw)
+    in_source = Window.partitionBy("source").orderBy("size")
+    upto = counts.select("source", "size", "rows", F.sum("rows").over(in_source).alias("upto"))
+    taken = F.sum(F.col("size") * _crossed(F.col("upto") - F.col("rows"), F.col("upto")))
+    tried = drawn.join(upto, F.col("source").eqNullSafe(F.col("target_source"))).groupBy(
+        "target_source", "source_size", "target", "rate", "draw", "start").agg(taken.alias("taken"))
+    best = F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "draw", "start"))["start"]
+    return tried.groupBy("target_source", "source_size", "target", "rate").agg(best.alias("start"))
