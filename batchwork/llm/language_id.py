@@ -17,13 +17,22 @@ from pyspark.sql import functions as F
 from batchwork.llm.pieces import public_pieces, sum_over_words
 from batchwork.llm.tokens import BATCH_BYTES, batch_parts, tokenizer_path, word_tokenizer
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Letters, and signs for numbers such as ½ that are no digits.
+WORDS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 # Labelled texts that a language is learned from at most (about; chosen by a hash of their ids).
 TEXTS_PER_LANGUAGE = 2000
 SMOOTHING = 0.5
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in ``text``."""
+    found = WORDS.findall(text)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     texts_per_language: int = TEXTS_PER_LANGUAGE, tokenizer: str | None = None
                     ) -> tuple[list[str], np.ndarray]:
@@ -78,7 +87,7 @@ def identify_languages(docs: DataFrame, languages: list[str], gain: np.ndarray,
 
         for batch in batches:
             for part in batch_parts(batch, 4 * BATCH_BYTES):
-                sums = sum_over_words(part.column(text_col), LETTERS, score)
+                sums = sum_over_words(part.column(text_col), letter_runs, score)
                 known = (sums[:, 0] > 0) & bool(languages)
                 likely = sums[:, 1:] if languages else np.zeros((len(sums), 1))
                 best = likely.argmax(axis=1)

@@ -8,7 +8,6 @@ out once for all words that share the prefix.
 from __future__ import annotations
 
 import json
-import re
 from collections import deque
 from collections.abc import Callable
 from functools import lru_cache
@@ -109,14 +108,15 @@ class Pieces:
         return result
 
 
-def sum_over_words(texts: pa.Array, pattern: re.Pattern, score: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+def sum_over_words(texts: pa.Array, find: Callable[[str], list[str]], score: Callable[[pa.Array], np.ndarray]
+                   ) -> np.ndarray:
     """For each text, the sum of its words' rows of ``score``, each distinct word scored once.
 
-    Words are what ``pattern`` finds in the lower-cased pieces between ASCII blanks; null is empty.
+    Words are what ``find`` returns for the lower-cased pieces between ASCII blanks; null is empty.
     """
     chunks = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = pc.dictionary_encode(chunks.flatten())
-    found = [pattern.findall(chunk.lower()) for chunk in coded.dictionary.to_pylist()]
+    found = [find(chunk.lower()) for chunk in coded.dictionary.to_pylist()]
     words = pc.dictionary_encode(pa.array([word for row in found for word in row], pa.string()).cast(pa.binary()))
     rows = score(words.dictionary)[words.indices.to_numpy()]
     chunk_of = np.repeat(np.arange(len(found)), [len(row) for row in found])

@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
         for batch in batches:
             for part in batch_parts(batch, 4 * BATCH_BYTES):
-                sums = sum_over_words(part.column("text"), PRE_TOKEN, score).astype(np.int64)
+                sums = sum_over_words(part.column("text"), PRE_TOKEN.findall, score).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy())],
                     names=["id", "n_pre_tokens", "n_tokens"])
