@@ -16,20 +16,26 @@ OPENINGS = "|".join(phrase.replace(" ", r"\s+") for phrase in (
     "permission is (?:hereby )?granted", "permission to use", "redistribution and use", "everyone is permitted",
     "(?:this work is )?licen[sc]ed under", "released under", "all rights reserved",
     "this (?:program|library) is free", r"\w+ comes with"))
-# The rest of a statement, also on further lines of its paragraph, up to an opening.
-_TO_OPENING = rf"(?:(?!\n\s*\n)[\s\S]){{0,200}}?\s*(?=\b(?:{OPENINGS})\b"
+# These marks are put before every opening and at the end of every paragraph.
+OPENING, PARAGRAPH = "\x01", "\x02"
+# The rest of a statement, also on further lines of its paragraph, up to an opening there or right after it.
+_REST = f"[^{OPENING}{PARAGRAPH}]"
+_BEFORE_OPENING = rf"(?:{PARAGRAPH}\s*)?(?={OPENING})"
 # A copyright word or sign with a sign, a year or a blank to fill in is a statement anywhere.  With a name
-# alone it is one only at the start of a line and before an opening or the end of the text, as licences
-# themselves speak of "copyright holders" and have items (c).
+# alone it is one only at the start of a line and less than 200 characters before an opening or the end of the
+# text, as licences themselves speak of "copyright holders" and have items (c).
 COPYRIGHT_STATEMENT = (
     r"(?m)(?:copyright[\s:,]*(?:\(c\)|©|[\[<{]|\d\d)|©|\(c\)\s*(?:copyright|[\[<{]|\d\d))"
-    rf"(?:{_TO_OPENING})|[^\n]*)"
-    rf"|^[^\p{{L}}\p{{N}}\n(]*+(?:copyright[\s:,]++(?!{NOT_NAMES}\b)|\(c\)){_TO_OPENING}|\z)")
+    rf"(?:{_REST}*+{_BEFORE_OPENING}|[^\n]*)"
+    rf"|^[^\p{{L}}\p{{N}}\n(]*+(?:copyright[\s:,]++(?!{NOT_NAMES}\b)|\(c\)){_REST}{{0,200}}+(?:{_BEFORE_OPENING}|\z)")
 
 
 def uncredited(text: Column) -> Column:
     """``text`` in lower case and with a line break for each copyright statement."""
-    return F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "\n")
+    lowered = F.lower(text)
+    marked = F.regexp_replace(F.regexp_replace(lowered, r"\n\s*\n", f"\n{PARAGRAPH}\n"), rf"\b(?=(?:{OPENINGS})\b)", OPENING)
+    credited = lowered.contains("copyright") | lowered.contains("©") | lowered.contains("(c)")
+    return F.when(credited, F.regexp_replace(marked, COPYRIGHT_STATEMENT, "\n")).otherwise(lowered)
 
 
 def canonical(text: Column) -> Column:
@@ -64,12 +70,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``license`` names the licence that the whole text is, else null.  ``notices`` lists, in
     order, the licences that a line of the text is a notice of.  Every text and every line is
-    looked up by the digest of its canonical form; null texts have neither.  The digests are
-    broadcast, as they are as many as the given texts and digests.
+    looked up by the digest of its canonical form; null texts have neither.  Rows that share an id, or
+    have none, each get what their own text holds.  The digests are broadcast, as they are as many as the
+    given texts and digests.
     """
     known = F.broadcast(license_digests(docs, licenses, digests))
     text = uncredited(F.coalesce(F.col(text_col), F.lit("")))
-    kept = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    own = F.struct(F.col(id_col).alias("id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text"))
+    kept = docs.select(own.alias("id"), text.alias("text"))
     # Canonical forms have no line breaks of their own, so each line can be taken by itself.
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("part"), F.lit(False).alias("whole")))
     whole = F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole")))
@@ -82,4 +90,4 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"))
     return kept.select("id").join(per_id.withColumnRenamed("id", "found_id"),
                                   F.col("id").eqNullSafe(F.col("found_id")), "left").select(
-        F.col("id").alias(id_col), "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+        F.col("id.id").alias(id_col), "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

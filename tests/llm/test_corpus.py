@@ -8,6 +8,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from batchwork.llm.exact_duplicates import build_index, exact_duplicates
 from batchwork.llm.language_id import identify_languages, learn_languages
 from batchwork.llm.license_texts import BSD_2, ISC, MIT
 from batchwork.llm.licenses import scan_licenses
-from batchwork.llm.mixing import mix_sources
+from batchwork.llm.mixing import mix_sources, source_targets
 from batchwork.llm.near_duplicates import near_duplicates
 from batchwork.llm.packing import pack_pieces, packing_plan
 from batchwork.llm.pieces import vocabulary
@@ -244,3 +245,70 @@ def test_mix_takes_rows_without_id(spark):
     # One source is taken one and a half times, so every row comes once or twice.
     assert set(taken) == {text for _, text, *_ in rows} and set(taken.values()) == {1, 2}
     assert abs(sum(taken.values()) - 60) <= 1
+
+
+def plain_targets(sizes, weights):
+    """Shares 150% of all sizes by weight; what exceeds twice a source's size is shared out again."""
+    left, full = Fraction(3 * sum(sizes), 2), set()
+    while True:
+        rest = [i for i in range(len(sizes)) if i not in full]
+        level = left / sum(weights[i] for i in rest) if rest else 0
+        over = [i for i in rest if level * weights[i] > 2 * sizes[i]]
+        if not over:
+            return [2.0 * sizes[i] if i in full else float(level * weights[i]) for i in range(len(sizes))]
+        full.update(over)
+        left -= sum(2 * sizes[i] for i in over)
+
+
+def test_targets_match_sharing_step_by_step(spark):
+    draw = random.Random(11)
+    cases = [[300, 100, 200], [0, 0, 0], [5], [100, 0, 100], [3, 1, 2, 3, 1, 2], [1, 1000, 10]]
+    cases += [[draw.choice([0, 1, 2, 3, 60, 100, 900]) for _ in range(draw.randint(1, 7))] for _ in range(12)]
+    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("place") % 3 + 1)
+    for sizes in cases:
+        table = spark.createDataFrame([(f"s{i}", size) for i, size in enumerate(sizes)], "source string, source_size long")
+        found = {r.source: r.target for r in source_targets(table.coalesce(1), weight).collect()}
+        expected = plain_targets(sizes, [(3, 1, 2)[i % 3] for i in range(len(sizes))])
+        assert [found[f"s{i}"] for i in range(len(sizes))] == pytest.approx(expected), sizes
+
+
+def test_small_sources_come_near_their_targets(spark):
+    draw = random.Random(2)
+    rows = [(i, "ab"[i % 2], int(draw.paretovariate(1.5) * 50)) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    mix = mix_sources(docs, F.col("n"), F.lit(1) + F.col("place")).collect()
+    for target in {r.target for r in mix}:
+        taken = sum(r.size * r.copies for r in mix if r.target == target)
+        assert abs(taken - target) <= max(r.size for r in mix if r.target == target) / 2
+    assert {r.copies for r in mix} <= {0, 1, 2}
+
+
+def test_signs_for_numbers_are_no_letters(spark):
+    given = ["½ ²", "Ⅷ 7", "x² and ½", None, "12", "語"]
+    docs = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    gain = np.full((len(vocabulary(tokenizer_path(None))), 1), -5.0)
+    assert [r.lang_pred for r in identify_languages(docs, ["en"], gain).orderBy("doc_id").collect()] == [
+        "und", "und", "en", "und", "und", "en"]
+
+
+def test_licences_belong_to_their_own_row(spark):
+    docs = spark.createDataFrame([(None, "plain text"), (None, MIT), (1, ISC), (1, "other text"), (1, ISC)],
+                                 "doc_id long, text string")
+    assert Counter((r.doc_id, r.license) for r in scan_licenses(docs).collect()) == {
+        (None, None): 1, (None, "MIT"): 1, (1, "ISC"): 2, (1, None): 1}
+
+
+def test_copyright_statements_of_any_length(spark):
+    # The copyright holders are made up for the test.
+    given = [f"Copyright (c) 2020 {sep.join(f'Name{i} Surname{i}' for i in range(count))}\n\n{MIT}"
+             for count in (1, 12, 3000) for sep in (", ", ",\n")]
+    given += [text.replace("\n\n", "\n", 1) for text in given]
+    docs = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    assert [r.license for r in scan_licenses(docs).orderBy("doc_id").collect()] == ["MIT"] * len(given)
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, f"text {i}", "a", 7, 8, 9, 10, 11) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int, copies int, number int, row int, doc int")
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == set(rows)
