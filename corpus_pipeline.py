@@ -44,14 +44,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
-    # Only rows without an id need a number, written once so that both uses below see the same one.
-    numbered = staged(docs.filter("doc_id is null").withColumn("_number", F.monotonically_increasing_id()), "rows-without-id")
-    rows = docs.filter("doc_id is not null").withColumn("_number", F.lit(None).cast("long")).unionByName(numbered)
-    rows = rows.withColumn("_row", F.struct("doc_id", "_number"))
-    copies = mix_sources(rows, word_count(F.col("text")), source_weight(), id_col="_row").filter("copies > 0").groupBy(
-        "_row").agg(F.max("copies").alias("copies"))
-    return rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *docs.columns)
+    # The documents go in a column of their own, so that theirs and the mix's never clash.  Only rows without
+    # an id need a number, written once so that both uses below see the same one.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    numbered = staged(whole.filter("doc.doc_id is null").withColumn("number", F.monotonically_increasing_id()),
+                      "rows-without-id")
+    rows = whole.filter("doc.doc_id is not null").withColumn("number", F.lit(None).cast("long")).unionByName(numbered)
+    rows = rows.select("doc", F.struct("doc.doc_id", "number").alias("row"), "doc.source")
+    copies = mix_sources(rows, word_count(F.col("doc.text")), source_weight(), id_col="row").filter(
+        "copies > 0").groupBy("row").agg(F.max("copies").alias("copies"))
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
