@@ -17,6 +17,7 @@ from batchwork.llm.packing import pack_pieces
 from batchwork.llm.quality_rules import judge_quality
 from batchwork.llm.ranked_search import rank_documents
 from batchwork.llm.site_quality import site_quality
+from batchwork.llm.staging import staged
 from batchwork.llm.text import word_count
 from batchwork.llm.token_counts import count_tokens
 from batchwork.llm.token_files import read_tokens, token_checksums, write_tokens
@@ -89,7 +90,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed(docs: DataFrame, size: int = 2048) -> DataFrame:
     """The places of the documents' pieces, with a checksum of each piece's token ids."""
     pieces = token_pieces(docs, size).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces, size).withColumn("length", F.col("length").cast("long"))
+    # Written first, so that a task never needs a second Python process beside the one with the tokenizer.
+    return pack_pieces(staged(pieces, "token-pieces"), size).withColumn("length", F.col("length").cast("long"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
