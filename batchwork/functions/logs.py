@@ -24,6 +24,12 @@ LOG_LINE = (
     rf"\"[A-Z]+ ({NON_BLANK}+) HTTP/[0-9]\.[0-9]\" [0-9]+ ([0-9]+)\z"
 )
 
+# The same with "-" for an unknown byte count, as failed requests have.  Groups: 1 host, 2 path, 3 status.
+RESPONSE_LINE = (
+    rf"^({NON_BLANK}+) - - \[{NON_BLANK}+ [+-][0-9]+\] "
+    rf"\"[A-Z]+ ({NON_BLANK}+) HTTP/[0-9]\.[0-9]\" ([0-9]+) (?:[0-9]+|-)\z"
+)
+
 # Day of month, English month abbreviation, year, then the time of day.
 LOG_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss"
 
@@ -43,6 +49,11 @@ def log_fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, LOG_LINE, "$1 $2 $3 $4"), " ")
 
 
+def response_fields(line: Column) -> Column:
+    """Array ``[host, path, status]`` of a line of :data:`RESPONSE_LINE`'s shape, as in :func:`log_fields`."""
+    return F.split(F.regexp_replace(line, RESPONSE_LINE, "$1 $2 $3"), " ")
+
+
 def log_time(text: Column) -> Column:
     """Wall-clock time of ``day/Mon/year:hh:mm:ss``; NULL for an impossible or malformed date.
 

@@ -19,7 +19,7 @@ per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwork.functions.text import UNICODE_BLANKS
@@ -32,6 +32,22 @@ SOURCE_BUCKETS = 8
 VISITED_REWRITE_ROUNDS = 8
 
 
+def _line_parts(lines: DataFrame, line: str) -> DataFrame:
+    """``_p``: the pieces of every line between runs of white space, the first with its colon."""
+    trimmed = F.regexp_replace(F.col(line), f"^{_BLANKS}|{_BLANKS}$", "")
+    return lines.select(F.split(trimmed, _BLANKS).alias("_p"))
+
+
+def _line_node() -> Column:
+    first = F.col("_p")[0]
+    return first.substr(F.lit(1), F.length(first) - F.lit(1))
+
+
+def adjacency_nodes(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(node)`` for every line that isn't blank, also without targets."""
+    return _line_parts(lines, line).filter(F.col("_p")[0] != "").select(_line_node().alias("node"))
+
+
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(src, dst)`` for every target of every ``node: target target ...`` line.
 
@@ -39,12 +55,8 @@ def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
     without its final character (the colon).  Repeated targets, repeated
     lines and self-loops are kept; a line without targets gives no rows.
     """
-    trimmed = F.regexp_replace(F.col(line), f"^{_BLANKS}|{_BLANKS}$", "")
-    parts = lines.select(F.split(trimmed, _BLANKS).alias("_p"))
-    first = F.col("_p")[0]
-    src = first.substr(F.lit(1), F.length(first) - F.lit(1))
     targets = F.slice(F.col("_p"), F.lit(2), F.size("_p") - F.lit(1))
-    return parts.select(src.alias("src"), F.explode(targets).alias("dst"))
+    return _line_parts(lines, line).select(_line_node().alias("src"), F.explode(targets).alias("dst"))
 
 
 def _seed(edges: DataFrame, start, node_type) -> DataFrame:

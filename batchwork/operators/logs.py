@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchwork.functions.logs import is_log_line, log_fields, log_time
+from batchwork.functions.logs import RESPONSE_LINE, is_log_line, log_fields, log_time, response_fields
 from batchwork.functions.numbers import approx_distinct
 
 
@@ -48,6 +48,24 @@ def host_traffic(requests: DataFrame, host: str = "host", size: str = "bytes") -
         F.count(F.lit(1)).alias("requests"), F.sum(F.col(size).cast("long")).alias("bytes"))
 
 
+def path_errors(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(path, requests, client_errors, server_errors, hosts)`` for every path with a failed request.
+
+    ``hosts`` is the exact number of hosts whose requests failed.  Unlike :func:`parse_access_logs`, lines
+    without a byte count are kept.  Counts are combined by path and host first, so that neither a hot path
+    nor its hosts meet in one task.
+    """
+    fields = lines.filter(F.col(line).rlike(RESPONSE_LINE)).select(response_fields(F.col(line)).alias("_f"))
+    status = F.col("_f")[2].try_cast("int")
+    seen = fields.groupBy(F.col("_f")[1].alias("path"), F.col("_f")[0].alias("host")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(status.between(400, 499)).alias("client_errors"),
+        F.count_if(status.between(500, 599)).alias("server_errors"))
+    failed = F.col("client_errors") + F.col("server_errors") > 0
+    return seen.groupBy("path").agg(
+        F.sum("requests").alias("requests"), F.sum("client_errors").alias("client_errors"),
+        F.sum("server_errors").alias("server_errors"), F.count_if(failed).alias("hosts")).filter("hosts > 0")
+
+
 def pearson(df: DataFrame, x: str | Column, y: str | Column) -> DataFrame:
     """One row ``(r, r2)``: Pearson correlation of ``x`` and ``y`` over all rows, and its square.
 

@@ -142,3 +142,22 @@ def hourly_top_page_ties(pages: DataFrame) -> DataFrame:
 def approx_distinct_titles(pages: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``(hour, distinct_titles)``: HyperLogLog sketch estimate of distinct titles per hour."""
     return pages.groupBy("hour").agg(approx_distinct(F.col("title"), lg_config_k).alias("distinct_titles"))
+
+
+def daily_views(pages: DataFrame) -> DataFrame:
+    """``(date, language, title, views, hours, previous_views)``: every page's views of a day.
+
+    ``hours`` counts the hours with a line for the page; ``previous_views`` are its views on the calendar day
+    before, NULL if it had no line then.  Lines without an hour or a count are left out.
+    """
+    hourly = pages.filter(F.col("hour").isNotNull() & F.col("views").isNotNull()).groupBy("hour", "language", "title").agg(
+        F.sum("views").alias("views"))
+    daily = hourly.groupBy(F.substring("hour", 1, 8).alias("date"), "language", "title").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("hours"))
+    # A page has one row a day here, so the day before is at most one row back.
+    day = F.try_to_date("date", "yyyyMMdd")
+    in_order = Window.partitionBy("language", "title").orderBy(day)
+    before = F.lag(F.struct(day.alias("day"), "views")).over(in_order)
+    return daily.withColumn("_before", before).select(
+        "date", "language", "title", "views", "hours",
+        F.when(F.col("_before.day") == F.date_sub(day, 1), F.col("_before.views")).alias("previous_views"))

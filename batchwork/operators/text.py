@@ -13,14 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwork.functions.numbers import approx_distinct
-from batchwork.functions.text import pieces
+from batchwork.functions.text import pieces, separator_pattern
 
 
 def token_occurrences(lines: DataFrame, text: str = "value", whitespace: str = "unicode",
                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per word occurrence: the ``keep`` columns and ``word``."""
-    exploded = lines.select(*keep, F.explode(pieces(F.col(text), whitespace)).alias("word"))
-    return exploded.filter(F.col("word") != "")
+    """One row per word occurrence: the ``keep`` columns and ``word``.
+
+    Each word is lower-cased on its own by Unicode full case mapping; with ``"ascii"`` white space, letter by
+    letter, as in :func:`tokenize`.
+    """
+    if whitespace == "ascii":
+        exploded = lines.select(*keep, F.explode(pieces(F.col(text), whitespace)).alias("word"))
+        return exploded.filter(F.col("word") != "")
+    split = F.split(text, separator_pattern(whitespace))
+    return lines.select(*keep, F.explode(split).alias("word")).filter(F.col("word") != "").withColumn("word", F.lower("word"))
 
 
 def tokenize(lines: DataFrame, text: str = "value", whitespace: str = "unicode",

@@ -13,7 +13,7 @@ becomes a per-task group limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwork.operators.pageviews import top_per_group
@@ -83,3 +83,41 @@ def widest_temp_range(obs: DataFrame) -> DataFrame:
     winners = top_per_group(ranged, ["date"], "range")
     copies = winners.select("date", "station", "range", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return copies.select("date", "station", "range").orderBy("date", "station")
+
+
+def daily_readings(obs: DataFrame, *elements: str, missing: int = -9999) -> DataFrame:
+    """``(station, date, observation, reading)``: one reading per station, day and element, in whole units.
+
+    The mean of the different unflagged values of the day, so repeated rows change nothing; ``missing`` and
+    NULL are no values.
+    """
+    rows = obs.filter(F.col("qflag").isNull() & F.col("observation").isin(*elements) & (F.col("value") != missing))
+    return rows.select("station", "date", "observation", "value").distinct().groupBy(
+        "station", "date", "observation").agg((F.sum(F.col("value").cast("long")) / F.count("value") / 10).alias("reading"))
+
+
+def monthly_climate(obs: DataFrame) -> DataFrame:
+    """One row per station and month with a reading: mean and extreme temperatures, rain, and days of each.
+
+    An element without readings in the month has 0 days and NULL in its other columns.
+    """
+    readings = daily_readings(obs, "TMAX", "TMIN", "PRCP")
+    high, low, rain = (F.when(F.col("observation") == e, F.col("reading")) for e in ("TMAX", "TMIN", "PRCP"))
+    return readings.groupBy("station", F.substring("date", 1, 6).alias("month")).agg(
+        F.avg(high).alias("tmax_mean"), F.max(high).alias("tmax_highest"), F.count(high).alias("tmax_days"),
+        F.avg(low).alias("tmin_mean"), F.min(low).alias("tmin_lowest"), F.count(low).alias("tmin_days"),
+        F.sum(rain).alias("prcp_total"), F.count(rain).alias("prcp_days"))
+
+
+def dry_spells(obs: DataFrame, below: float = 1.0) -> DataFrame:
+    """``(station, start_date, end_date, days)``: runs of consecutive days with less than ``below`` mm of rain.
+
+    A day without a reading ends a run; days that the calendar lacks don't count.  A station has one row a day
+    here, so its days fit one task.
+    """
+    dry = daily_readings(obs, "PRCP").filter(F.col("reading") < below).withColumn("day", F.try_to_date("date", "yyyyMMdd"))
+    in_order = Window.partitionBy("station").orderBy("day")
+    # Within a run, the day and its number grow alike.
+    numbered = dry.filter("day is not null").withColumn("run", F.date_sub("day", F.row_number().over(in_order)))
+    return numbered.groupBy("station", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("days")).drop("run")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwork.operators import comments as ops
+from batchwork.operators import communities, threads
 from batchwork.session import scratch_path
 from batchwork.sinks.files import read_routes, write_routes
 from batchwork.sources.tables import read_table
@@ -78,6 +79,37 @@ SELECT subreddit, count(*) AS comments, count(score) AS scored, CAST(sum(score)
 FROM comments WHERE subreddit IS NOT NULL GROUP BY subreddit
 """
 
+SUBREDDIT_OVERLAP_SQL = """
+WITH b AS (SELECT DISTINCT subreddit AS s, author AS a FROM comments
+           WHERE subreddit IS NOT NULL AND author IS NOT NULL AND author <> '[deleted]'),
+n AS (SELECT s, count(*) AS n FROM b GROUP BY s),
+p AS (SELECT x.s AS sa, y.s AS sb, count(*) AS shared FROM b x JOIN b y ON x.a = y.a AND x.s < y.s GROUP BY ALL)
+SELECT sa AS subreddit_a, sb AS subreddit_b, na.n AS authors_a, nb.n AS authors_b, shared AS shared_authors,
+       shared / (na.n + nb.n - shared) AS similarity
+FROM p JOIN n na ON na.s = sa JOIN n nb ON nb.s = sb
+"""
+
+# From the roots down, so that loops of parents are never entered; then every comment counts for all above it.
+COMMENT_THREADS_SQL = f"""
+WITH RECURSIVE latest AS ({COMMENTS_LATEST_VERSION_SQL}),
+linked AS (SELECT c.id, p.id AS parent FROM latest c LEFT JOIN latest p ON c.parent_id = 't1_' || p.id),
+tree(id, root_id, depth) AS (
+  SELECT id, id, 0 FROM linked WHERE parent IS NULL
+  UNION ALL
+  SELECT l.id, t.root_id, t.depth + 1 FROM tree t JOIN linked l ON l.parent = t.id
+),
+above(id, ancestor) AS (
+  SELECT l.id, l.parent FROM linked l JOIN tree USING (id) WHERE l.parent IS NOT NULL
+  UNION ALL
+  SELECT a.id, l.parent FROM above a JOIN linked l ON l.id = a.ancestor WHERE l.parent IS NOT NULL
+),
+below AS (SELECT ancestor AS id, count(*) AS n FROM above GROUP BY ancestor),
+replies AS (SELECT parent AS id, count(*) AS n FROM linked WHERE parent IS NOT NULL GROUP BY parent)
+SELECT l.id, t.root_id, t.depth, coalesce(r.n, 0) AS replies,
+       CASE WHEN t.id IS NOT NULL THEN coalesce(b.n, 0) END AS descendants
+FROM linked l LEFT JOIN tree t USING (id) LEFT JOIN replies r USING (id) LEFT JOIN below b USING (id)
+"""
+
 
 def read_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Comment records usable for scoring (subreddit and score present), all 21 columns."""
@@ -141,3 +173,13 @@ def subreddit_score_summary(spark: SparkSession, folder: str) -> DataFrame:
 def approx_subreddit_score_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact score count and approximate median score per subreddit."""
     return ops.approx_median(read_table(spark, folder, "comments"))
+
+
+def comment_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comment's root, depth, direct replies and all comments below it."""
+    return threads.comment_threads(read_table(spark, folder, "comments"))
+
+
+def subreddit_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For all pairs of subreddits with a common author: how many, and how similar that makes them."""
+    return communities.subreddit_overlap(read_table(spark, folder, "comments"))

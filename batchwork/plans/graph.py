@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwork.operators import graph as ops
+from batchwork.operators import page_rank as ranks
 from batchwork.sources.tables import read_table
 
 START = "1"
@@ -51,3 +52,9 @@ def shortest_path(spark: SparkSession, folder: str, start: str = START, end: str
                   max_hops: int = MAX_HOPS) -> DataFrame:
     """A fewest-hop path from ``start`` to ``end`` as (step, node) rows."""
     return ops.shortest_path(_edges(spark, folder), start, end, max_hops=max_hops)
+
+
+def page_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The importance of every node, within 0.1% of its exact value, and how many nodes link to it."""
+    lines = read_table(spark, folder, "link_lines")
+    return ranks.page_rank(ops.adjacency_nodes(lines), ops.parse_adjacency(lines))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwork.operators import keyed, logs as ops
+from batchwork.operators import keyed, logs as ops, sessions
 from batchwork.session import scratch_path
 from batchwork.sinks.keyed import write_keyed
 from batchwork.sources.tables import read_table
@@ -35,6 +35,40 @@ SELECT host, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
 FROM ({PARSE_ACCESS_LOGS_SQL}) GROUP BY host
 """
 
+_SESSIONS_SQL = f"""
+SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY datetime, path ROWS UNBOUNDED PRECEDING) AS session FROM (
+  SELECT *, CASE WHEN datetime <= lag(datetime) OVER (PARTITION BY host ORDER BY datetime, path) + INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS starts
+  FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE datetime IS NOT NULL
+)
+"""
+
+HOST_SESSIONS_SQL = f"""
+SELECT host, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS bytes
+FROM ({_SESSIONS_SQL}) GROUP BY host, session
+"""
+
+NEXT_PAGES_SQL = f"""
+SELECT from_path, to_path, count(*) AS steps, count(DISTINCT host) AS hosts,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_path) AS share
+FROM (SELECT host, path AS to_path, lag(path) OVER (PARTITION BY host, session ORDER BY datetime, path) AS from_path
+      FROM ({_SESSIONS_SQL}))
+WHERE from_path IS NOT NULL GROUP BY from_path, to_path
+"""
+
+_RESPONSE_RE = _LOG_RE.replace(' [0-9]+ ([0-9]+)$', ' ([0-9]+) ([0-9]+|-)$')
+
+PATH_ERRORS_SQL = f"""
+SELECT path, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       count(DISTINCT host) FILTER (WHERE status BETWEEN 400 AND 599) AS hosts
+FROM (SELECT regexp_extract(line, {_RESPONSE_RE}, 1) AS host, regexp_extract(line, {_RESPONSE_RE}, 3) AS path,
+             TRY_CAST(regexp_extract(line, {_RESPONSE_RE}, 4) AS INTEGER) AS status
+      FROM access_log_lines WHERE regexp_matches(line, {_RESPONSE_RE}))
+GROUP BY path HAVING hosts > 0
+"""
+
 _PEARSON = """
 SELECT CASE WHEN sx > 0 AND sy > 0 THEN cov / (sx * sy) END AS r,
        CASE WHEN sx > 0 AND sy > 0 THEN (cov / (sx * sy)) * (cov / (sx * sy)) END AS r2
@@ -159,3 +193,18 @@ def load_access_logs(spark: SparkSession, folder: str, target: str | None = None
     target = target or scratch_path(spark, "access-log-table")
     write_keyed(_requests(spark, folder), target, random_id="id")
     return spark.read.parquet(target).select("id", "host", "datetime", "path", "bytes")
+
+
+def host_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of every host, which end after 30 minutes without a request."""
+    return sessions.host_sessions(_requests(spark, folder))
+
+
+def next_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page follows which within a visit, how often and for how many hosts."""
+    return sessions.next_pages(_requests(spark, folder))
+
+
+def path_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths with failed requests: how many, of which kind, and for how many hosts."""
+    return ops.path_errors(read_table(spark, folder, "access_log_lines"))

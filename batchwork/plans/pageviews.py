@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchwork.operators import pageviews as ops
 from batchwork.session import scratch_path
 from batchwork.sinks.pagecounts import load_pagecounts as load_dumps
-from batchwork.sinks.pagecounts import read_pagecounts, read_quarantine, write_pagecount_quarantine
+from batchwork.sinks.pagecounts import read_daily_views, read_pagecounts, write_daily_views
 from batchwork.sources.tables import read_table
 
 PARSE_PAGECOUNTS_SQL = r"""
@@ -70,6 +70,15 @@ SELECT hour, title, views FROM (
 ) WHERE views = top ORDER BY hour, title
 """
 
+DAILY_PAGE_VIEWS_SQL = f"""
+WITH d AS (
+  SELECT left(hour, 8) AS date, language, title, CAST(sum(views) AS BIGINT) AS views, count(DISTINCT hour) AS hours
+  FROM ({PARSE_PAGECOUNTS_SQL}) WHERE hour IS NOT NULL AND views IS NOT NULL GROUP BY ALL
+)
+SELECT d.*, p.views AS previous_views FROM d LEFT JOIN d p ON p.language = d.language AND p.title = d.title
+  AND p.date = strftime(try_strptime(d.date, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d')
+"""
+
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.parse_pagecounts(read_table(spark, folder, "pagecount_lines"))
@@ -121,7 +130,12 @@ def load_pagecounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_pagecount_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Dump lines with fewer than three fields, as quarantined by the page-view loader."""
-    quarantine = scratch_path(spark, "pagecount-quarantine")
-    write_pagecount_quarantine(read_table(spark, folder, "pagecount_lines"), quarantine)
-    return read_quarantine(spark, quarantine).select("file_name", "line")
+    """Dump lines with fewer than three fields, which the page-view loader puts in quarantine."""
+    return ops.malformed_pagecount_lines(read_table(spark, folder, "pagecount_lines"))
+
+
+def daily_page_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views of every page and day next to those of the day before, written by date and read back."""
+    path = scratch_path(spark, "daily-page-views")
+    write_daily_views(ops.daily_views(_pages(spark, folder)), path)
+    return read_daily_views(spark, path)

@@ -27,6 +27,30 @@ SELECT date, station, range FROM (
 """
 
 
+_READINGS_SQL = """
+SELECT station, date, observation, avg(DISTINCT value) / 10 AS reading FROM observations
+WHERE qflag IS NULL AND observation IN ('TMAX', 'TMIN', 'PRCP') AND value <> -9999 GROUP BY ALL
+"""
+
+STATION_MONTHLY_CLIMATE_SQL = f"""
+SELECT station, left(date, 6) AS month,
+       avg(reading) FILTER (observation = 'TMAX') AS tmax_mean, max(reading) FILTER (observation = 'TMAX') AS tmax_highest,
+       count(*) FILTER (observation = 'TMAX') AS tmax_days,
+       avg(reading) FILTER (observation = 'TMIN') AS tmin_mean, min(reading) FILTER (observation = 'TMIN') AS tmin_lowest,
+       count(*) FILTER (observation = 'TMIN') AS tmin_days,
+       sum(reading) FILTER (observation = 'PRCP') AS prcp_total, count(*) FILTER (observation = 'PRCP') AS prcp_days
+FROM ({_READINGS_SQL}) GROUP BY ALL
+"""
+
+DRY_SPELLS_SQL = f"""
+SELECT station, min(date) AS start_date, max(date) AS end_date, count(*) AS days FROM (
+  SELECT station, date, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INTEGER) AS run
+  FROM (SELECT station, date, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS day, reading FROM ({_READINGS_SQL})
+        WHERE observation = 'PRCP')
+  WHERE day IS NOT NULL AND reading < 1
+) GROUP BY station, run
+"""
+
 def weather_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Unflagged daily maxima of Canadian stations in degrees Celsius."""
     return ops.weather_etl(read_table(spark, folder, "observations"))
@@ -46,3 +70,13 @@ def widest_temp_range_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The widest-range job as one SQL statement over a view named ``observations``."""
     return run_sql(spark, statement("widest_temp_range"),
                    observations=read_table(spark, folder, "observations"))
+
+
+def station_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and extreme temperatures and total rain of every station and month, with the days they rest on."""
+    return ops.monthly_climate(read_table(spark, folder, "observations"))
+
+
+def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive days with less than 1 mm of rain at every station."""
+    return ops.dry_spells(read_table(spark, folder, "observations"))

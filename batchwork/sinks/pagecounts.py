@@ -13,6 +13,11 @@ PAGECOUNTS = T.StructType([
     T.StructField("title", T.StringType()), T.StructField("views", T.LongType()),
     T.StructField("size", T.LongType()),
 ])
+DAILY_VIEWS = T.StructType([
+    T.StructField("date", T.StringType()), T.StructField("language", T.StringType()),
+    T.StructField("title", T.StringType()), T.StructField("views", T.LongType()),
+    T.StructField("hours", T.LongType()), T.StructField("previous_views", T.LongType()),
+])
 QUARANTINE = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line", T.StringType()),
     T.StructField("hour", T.StringType()),
@@ -72,3 +77,17 @@ def read_pagecounts(spark: SparkSession, target: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """The quarantined dump lines: ``(file_name, line, hour)``; ``hour`` is the file name if that gives none."""
     return spark.read.schema(QUARANTINE).parquet(quarantine).filter("line is not null")
+
+
+def write_daily_views(daily: DataFrame, target: str) -> None:
+    """Write :func:`batchwork.operators.pageviews.daily_views` rows to ``date=...`` folders, replacing the days they have.
+
+    Ranges of days are dealt to all tasks, and a large day to several.
+    """
+    daily.repartitionByRange("date", "title").sortWithinPartitions("date", "title").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target)
+
+
+def read_daily_views(spark: SparkSession, target: str) -> DataFrame:
+    """The daily page-view table; filters on ``date`` only open that day's folder."""
+    return spark.read.schema(DAILY_VIEWS).parquet(target).select(*DAILY_VIEWS.fieldNames())

@@ -61,6 +61,14 @@ CASES = {
     "keyed_lookup": (logs.keyed_lookup, logs.KEYED_LOOKUP_SQL, None),
     "parse_adjacency": (graph.parse_adjacency, graph.PARSE_ADJACENCY_SQL, None),
     "bfs_distances": (graph.bfs_distances, graph.BFS_DISTANCES_SQL, None),
+    "comment_threads": (comments.comment_threads, comments.COMMENT_THREADS_SQL, None),
+    "subreddit_overlap": (comments.subreddit_overlap, comments.SUBREDDIT_OVERLAP_SQL, None),
+    "daily_page_views": (pageviews.daily_page_views, pageviews.DAILY_PAGE_VIEWS_SQL, None),
+    "station_monthly_climate": (weather.station_monthly_climate, weather.STATION_MONTHLY_CLIMATE_SQL, None),
+    "dry_spells": (weather.dry_spells, weather.DRY_SPELLS_SQL, None),
+    "host_sessions": (logs.host_sessions, logs.HOST_SESSIONS_SQL, None),
+    "next_pages": (logs.next_pages, logs.NEXT_PAGES_SQL, None),
+    "path_errors": (logs.path_errors, logs.PATH_ERRORS_SQL, None),
     "streaming_word_count": (streams.streaming_word_count, streams.STREAMING_WORD_COUNT_SQL, ["word"]),
     "streaming_subreddit_average": (streams.streaming_subreddit_average,
                                     streams.STREAMING_SUBREDDIT_AVERAGE_SQL, ["subreddit"]),
