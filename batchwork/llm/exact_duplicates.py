@@ -3,7 +3,11 @@
 The index has one entry per distinct text, under a 64-bit key.  Its directory has a cell for
 every prefix of the key; cells point to buckets.  A bucket with too many entries is split by
 one more bit of the key until it fits, which doubles the directory.  Buckets are therefore
-contiguous ranges of keys, and each is written by one owner task.
+contiguous ranges of keys.
+
+The directory is worked out from the keys alone.  Then every text goes to its bucket, where texts
+with the same key are compared byte by byte.  Each bucket's entries have one owner task, which chains texts
+whose keys collide.  Documents find their group through their bucket, key and digest.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from batchwork.llm.text import ascii_lower
 
 # The directory never has more than 2 ** MAX_DEPTH cells, which also bounds its broadcast to about 1 MB.
 MAX_DEPTH = 16
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 20_000
 
 
 def _cell(depth: int) -> Column:
@@ -40,23 +44,26 @@ def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES, max_dept
         .alias("bucket"))
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                bucket_entries: int = BUCKET_ENTRIES, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Write the index of ``docs`` and return it.
+def _placed(rows: DataFrame, cells: DataFrame, max_depth: int) -> DataFrame:
+    """``rows (key, ...)`` with the ``bucket`` that the directory ``cells`` has for each key."""
+    return rows.withColumn("cell", _cell(max_depth)).join(F.broadcast(cells.select("cell", "bucket")), "cell").drop("cell")
+
+
+def build_index(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES, max_depth: int = MAX_DEPTH
+                ) -> tuple[DataFrame, DataFrame]:
+    """Write the index of ``texts (id, text)``; returns its :func:`directory` and its entries.
 
-    Columns ``(bucket, key, chain, digest, keep_id, group_size)``.  Texts are grouped by key and
-    by their bytes, so texts whose keys collide stay apart: they follow each other as a chain
-    under that key.  Copies are counted inside the map tasks before anything is shuffled.
+    Entries have the columns ``(bucket, key, chain, digest, keep_id, group_size)``.  Texts whose keys collide
+    follow each other as a chain under that key.  Copies are combined inside the map tasks before any
+    text is shuffled, so a text with very many costs its bucket one row per task.
     """
-    texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
-    entries = staged(
-        texts.groupBy(F.xxhash64("text").alias("key"), "text")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size"), "index-entries")
-    placed = entries.withColumn("cell", _cell(max_depth)).join(
-        F.broadcast(directory(entries, bucket_entries, max_depth)), "cell")
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    cells = staged(directory(keyed.select("key").distinct(), bucket_entries, max_depth), "hash-directory")
+    entries = _placed(keyed, cells, max_depth).groupBy("bucket", "key", "text").agg(
+        F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).select(
+        "bucket", "key", F.sha2("text", 256).alias("digest"), "keep_id", "group_size")
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest"))
-    return staged(placed.repartition("bucket").sortWithinPartitions("bucket", "key", "digest").select(
+    return cells, staged(entries.repartition("bucket").select(
         "bucket", "key", chain.alias("chain"), "digest", "keep_id", "group_size"), "hash-index")
 
 
@@ -73,11 +80,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     of the normalised text.  In a group without any id all rows stay; rows that repeat both id
     and text are kept or dropped together.
     """
-    index = build_index(docs, id_col, text_col)
-    text = normalised(F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
-        "id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("digest"))
-    found = rows.join(index, ["key", "digest"])
+    texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
+    cells, index = build_index(texts)
+    rows = texts.select("id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("digest"))
+    found = _placed(rows, cells, MAX_DEPTH).join(index, ["bucket", "key", "digest"])
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size",
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                         F.col("digest").alias("text_sha256"))
