@@ -1,18 +1,17 @@
 """Quality counts of whole texts, and a short-circuit cascade of rejection rules.
 
 Rules are tried one after the other, and a document that one of them rejects isn't shown to
-the rest.  Their order follows from a sample: first those that reject most per second.
+the rest.  Their order follows from a sample: first those that reject most for the work they do.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchwork.llm.staging import staged
 from batchwork.llm.text import BLANKS, WORD
 
 SYMBOLS = "#*$%&|<>"
@@ -73,55 +72,63 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return flat.withColumns({name: count.cast("long") for name, count in counts.items()}).drop("_flat", "_lines", "_words", "_windows")
 
 
-def default_rules(text_col: str = "text") -> dict[str, Column]:
-    """Rules for prose by name; each is true for a text to reject."""
+class Rule(NamedTuple):
+    """A rule: true for a text to reject, and how many times it reads through the whole text to tell."""
+
+    rejects: Column
+    passes: int = 0
+
+
+def default_rules(text_col: str = "text") -> dict[str, Rule]:
+    """Rules for prose by name."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.col("n_words")
     return {
-        "too few words": words < 10,
-        "repeated passages": 100 * F.col("n_repeat_words") > 20 * words,
-        "symbols": 10 * F.col("n_symbols") > words,
-        "word length": (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words),
-        "repeated lines": 2 * F.col("n_dup_lines") > F.col("n_lines"),
-        "exclamations": 5 * F.regexp_count(text, F.lit("[!?]")) > words,
-        "capitals": 2 * F.regexp_count(text, F.lit(r"(?<!\p{L})\p{Lu}{2,}(?!\p{L})")) > words,
+        "too few words": Rule(words < 10),
+        "repeated passages": Rule(100 * F.col("n_repeat_words") > 20 * words),
+        "symbols": Rule(10 * F.col("n_symbols") > words),
+        "word length": Rule((F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
+        "repeated lines": Rule(2 * F.col("n_dup_lines") > F.col("n_lines")),
+        "exclamations": Rule(5 * F.regexp_count(text, F.lit("[!?]")) > words, passes=1),
+        "capitals": Rule(2 * F.regexp_count(text, F.lit(r"(?<!\p{L})\p{Lu}{2,}(?!\p{L})")) > words, passes=1),
     }
 
 
-def rule_order(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules`` by rejections per second on up to ``sample_rows`` rows, best first.
+def rule_order(counted: DataFrame, rules: Mapping[str, Rule], text_col: str = "text", sample_rows: int = SAMPLE_ROWS
+               ) -> list[str]:
+    """Names of ``rules`` by rejections for their work on the first ``sample_rows`` rows, best first.
 
-    The order decides how much work the cascade does, never what it keeps.
+    Work is one step a row and one for every character read, so reruns on the same rows agree.  Ties keep
+    the order of ``rules``.  Only as many partitions are read as the sample needs.
     """
-    sample = staged(docs.limit(sample_rows), "rule-sample")
+    length = F.coalesce(F.char_length(text_col), F.lit(0)).alias("length")
+    rejects = [F.coalesce(rule.rejects, F.lit(False)).cast("int") for rule in rules.values()]
+    sample = counted.select(length, F.array(*rejects).alias("rejects")).head(sample_rows)
     worth = {}
-    for name, rule in rules.items():
-        query = sample.agg(F.count_if(F.coalesce(rule, F.lit(False))))
-        query.collect()  # compiles the rule
-        start = time.perf_counter()
-        rejected = query.first()[0]
-        worth[name] = rejected / (time.perf_counter() - start)
+    for i, (name, rule) in enumerate(rules.items()):
+        work = sum(1 + rule.passes * row.length for row in sample)
+        worth[name] = sum(row.rejects[i] for row in sample) / max(work, 1)
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def cascade(rules: Mapping[str, Column], order: list[str]) -> Column:
+def cascade(rules: Mapping[str, Rule], order: list[str]) -> Column:
     """Name of the first rule in ``order`` that rejects a row, else null; later ones aren't evaluated."""
-    verdict = F.when(rules[order[0]], F.lit(order[0]))
+    verdict = F.when(rules[order[0]].rejects, F.lit(order[0]))
     for name in order[1:]:
-        verdict = verdict.when(rules[name], F.lit(name))
+        verdict = verdict.when(rules[name].rejects, F.lit(name))
     return verdict
 
 
-def judge_quality(docs: DataFrame, text_col: str = "text", rules: Mapping[str, Column] | None = None,
+def judge_quality(docs: DataFrame, text_col: str = "text", rules: Mapping[str, Rule] | None = None,
                   sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` with its :func:`text_counts`, ``rejected_by`` (a rule's name or null) and ``kept``.
 
     ``rules`` may use all of these columns but the last two; a rule that gives null doesn't
-    reject.  A text that several rules reject names the one that the measured order puts first.
+    reject.  A text that several rules reject names the one that the order puts first.
     """
     rules = default_rules(text_col) if rules is None else rules
     counted = text_counts(docs, text_col)
     if not rules:
         return counted.withColumns({"rejected_by": F.lit(None).cast("string"), "kept": F.lit(True)})
-    order = rule_order(counted, rules, sample_rows)
+    order = rule_order(counted, rules, text_col, sample_rows)
     return counted.withColumn("rejected_by", cascade(rules, order)).withColumn("kept", F.col("rejected_by").isNull())

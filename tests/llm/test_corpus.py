@@ -24,7 +24,7 @@ from batchwork.llm.mixing import mix_sources, source_targets
 from batchwork.llm.near_duplicates import near_duplicates
 from batchwork.llm.packing import pack_pieces, packing_plan
 from batchwork.llm.pieces import vocabulary
-from batchwork.llm.quality_rules import judge_quality
+from batchwork.llm.quality_rules import Rule, judge_quality, rule_order
 from batchwork.llm.site_quality import site_quality
 from batchwork.llm.text import word_count
 from batchwork.llm.token_counts import count_tokens
@@ -88,10 +88,12 @@ def test_exact_duplicates(docs, rows):
 
 
 def test_overfull_buckets_are_split(spark):
-    index = build_index(spark.range(300).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text")),
-                        bucket_entries=20, max_depth=8)
+    texts = spark.range(900).select("id", (F.col("id") % 300).cast("string").alias("text"))
+    cells, index = build_index(texts, bucket_entries=20, max_depth=8)
     sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
     assert sum(sizes) == 300 and max(sizes) <= 20 and len(sizes) < 64
+    assert {r.bucket for r in cells.collect()} == {r.bucket for r in index.collect()}
+    assert {(r.keep_id, r.group_size, r.chain) for r in index.collect()} == {(i, 3, 1) for i in range(600, 900)}
 
 
 def test_mix_takes_each_source_near_its_target(spark):
@@ -113,6 +115,19 @@ def test_quality_counts(docs, rows):
         lines = [line for line in (text or "").split("\n") if WORD.search(line)]
         want = (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
         assert (got[i].n_words, got[i].word_chars, got[i].n_dup_lines, got[i].n_repeat_words) == want
+        assert got[i].n_symbols == len(re.findall("[#*$%&|<>]", text or ""))
+        assert got[i].kept == (got[i].rejected_by is None)
+
+
+def test_rules_that_reject_much_for_little_work_come_first(spark):
+    docs = spark.createDataFrame([(i, "x" * (i % 7)) for i in range(100)], "n int, text string").repartition(5)
+    rules = {"never": Rule(F.col("n") < 0), "reads": Rule(F.col("n") >= 10, passes=1), "half": Rule(F.col("n") < 50),
+             "null": Rule(F.lit(None).cast("boolean")), "most": Rule(F.col("n") >= 10)}
+    for _ in range(2):
+        assert rule_order(docs, rules) == ["most", "half", "reads", "never", "null"]
+    assert rule_order(docs.filter("n > 100"), rules) == list(rules)
+    found = judge_quality(docs.withColumn("rejected_by", F.lit(1)), rules={"all": Rule(F.col("n_words") >= 0)})
+    assert {(row.rejected_by, row.kept) for row in found.collect()} == {("all", False)}
 
 
 def test_pieces_round_trip_and_fill_sequences(docs, rows):
