@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,16 +25,28 @@ QUARANTINE = T.StructType([
 ])
 
 
+def _hours(spark: SparkSession, path: str) -> DataFrame | None:
+    """``(hour)`` of every hour that the table at ``path`` has; None if there is no table."""
+    try:
+        return spark.read.schema("hour string").parquet(path).distinct()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _replace_hours(df: DataFrame, lines: DataFrame, path: str, order: str) -> None:
     """Write ``df`` under ``hour=...`` folders, replacing all hours that ``lines`` have.
 
-    Every hour of the input gets one row without data, so that a new load without rows for an hour
-    still replaces what an earlier load wrote; readers drop it.  Ranges of hours are dealt to all
-    tasks, and a large hour to several.
+    An hour that an earlier load wrote rows for, and that has none now, gets one row without data in their
+    place; readers drop it.  Ranges of hours are dealt to all tasks, and a large hour to several.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = lines.select(_label(F.col("file_name")).alias("hour")).distinct()
-    rows = df.unionByName(marks, allowMissingColumns=True)
+    rows, written = df, _hours(df.sparkSession, path)
+    if written is not None:
+        loaded = lines.select(_label(F.col("file_name")).alias("hour")).distinct()
+        emptied = loaded.join(written, "hour", "left_semi").join(df.select("hour").distinct(), "hour", "left_anti")
+        rows = df.unionByName(emptied, allowMissingColumns=True)
     (rows.repartitionByRange(tasks, "hour", order).sortWithinPartitions("hour", order).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(path))
 

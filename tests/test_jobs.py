@@ -271,6 +271,14 @@ def test_pagecount_load_replaces_reloaded_hours(spark, tmp_out):
     hour13 = read_pagecounts(spark, target).filter(F.col("hour") == "20240101-13").collect()
     assert [r.title for r in hour13] == ["Birne"]
     assert read_pagecounts(spark, target).count() == len(first)
+    # Only hours with rows are written, and no rows without data.
+    assert os.path.isdir(os.path.join(quarantine, "hour=20240101-12")) and len(
+        [name for name in os.listdir(quarantine) if name.startswith("hour=")]) == 1
+    assert spark.read.parquet(target).filter("title is null").isEmpty()
+    # A load without rows for an hour still replaces what an earlier one wrote.
+    emptied = spark.createDataFrame([("pagecounts-20240101-120000.gz", "en Short")], "file_name string, line string")
+    load_pagecounts(emptied, target, quarantine)
+    assert [r.title for r in read_pagecounts(spark, target).collect()] == ["Birne"]
 
 
 def test_hour_first_lines(spark, tmp_out):

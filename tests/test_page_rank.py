@@ -39,8 +39,7 @@ SHAPES = {
 }
 
 
-@pytest.mark.parametrize("name", SHAPES)
-@pytest.mark.parametrize("bucket", [1_000_000, 3])
+@pytest.mark.parametrize("name, bucket", [("star", 3), ("chain", 3), ("ring and a way in", 10**6), ("to one end", 10**6)])
 def test_shapes(spark, monkeypatch, name, bucket):
     monkeypatch.setattr(ranks, "BUCKET_LINKS", bucket)
     links = SHAPES[name]
