@@ -16,12 +16,12 @@ Two kinds of state are used:
   each micro-batch writes the keys it changed as a new version
   (:mod:`batchwork.streaming.versioned`).
 * Per-group leaders (the hour's most viewed pages, the day's widest ranges)
-  are merged per micro-batch: the batch's own leaders are combined with
-  the stored leaders of the groups it touches, and a new version of those
-  groups is written.  Late data for any earlier group is merged the same
-  way, so nothing late is dropped.  The day's widest ranges first fold
-  each batch into per-station-day extremes (four numbers each), kept the
-  same versioned way.
+  are stored by hour or day (:mod:`batchwork.streaming.grouped`).  A batch
+  merges its own leaders with the stored ones of the groups it touches and
+  replaces those; it reads nothing of other groups.  Late data for any
+  earlier group is merged the same way, so nothing late is dropped.  The
+  day's widest ranges first fold each batch into per-station-day extremes
+  (four numbers each), stored by day as well.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ from batchwork.operators import pageviews as page_ops
 from batchwork.operators import weather as weather_ops
 from batchwork.operators.text import token_occurrences
 from batchwork.sinks.keyed import write_keyed
-from batchwork.streaming.versioned import EPOCH, newest, read_versions, write_version
+from batchwork.streaming.grouped import (add_to_groups, group_key, keys_of, read_added, read_groups,
+                                         replace_groups)
+from batchwork.streaming.versioned import newest, read_versions, write_version
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -116,30 +118,26 @@ def read_host_traffic(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-group leaders
 
-def merge_leaders(batch: DataFrame, epoch: int, output: str, keys: list[str], value: str,
-                  schema: T.StructType) -> None:
+def merge_leaders(batch: DataFrame, epoch: int, output: str, group: str, value: str, schema: T.StructType) -> None:
     """Fold one micro-batch into the stored per-group leaders (every row tied for the group maximum).
 
-    Only the groups present in the batch are rewritten.  A group's new
+    Only the groups present in the batch are read and replaced.  A group's new
     leaders are the leaders of its stored leaders plus the batch's own
     leaders; rows below either maximum can never lead again, so nothing
     else needs to be kept.
     """
-    spark = batch.sparkSession
-    fresh = page_ops.top_per_group(batch.select(*schema.fieldNames()), keys, value).persist()
+    fresh = page_ops.top_per_group(batch.select(*schema.fieldNames()), [group], value).persist()
     try:
-        touched = fresh.select(*keys).distinct()
-        stored = read_versions(spark, output, schema, before=epoch).join(touched, keys, "left_semi")
-        previous = newest(stored, keys)
-        merged = page_ops.top_per_group(previous.unionByName(fresh), keys, value)
-        write_version(merged, output, epoch)
+        stored = read_groups(batch.sparkSession, output, schema, keys_of(fresh, group), before=epoch)
+        merged = page_ops.top_per_group(stored.select(*schema.fieldNames()).unionByName(fresh), [group], value)
+        replace_groups(merged, output, group, epoch, stored)
     finally:
         fresh.unpersist()
 
 
-def _leaders_of(output: str, keys: list[str], value: str, schema: T.StructType):
+def _leaders_of(output: str, group: str, value: str, schema: T.StructType):
     def handler(batch: DataFrame, epoch: int) -> None:
-        merge_leaders(batch, epoch, output, keys, value, schema)
+        merge_leaders(batch, epoch, output, group, value, schema)
     return handler
 
 
@@ -151,12 +149,12 @@ def hourly_top_page_stream(lines: DataFrame, output: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep every hour's tied most-viewed English pages current over streaming dump lines."""
     pages = page_ops.filter_pages(page_ops.parse_pagecounts(lines))
-    return _start(pages, "append", _leaders_of(output, ["hour"], "views", HOURLY_PAGES), checkpoint, trigger)
+    return _start(pages, "append", _leaders_of(output, "hour", "views", HOURLY_PAGES), checkpoint, trigger)
 
 
 def read_hourly_top_pages(spark: SparkSession, output: str) -> DataFrame:
     """Current ``(hour, title, views)`` leaders, ordered by hour and title."""
-    return newest(read_versions(spark, output, HOURLY_PAGES), ["hour"]).orderBy("hour", "title")
+    return read_groups(spark, output, HOURLY_PAGES).select(*HOURLY_PAGES.fieldNames()).orderBy("hour", "title")
 
 
 STATION_DAY_EXTREMES = T.StructType([
@@ -182,48 +180,39 @@ def _combine(new_value: str, new_count: str, old_value: str, old_count: str, hig
 
 
 def merge_extremes(batch: DataFrame, epoch: int, output: str) -> DataFrame:
-    """Fold one micro-batch of observations into the stored station-day extremes; returns the changed rows.
+    """Fold one micro-batch of observations into the stored station-day extremes; returns those of its days.
 
     Each station-day keeps four numbers: its highest unflagged TMAX, its
     lowest unflagged TMIN and how many readings equal each.  The batch's own
     extremes (with the batch's counts) are merged with the stored ones of
-    the station-days it touches, and written as a new version of those.
+    its days, which are then replaced.
     """
-    spark = batch.sparkSession
-    fresh = weather_ops.station_day_extremes(batch).persist()
+    spark, path, names = batch.sparkSession, f"{output}/extremes", STATION_DAY_EXTREMES.fieldNames()
+    fresh = weather_ops.station_day_extremes(batch.filter("date is not null")).persist()
     try:
-        stored = read_versions(spark, f"{output}/extremes", STATION_DAY_EXTREMES, before=epoch).join(
-            fresh.select("station", "date"), ["station", "date"], "left_semi")
-        previous = newest(stored, ["station", "date"]).select(
+        keys = keys_of(fresh, "date")
+        stored = read_groups(spark, path, STATION_DAY_EXTREMES, keys, before=epoch)
+        previous = stored.select(
             "station", "date", *[F.col(c).alias(f"_old_{c}") for c in ("hi", "n_hi", "lo", "n_lo")])
-        both = fresh.join(previous, ["station", "date"], "left")
+        both = fresh.join(previous, ["station", "date"], "full")
         hi, n_hi = _combine("hi", "n_hi", "_old_hi", "_old_n_hi", higher=True)
         lo, n_lo = _combine("lo", "n_lo", "_old_lo", "_old_n_lo", higher=False)
         merged = both.select("station", "date", hi.alias("hi"), n_hi.alias("n_hi"),
                              lo.alias("lo"), n_lo.alias("n_lo"))
-        write_version(merged, f"{output}/extremes", epoch)
+        replace_groups(merged, path, "date", epoch, stored)
     finally:
         fresh.unpersist()
-    return read_versions(spark, f"{output}/extremes", STATION_DAY_EXTREMES).filter(
-        F.col(EPOCH) == epoch).drop(EPOCH)
+    return read_groups(spark, path, STATION_DAY_EXTREMES, keys).select(*names)
 
 
-def merge_widest(changed: DataFrame, epoch: int, output: str) -> None:
-    """Fold changed station-day extremes into the stored per-date leaders.
-
-    A station-day's widest range can only grow as readings arrive, so a
-    date's new leaders are found among its stored leaders and the
-    station-days that changed (whose new values replace the stored ones).
-    """
-    spark = changed.sparkSession
-    days = changed.filter(F.col("hi").isNotNull() & F.col("lo").isNotNull()).select(
+def merge_widest(days: DataFrame, epoch: int, output: str) -> None:
+    """Replace the leaders of the dates in ``days``, which has the extremes of all their station-days."""
+    path = f"{output}/leaders"
+    ranges = days.filter(F.col("hi").isNotNull() & F.col("lo").isNotNull()).select(
         "date", "station", ((F.col("hi") - F.col("lo")) / F.lit(10.0)).alias("range"),
         (F.col("n_hi") * F.col("n_lo")).alias("copies"))
-    stored = read_versions(spark, f"{output}/leaders", WIDEST_LEADERS, before=epoch).join(
-        days.select("date").distinct(), "date", "left_semi")
-    unchanged = newest(stored, ["date"]).join(days.select("date", "station"), ["date", "station"], "left_anti")
-    write_version(page_ops.top_per_group(unchanged.unionByName(days), ["date"], "range"),
-                  f"{output}/leaders", epoch)
+    stored = read_groups(days.sparkSession, path, WIDEST_LEADERS, keys_of(days, "date"), before=epoch)
+    replace_groups(page_ops.top_per_group(ranges, ["date"], "range"), path, "date", epoch, stored)
 
 
 def widest_temp_range_stream(observations: DataFrame, output: str, checkpoint: str,
@@ -234,7 +223,7 @@ def widest_temp_range_stream(observations: DataFrame, output: str, checkpoint: s
     station-day, but the pairs are never formed: a station-day's widest pair
     is its highest TMAX with its lowest TMIN, occurring ``n_hi * n_lo``
     times.  Every micro-batch folds its readings into those four numbers per
-    station-day (stored as versions under ``output/extremes``) and then into
+    station-day (stored by date under ``output/extremes``) and then into
     the per-date leaders (``output/leaders``); a reading arriving days late
     still updates its day, and no reading needs to be kept.
     """
@@ -248,7 +237,7 @@ def widest_temp_range_stream(observations: DataFrame, output: str, checkpoint: s
 
 def read_widest_temp_ranges(spark: SparkSession, output: str) -> DataFrame:
     """Current ``(date, station, range)`` rows, each leader repeated by its pair count, by date and station."""
-    leaders = newest(read_versions(spark, f"{output}/leaders", WIDEST_LEADERS), ["date"])
+    leaders = read_groups(spark, f"{output}/leaders", WIDEST_LEADERS)
     repeated = leaders.select("date", "station", "range", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select("date", "station", "range").orderBy("date", "station")
 
@@ -309,8 +298,8 @@ def access_log_load_stream(lines: DataFrame, output: str, checkpoint: str, bucke
 
     ``id`` is fixed by the file name, the line and the line's occurrence
     number among identical lines of its file, so a rerun gives the same ids.
-    How often each line came is kept beside the output, as a file's lines may
-    arrive in several batches.  The checkpoint records
+    How often each line came is kept beside the output by file, as a file's lines
+    may arrive in several batches; a batch only reads the counts of its own files.  The checkpoint records
     which files were loaded; a batch interrupted by a stop is rewritten in
     place when the query restarts.  Rows are stored under ``host_bucket``
     folders of each batch, keeping each host's rows together.
@@ -319,9 +308,10 @@ def access_log_load_stream(lines: DataFrame, output: str, checkpoint: str, bucke
 
     def handler(batch: DataFrame, epoch: int) -> None:
         parsed = log_ops.parse_access_logs(batch, keep=("file_name", "line"))
-        earlier = read_versions(batch.sparkSession, counts, LINE_COPIES, before=epoch).groupBy("line_key").agg(
-            F.sum("copies").alias("copies"))
-        write_version(parsed.groupBy(keyed_ops.line_key()).agg(F.count(F.lit(1)).alias("copies")), counts, epoch)
+        earlier = read_added(batch.sparkSession, counts, LINE_COPIES, keys_of(batch, "file_name"), before=epoch).groupBy(
+            "line_key").agg(F.sum("copies").alias("copies"))
+        add_to_groups(parsed.groupBy(group_key("file_name"), keyed_ops.line_key()).agg(
+            F.count(F.lit(1)).alias("copies")), counts, epoch)
         rows = keyed_ops.with_content_ids(parsed, earlier=earlier).withColumn(
             keyed_ops.BUCKET_COLUMN, keyed_ops.host_bucket(F.col("host"), buckets))
         rows = rows.repartitionByRange(keyed_ops.BUCKET_COLUMN, "host", "id").sortWithinPartitions(

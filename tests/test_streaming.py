@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from batchwork.operators import keyed, logs, text
 from batchwork.sources import files as sources
 from batchwork.streaming import jobs
 from batchwork.streaming import sources as stream_sources
+from batchwork.streaming.grouped import GROUP, SIDE, keys_of
 from batchwork.streaming.versioned import read_versions, write_version
 
 
@@ -60,10 +62,10 @@ def test_leader_merge_replay_is_idempotent(spark, tmp_out):
     out = os.path.join(tmp_out, "leaders")
     first = spark.createDataFrame([("h1", "A", 5), ("h1", "B", 3)], "hour string, title string, views long")
     second = spark.createDataFrame([("h1", "C", 5), ("h2", "D", 1)], "hour string, title string, views long")
-    jobs.merge_leaders(first, 0, out, ["hour"], "views", jobs.HOURLY_PAGES)
-    jobs.merge_leaders(second, 1, out, ["hour"], "views", jobs.HOURLY_PAGES)
+    jobs.merge_leaders(first, 0, out, "hour", "views", jobs.HOURLY_PAGES)
+    jobs.merge_leaders(second, 1, out, "hour", "views", jobs.HOURLY_PAGES)
     once = _rows(jobs.read_hourly_top_pages(spark, out))
-    jobs.merge_leaders(second, 1, out, ["hour"], "views", jobs.HOURLY_PAGES)
+    jobs.merge_leaders(second, 1, out, "hour", "views", jobs.HOURLY_PAGES)
     assert _rows(jobs.read_hourly_top_pages(spark, out)) == once == [
         ("h1", "A", 5), ("h1", "C", 5), ("h2", "D", 1)]
 
@@ -227,3 +229,48 @@ def test_widest_merge_replay_is_idempotent(spark, tmp_out):
     apply(second, 1)
     again = [tuple(r) for r in jobs.read_widest_temp_ranges(spark, out).collect()]
     assert once == again == [("d1", "S1", 4.0)] * 4 + [("d1", "S2", 4.0)] * 3
+
+
+def _damage(folder, spark, name):
+    """Spoil all files of one group, so that any later read of them fails."""
+    key = keys_of(spark.createDataFrame([(name,)], "name string"), "name")[0]
+    spoilt = list(pathlib.Path(folder, f"{GROUP}={key}").rglob("*.parquet"))
+    for path in spoilt:
+        path.write_bytes(b"made-up damage")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    assert spoilt
+
+
+def test_a_batch_reads_only_the_groups_it_touches(spark, tmp_out):
+    pages = "hour string, title string, views long"
+    jobs.merge_leaders(spark.createDataFrame([("h1", "A", 5), ("h2", "B", 3)], pages), 0, f"{tmp_out}/pages", "hour", "views",
+                       jobs.HOURLY_PAGES)
+    _damage(f"{tmp_out}/pages", spark, "h1")
+    for epoch in range(1, 5):
+        batch = spark.createDataFrame([("h2", "C", 3), ("h3", "D", epoch)], pages)
+        jobs.merge_leaders(batch, epoch, f"{tmp_out}/pages", "hour", "views", jobs.HOURLY_PAGES)
+    sides = [path.name for path in pathlib.Path(f"{tmp_out}/pages").glob(f"{GROUP}=*/{SIDE}=*")]
+    assert sorted(sides) == [f"{SIDE}=0"] * 3 + [f"{SIDE}=1"] * 2  # however many batches changed them
+
+    readings = "station string, date string, observation string, value int, qflag string"
+    for epoch, date in enumerate(["d1", "d2", "d2"]):
+        batch = spark.createDataFrame([("S", date, "TMAX", 50 + epoch, None), ("S", date, "TMIN", 0, None)], readings)
+        jobs.merge_widest(jobs.merge_extremes(batch, epoch, tmp_out), epoch, tmp_out)
+        if epoch == 0:
+            _damage(f"{tmp_out}/extremes", spark, "d1")
+    assert _rows(jobs.read_widest_temp_ranges(spark, tmp_out)) == [("d1", "S", 5.0), ("d2", "S", 5.2), ("d2", "S", 5.2)]
+
+
+def test_a_batch_reads_only_the_line_counts_of_its_files(spark, tmp_out):
+    inbox, out, ckpt = (os.path.join(tmp_out, d) for d in ("in", "table", "ckpt"))
+
+    def load(part, name):
+        spark.createDataFrame([(name, LOG[0])], "file_name string, line string").write.parquet(f"{inbox}/{part}")
+        lines = spark.readStream.schema("file_name string, line string").option("recursiveFileLookup", "true").parquet(inbox)
+        jobs.access_log_load_stream(lines, out, ckpt).awaitTermination()
+
+    load("1", "access-1.log")
+    _damage(f"{out}-line-copies", spark, "access-1.log")
+    load("2", "access-2.log")
+    load("3", "access-2.log")
+    assert len({row.id for row in jobs.read_loaded_logs(spark, out).collect()}) == 3
