@@ -161,3 +161,27 @@ def daily_views(pages: DataFrame) -> DataFrame:
     return daily.withColumn("_before", before).select(
         "date", "language", "title", "views", "hours",
         F.when(F.col("_before.day") == F.date_sub(day, 1), F.col("_before.views")).alias("previous_views"))
+
+
+def trending_pages(pages: DataFrame, top: int = 20, usual_days: int = 7) -> DataFrame:
+    """``(date, rank, title, views, usual_views, growth)``: the pages that grew most over the days before.
+
+    ``usual_views`` is the mean of a page's views on the ``usual_days`` calendar days before; days without a
+    line count as 0.  Dates are ranked only if all these days are in ``pages``, as missing dumps would look like
+    growth.  Pages of equal growth share a rank, so there can be more than ``top``.
+    """
+    day = F.unix_date(F.try_to_date(F.substring("hour", 1, 8), "yyyyMMdd"))
+    daily = pages.groupBy(F.substring("hour", 1, 8).alias("date"), day.alias("day"), "title").agg(
+        F.sum("views").alias("views")).filter("day is not null")
+    # One row for each date: small enough for one task, however many pages there are.
+    before = Window.orderBy("day").rangeBetween(-usual_days, -1)
+    complete = pages.select(day.alias("day")).distinct().filter("day is not null").withColumn(
+        "_days", F.count(F.lit(1)).over(before)).filter(F.col("_days") == usual_days).select("day")
+    lately = F.coalesce(F.sum("views").over(Window.partitionBy("title").orderBy("day").rangeBetween(-usual_days, -1)), F.lit(0))
+    # Whole numbers keep ties exact.
+    grown = daily.withColumn("_lately", lately).withColumn("_growth", usual_days * F.col("views") - F.col("_lately")).filter(
+        "_growth > 0").join(complete, "day", "left_semi")
+    ranked = grown.withColumn("rank", F.rank().over(Window.partitionBy("date").orderBy(F.desc("_growth"))))
+    return ranked.filter(F.col("rank") <= top).select(
+        "date", "rank", "title", "views", (F.col("_lately") / usual_days).alias("usual_views"),
+        (F.col("_growth") / usual_days).alias("growth"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwork.operators import comments as ops
-from batchwork.operators import communities, threads
+from batchwork.operators import activity, communities, phrases, threads
 from batchwork.session import scratch_path
 from batchwork.sinks.files import read_routes, write_routes
+from batchwork.plans.text import SEPARATORS_SQL
 from batchwork.sources.tables import read_table
 
 ROUTES = ("positive", "negative")
@@ -110,6 +111,34 @@ SELECT l.id, t.root_id, t.depth, coalesce(r.n, 0) AS replies,
 FROM linked l LEFT JOIN tree t USING (id) LEFT JOIN replies r USING (id) LEFT JOIN below b USING (id)
 """
 
+SUBREDDIT_ACTIVE_AUTHORS_SQL = r"""
+WITH seen AS (
+  SELECT DISTINCT subreddit, author, DATE '1970-01-01' + CAST(TRY_CAST(created_utc AS BIGINT) // 86400 AS INTEGER) AS date
+  FROM comments
+  WHERE subreddit IS NOT NULL AND author <> '[deleted]' AND regexp_full_match(created_utc, '[0-9]+')
+),
+days AS (
+  SELECT subreddit, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM seen GROUP BY subreddit
+)
+SELECT d.subreddit, d.date, count(DISTINCT s.author) FILTER (WHERE s.date = d.date) AS authors_1d,
+       count(DISTINCT s.author) FILTER (WHERE s.date > d.date - 7) AS authors_7d, count(DISTINCT s.author) AS authors_28d
+FROM days d LEFT JOIN seen s ON s.subreddit = d.subreddit AND s.date BETWEEN d.date - 27 AND d.date
+GROUP BY d.subreddit, d.date
+"""
+
+SUBREDDIT_KEYWORDS_SQL = f"""
+WITH latest AS ({COMMENTS_LATEST_VERSION_SQL}),
+words AS (SELECT subreddit, lower(unnest(regexp_split_to_array(body, {SEPARATORS_SQL}))) AS word FROM latest
+          WHERE subreddit IS NOT NULL AND body NOT IN ('[deleted]', '[removed]')),
+counts AS (SELECT subreddit, word, count(*) AS count FROM words WHERE word <> '' GROUP BY ALL),
+spread AS (SELECT *, count(*) OVER (PARTITION BY word) AS d, (SELECT count(DISTINCT subreddit) FROM counts) AS n FROM counts),
+scored AS (SELECT *, round(count * ln(n / d), 6) AS score FROM spread WHERE d < n)
+SELECT subreddit, CAST(row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, score
+FROM scored QUALIFY rank <= 20
+"""
+
 
 def read_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Comment records usable for scoring (subreddit and score present), all 21 columns."""
@@ -183,3 +212,13 @@ def comment_threads(spark: SparkSession, folder: str) -> DataFrame:
 def subreddit_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For all pairs of subreddits with a common author: how many, and how similar that makes them."""
     return communities.subreddit_overlap(read_table(spark, folder, "comments"))
+
+
+def subreddit_active_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct authors of every subreddit by day, and over the last 7 and 28 days."""
+    return activity.subreddit_active_authors(read_table(spark, folder, "comments"))
+
+
+def subreddit_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 words most characteristic of every subreddit."""
+    return phrases.subreddit_keywords(read_table(spark, folder, "comments").select(*ops.COMMENT_COLUMNS))

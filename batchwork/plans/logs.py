@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwork.operators import keyed, logs as ops, sessions
+from batchwork.operators import activity, keyed, logs as ops, sessions
 from batchwork.session import scratch_path
 from batchwork.sinks.keyed import write_keyed
 from batchwork.sources.tables import read_table
@@ -57,6 +57,18 @@ FROM (SELECT host, path AS to_path, lag(path) OVER (PARTITION BY host, session O
 WHERE from_path IS NOT NULL GROUP BY from_path, to_path
 """
 
+VISITOR_RETENTION_SQL = f"""
+WITH seen AS (SELECT DISTINCT host, CAST(date_trunc('week', datetime) AS DATE) AS week
+              FROM ({PARSE_ACCESS_LOGS_SQL}) WHERE datetime IS NOT NULL),
+hosts AS (SELECT host, min(week) AS cohort_week FROM seen GROUP BY host),
+cohorts AS (SELECT cohort_week, count(*) AS cohort_hosts FROM hosts GROUP BY cohort_week),
+grid AS (SELECT *, CAST(unnest(generate_series(cohort_week, (SELECT max(week) FROM seen), INTERVAL 7 DAY)) AS DATE) AS week
+         FROM cohorts)
+SELECT g.cohort_week, g.week, g.cohort_hosts, count(s.host) AS active_hosts, count(s.host) / g.cohort_hosts AS retention
+FROM grid g LEFT JOIN (SELECT * FROM seen JOIN hosts USING (host)) s USING (cohort_week, week)
+GROUP BY g.cohort_week, g.week, g.cohort_hosts
+"""
+
 _RESPONSE_RE = _LOG_RE.replace(' [0-9]+ ([0-9]+)$', ' ([0-9]+) ([0-9]+|-)$')
 
 PATH_ERRORS_SQL = f"""
@@ -208,3 +220,8 @@ def next_pages(spark: SparkSession, folder: str) -> DataFrame:
 def path_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Paths with failed requests: how many, of which kind, and for how many hosts."""
     return ops.path_errors(read_table(spark, folder, "access_log_lines"))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's new hosts are active again in every later week."""
+    return activity.visitor_retention(_requests(spark, folder))

@@ -79,6 +79,19 @@ SELECT d.*, p.views AS previous_views FROM d LEFT JOIN d p ON p.language = d.lan
   AND p.date = strftime(try_strptime(d.date, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d')
 """
 
+TRENDING_PAGES_SQL = f"""
+WITH d AS (SELECT try_strptime(left(hour, 8), '%Y%m%d') AS day, title, sum(views) AS views
+           FROM ({FILTER_PAGES_SQL}) WHERE try_strptime(left(hour, 8), '%Y%m%d') IS NOT NULL GROUP BY ALL),
+ranked_days AS (SELECT a.day FROM (SELECT DISTINCT day FROM d) a JOIN (SELECT DISTINCT day FROM d) b
+                ON b.day BETWEEN a.day - INTERVAL 7 DAY AND a.day - INTERVAL 1 DAY GROUP BY a.day HAVING count(*) = 7),
+g AS (SELECT d.day, d.title, d.views, coalesce(sum(p.views), 0) AS week
+      FROM d LEFT JOIN d p ON p.title = d.title AND p.day BETWEEN d.day - INTERVAL 7 DAY AND d.day - INTERVAL 1 DAY
+      WHERE d.day IN (SELECT day FROM ranked_days) GROUP BY ALL)
+SELECT strftime(day, '%Y%m%d') AS date, CAST(rank() OVER (PARTITION BY day ORDER BY 7 * views - week DESC) AS INTEGER) AS rank,
+       title, CAST(views AS BIGINT) AS views, week / 7 AS usual_views, (7 * views - week) / 7 AS growth
+FROM g WHERE 7 * views > week QUALIFY rank <= 20
+"""
+
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.parse_pagecounts(read_table(spark, folder, "pagecount_lines"))
@@ -139,3 +152,8 @@ def daily_page_views(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "daily-page-views")
     write_daily_views(ops.daily_views(_pages(spark, folder)), path)
     return read_daily_views(spark, path)
+
+
+def trending_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 English pages of each day that grew most over their mean of the week before."""
+    return ops.trending_pages(ops.filter_pages(_pages(spark, folder)))

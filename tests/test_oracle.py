@@ -69,6 +69,11 @@ CASES = {
     "host_sessions": (logs.host_sessions, logs.HOST_SESSIONS_SQL, None),
     "next_pages": (logs.next_pages, logs.NEXT_PAGES_SQL, None),
     "path_errors": (logs.path_errors, logs.PATH_ERRORS_SQL, None),
+    "subreddit_active_authors": (comments.subreddit_active_authors, comments.SUBREDDIT_ACTIVE_AUTHORS_SQL, None),
+    "subreddit_keywords": (comments.subreddit_keywords, comments.SUBREDDIT_KEYWORDS_SQL, None),
+    "trending_pages": (pageviews.trending_pages, pageviews.TRENDING_PAGES_SQL, None),
+    "visitor_retention": (logs.visitor_retention, logs.VISITOR_RETENTION_SQL, None),
+    "word_pairs": (text.word_pairs, text.WORD_PAIRS_SQL, None),
     "streaming_word_count": (streams.streaming_word_count, streams.STREAMING_WORD_COUNT_SQL, ["word"]),
     "streaming_subreddit_average": (streams.streaming_subreddit_average,
                                     streams.STREAMING_SUBREDDIT_AVERAGE_SQL, ["subreddit"]),
