@@ -22,6 +22,8 @@ MEASURES = (*STYLE, "wording")
 BINS = 20
 # Words are told apart by this many bits of their hash, so that what is learned of them has a fixed size.
 WORD_BITS = 16
+# Words are learned from about this many labelled texts at most, whose ids then fit into every task.
+LEARNED_TEXTS = 100_000
 # Mean log odds of a text's words that fill the scale of ``wording`` to either side.
 WORDING_RANGE = 1.0
 SMOOTHING = 1.0
@@ -147,14 +149,23 @@ def probability(odds: Column) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
+def drawn(known: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``known``, or all if there are fewer; reruns draw the same ``id``."""
+    parts = 1_000_000
+    share = min(1.0, rows / max(known.count(), 1))
+    return known.filter(F.pmod(F.xxhash64("id", F.lit("draw")), F.lit(parts)) < share * parts)
+
+
 def site_quality(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = ("source", "lang"),
-                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+                 learned_texts: int = LEARNED_TEXTS) -> DataFrame:
     """``(id, evidence, site_rate, quality, kept)`` for every row of ``docs``.
 
     ``labels`` has ids with a label of 1 (good) or 0.  ``levels`` name the site and its sections, from the
     outside in; null is a site or section of its own.  ``evidence`` is the log odds that the text alone
     adds, ``site_rate`` the share of good documents expected from its neighbours, and ``quality`` the
-    probability that both give together.  ``kept`` is true from 0.5.  Without labels nothing is known: all
+    probability that both give together.  ``kept`` is true from 0.5.  What words say is learned from a random
+    ``learned_texts`` of the labelled documents, all else from all of them.  Without labels nothing is known: all
     qualities are 0.5 and all rows are kept.
     """
     columns = [F.col(c).alias(f"level{i}") for i, c in enumerate(levels)]
@@ -163,7 +174,7 @@ def site_quality(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = ("s
         F.max(F.col(label_col) == 1).alias("good"))
     # Words are learned from one half of the labels; the other half tells how much they say of new texts.
     half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
-    word_odds = learn_words(texts.select("id", "text").join(known.filter(half), "id"))
+    word_odds = learn_words(texts.select("id", "text").join(F.broadcast(drawn(known.filter(half), learned_texts)), "id"))
     measured = staged(text_measures(texts, word_odds), "text-measures")
     prior, evidence = learn_evidence(measured.join(known, "id"), F.col("good"), STYLE)
     evidence |= learn_evidence(measured.join(known.filter(~half), "id"), F.col("good"), ["wording"])[1]
