@@ -29,7 +29,7 @@ def group_key(group: str | Column) -> Column:
     return F.lower(F.hex(F.xxhash64(group))).alias(GROUP)
 
 
-def keys_of(rows: DataFrame, group: str) -> list[str]:
+def keys_of(rows: DataFrame, group: str | Column) -> list[str]:
     """The folders of all groups in ``rows``: one short name for each day or file of a batch."""
     return [row[0] for row in rows.select(group_key(group)).distinct().collect()]
 
@@ -67,7 +67,7 @@ def read_groups(spark: SparkSession, path: str, schema: T.StructType, keys: list
     return rows.join(newest, GROUP).filter(F.col(EPOCH) == F.col("_newest")).select(*schema.fieldNames(), GROUP, SIDE)
 
 
-def replace_groups(rows: DataFrame, path: str, group: str, epoch: int, before: DataFrame) -> None:
+def replace_groups(rows: DataFrame, path: str, group: str | Column, epoch: int, before: DataFrame) -> None:
     """Make ``rows`` all that the groups in them have, from batch ``epoch`` on.
 
     ``before`` is what :func:`read_groups` gave for these groups and this batch.

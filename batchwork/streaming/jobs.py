@@ -16,7 +16,7 @@ Two kinds of state are used:
   each micro-batch writes the keys it changed as a new version
   (:mod:`batchwork.streaming.versioned`).
 * Per-group leaders (the hour's most viewed pages, the day's widest ranges)
-  are stored by hour or day (:mod:`batchwork.streaming.grouped`).  A batch
+  are stored by day (:mod:`batchwork.streaming.grouped`).  A batch
   merges its own leaders with the stored ones of the groups it touches and
   replaces those; it reads nothing of other groups.  Late data for any
   earlier group is merged the same way, so nothing late is dropped.  The
@@ -26,7 +26,7 @@ Two kinds of state are used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -118,26 +118,28 @@ def read_host_traffic(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-group leaders
 
-def merge_leaders(batch: DataFrame, epoch: int, output: str, group: str, value: str, schema: T.StructType) -> None:
+def merge_leaders(batch: DataFrame, epoch: int, output: str, group: str, value: str, schema: T.StructType,
+                  stored_by: Column | None = None) -> None:
     """Fold one micro-batch into the stored per-group leaders (every row tied for the group maximum).
 
     Only the groups present in the batch are read and replaced.  A group's new
     leaders are the leaders of its stored leaders plus the batch's own
     leaders; rows below either maximum can never lead again, so nothing
-    else needs to be kept.
+    else needs to be kept.  ``stored_by`` puts small groups together, such as the hours of a day.
     """
+    folder = group if stored_by is None else stored_by
     fresh = page_ops.top_per_group(batch.select(*schema.fieldNames()), [group], value).persist()
     try:
-        stored = read_groups(batch.sparkSession, output, schema, keys_of(fresh, group), before=epoch)
+        stored = read_groups(batch.sparkSession, output, schema, keys_of(fresh, folder), before=epoch)
         merged = page_ops.top_per_group(stored.select(*schema.fieldNames()).unionByName(fresh), [group], value)
-        replace_groups(merged, output, group, epoch, stored)
+        replace_groups(merged, output, folder, epoch, stored)
     finally:
         fresh.unpersist()
 
 
-def _leaders_of(output: str, group: str, value: str, schema: T.StructType):
+def _leaders_of(output: str, group: str, value: str, schema: T.StructType, stored_by: Column):
     def handler(batch: DataFrame, epoch: int) -> None:
-        merge_leaders(batch, epoch, output, group, value, schema)
+        merge_leaders(batch, epoch, output, group, value, schema, stored_by)
     return handler
 
 
@@ -149,7 +151,7 @@ def hourly_top_page_stream(lines: DataFrame, output: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep every hour's tied most-viewed English pages current over streaming dump lines."""
     pages = page_ops.filter_pages(page_ops.parse_pagecounts(lines))
-    return _start(pages, "append", _leaders_of(output, "hour", "views", HOURLY_PAGES), checkpoint, trigger)
+    return _start(pages, "append", _leaders_of(output, "hour", "views", HOURLY_PAGES, F.substring("hour", 1, 8)), checkpoint, trigger)
 
 
 def read_hourly_top_pages(spark: SparkSession, output: str) -> DataFrame:
