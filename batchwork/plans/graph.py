@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwork.operators import graph as ops
 from batchwork.operators import page_rank as ranks
+from batchwork.operators import strong_components as components
 from batchwork.sources.tables import read_table
 
 START = "1"
@@ -33,6 +34,23 @@ SELECT d.node, d.distance,
 FROM dist d
 """
 
+STRONG_COMPONENTS_SQL = rf"""
+WITH RECURSIVE edges AS ({_EDGES_SQL}),
+nodes AS (
+  SELECT regexp_extract(line, '^\s*(\S*)\S', 1) AS node FROM link_lines WHERE regexp_matches(line, '\S')
+  UNION
+  SELECT dst FROM edges
+),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other
+)
+SELECT a.node, min(a.other) AS component, count(*) AS size
+FROM reach a JOIN reach b ON a.node = b.other AND a.other = b.node
+GROUP BY a.node
+"""
+
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return ops.parse_adjacency(read_table(spark, folder, "link_lines"))
@@ -58,3 +76,9 @@ def page_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The importance of every node, within 0.1% of its exact value, and how many nodes link to it."""
     lines = read_table(spark, folder, "link_lines")
     return ranks.page_rank(ops.adjacency_nodes(lines), ops.parse_adjacency(lines))
+
+
+def strong_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of nodes that can all reach each other by links, named by their least node, and their sizes."""
+    lines = read_table(spark, folder, "link_lines")
+    return components.strong_components(ops.adjacency_nodes(lines), ops.parse_adjacency(lines))

@@ -56,6 +56,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and read it again.
+
+    Unlike a checkpoint, the result also forgets what Spark inferred about the columns' values.  In loops that
+    rewrite columns every round, that knowledge grows until planning takes longer than the work.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_checked(df: DataFrame, otherwise: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Materialise ``df`` and mark it for broadcast, or fail if it holds more than ``max_bytes``.
 

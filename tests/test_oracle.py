@@ -61,6 +61,7 @@ CASES = {
     "keyed_lookup": (logs.keyed_lookup, logs.KEYED_LOOKUP_SQL, None),
     "parse_adjacency": (graph.parse_adjacency, graph.PARSE_ADJACENCY_SQL, None),
     "bfs_distances": (graph.bfs_distances, graph.BFS_DISTANCES_SQL, None),
+    "strong_components": (graph.strong_components, graph.STRONG_COMPONENTS_SQL, None),
     "comment_threads": (comments.comment_threads, comments.COMMENT_THREADS_SQL, None),
     "subreddit_overlap": (comments.subreddit_overlap, comments.SUBREDDIT_OVERLAP_SQL, None),
     "daily_page_views": (pageviews.daily_page_views, pageviews.DAILY_PAGE_VIEWS_SQL, None),
