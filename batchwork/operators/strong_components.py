@@ -15,6 +15,8 @@ Every round's result is written to a folder under the checkpoint root.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from batchwork.session import stored
 
 # Buckets over which the links of every node are dealt while labels spread.
 NODE_BUCKETS = 8
+# Labels are tried early, once bypassing removes less than this part of the links in a turn ...
+SLOW_TURN = 0.05
+# ... but given up after this many rounds, as then long chains are left, which only bypassing shortens quickly.
+TRIAL_ROUNDS = 24
 
 
 def _kept(df: DataFrame) -> DataFrame:
@@ -57,8 +63,11 @@ def _flipped(links: DataFrame) -> DataFrame:
     return links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
-def _label(links: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
-    """The links whose groups are still open, and ``(node, root)`` for the nodes of all groups found."""
+def _label(links: DataFrame, partitions: int, rounds: float) -> tuple[DataFrame, DataFrame] | None:
+    """The links whose groups are still open, and ``(node, root)`` for the nodes of all groups found.
+
+    None if the labels haven't settled after ``rounds`` rounds.
+    """
     ends = links.select(F.col("src").alias("node"), F.lit(True).alias("onward"), F.col("dst").alias("other")).unionByName(
         links.select(F.col("dst").alias("node"), F.lit(False).alias("onward"), F.col("src").alias("other")))
     bucket = F.pmod(F.xxhash64("other"), F.lit(NODE_BUCKETS)).cast("int")
@@ -69,6 +78,10 @@ def _label(links: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
         "node", F.explode(F.array(F.lit(True), F.lit(False))).alias("onward"),
         F.struct("weight", F.col("node").alias("root")).alias("label"), F.lit(True).alias("fresh")))
     while not state.filter("fresh").isEmpty():
+        if rounds <= 0:
+            kept.unpersist()
+            return None
+        rounds -= 1
         sent = state.filter("fresh").select(
             "node", "onward", "label", F.explode(F.sequence(F.lit(0), F.lit(NODE_BUCKETS - 1))).alias("bucket"))
         offers = sent.join(kept, ["node", "onward", "bucket"]).groupBy(F.col("other").alias("node"), "onward").agg(
@@ -101,6 +114,7 @@ def strong_components(nodes: DataFrame, links: DataFrame, partitions: int | None
     found = _kept(everything.limit(0).select("node", F.col("node").alias("root")))
     bypassed = []
     turn = 0
+    tried = False
     while count:
         before = count
         for flip in (False, True):
@@ -109,10 +123,14 @@ def strong_components(nodes: DataFrame, links: DataFrame, partitions: int | None
             left = _flipped(left) if flip else left
             bypassed.append(taken)
         count = left.count()
-        if count == before:
-            left, roots = _label(left, n)
-            found = found.unionByName(roots)
-            count = left.count()
+        stuck = count == before
+        if count and (stuck or not tried and before - count < SLOW_TURN * before):
+            labelled = _label(left, n, math.inf if stuck else TRIAL_ROUNDS)
+            tried = labelled is None
+            if labelled:
+                left, roots = labelled
+                found = found.unionByName(roots)
+                count = left.count()
     for taken in reversed(bypassed):
         near = found.select(F.col("node").alias("source"), F.col("root").alias("source_root"))
         far = found.select(F.col("node").alias("target"), F.col("root").alias("target_root"))

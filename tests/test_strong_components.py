@@ -69,6 +69,17 @@ def test_random_graphs_in_both_directions(spark, seed, links_per_node):
     assert found(spark, [], [(dst, src) for src, dst in links]) == wanted
 
 
+def test_labels_that_settle_too_slowly_are_given_up(spark, monkeypatch):
+    monkeypatch.setattr(ops, "TRIAL_ROUNDS", 1)
+    monkeypatch.setattr(ops, "SLOW_TURN", 1.0)
+    tries = []
+    label = ops._label
+    monkeypatch.setattr(ops, "_label", lambda *args: tries.append(label(*args)) or tries[-1])
+    links = dense("a", 12) + ring("b", 5) + [("a0", "b0")]
+    assert found(spark, [], links) == expected([], links)
+    assert tries[0] is None and tries[-1] is not None
+
+
 def test_rounds_grow_slowly_with_the_length_of_a_ring(spark, monkeypatch):
     rounds = []
     bypass = ops._bypass
