@@ -10,7 +10,9 @@ Two steps take turns until no links are left:
   first.  Where both are the same, that node's group is found.  Links between nodes with other labels lead from group
   to group and are dropped.
 
-Every round's result is written to a folder under the checkpoint root.
+Every round's result is written to a folder under the checkpoint root.  Tables that grow with the graph are joined by
+sorting, never by sending one of them everywhere: Spark judges a stored table by its compressed files, which are many
+times smaller than its rows.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 
 from batchwork.session import stored
 
-# Buckets over which the links of every node are dealt while labels spread.
-NODE_BUCKETS = 8
+# Links of one node in one direction that share a bucket while labels spread, about.
+BUCKET_LINKS = 1_000_000
 # Labels are tried early, once bypassing removes less than this part of the links in a turn ...
 SLOW_TURN = 0.05
 # ... but given up after this many rounds, as then long chains are left, which only bypassing shortens quickly.
@@ -34,6 +36,10 @@ def _kept(df: DataFrame) -> DataFrame:
     return stored(df, "strong-components")
 
 
+def _sorted_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    return left.join(right.hint("merge"), on, how)
+
+
 def _bypass(links: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """One round: the links that are left (some repeated), and ``(node, source, target)`` for those of nodes taken out.
 
@@ -50,10 +56,11 @@ def _bypass(links: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     def picked(node):
         return F.xxhash64(node, F.lit(turn)).bitwiseAND(F.lit(1)) == 1
 
-    taken = single.join(above, "source", "left").join(top, "second", "left").filter(
+    taken = _sorted_join(_sorted_join(single, above, "source", "left"), top, "second", "left").filter(
         F.col("second").isNull() | (F.col("deep") & picked("node") & ~picked("source"))).select("node", "source")
-    sources = entered.select("node").join(taken, "node", "left").withColumnRenamed("node", "src")
-    moved = _kept(links.join(taken.select(F.col("node").alias("dst")), "dst", "left_anti").join(sources, "src"))
+    sources = _sorted_join(entered.select("node"), taken, "node", "left").withColumnRenamed("node", "src")
+    staying = _sorted_join(links, taken.select(F.col("node").alias("dst")), "dst", "left_anti")
+    moved = _kept(_sorted_join(staying, sources, "src"))
     left = moved.select(F.coalesce("source", "src").alias("src"), "dst").filter("src != dst")
     return left, moved.filter("source is not null").select(
         F.col("src").alias("node"), "source", F.col("dst").alias("target"))
@@ -70,32 +77,40 @@ def _label(links: DataFrame, partitions: int, rounds: float) -> tuple[DataFrame,
     """
     ends = links.select(F.col("src").alias("node"), F.lit(True).alias("onward"), F.col("dst").alias("other")).unionByName(
         links.select(F.col("dst").alias("node"), F.lit(False).alias("onward"), F.col("src").alias("other")))
-    bucket = F.pmod(F.xxhash64("other"), F.lit(NODE_BUCKETS)).cast("int")
-    kept = ends.withColumn("bucket", bucket).repartition(partitions, "node", "onward", "bucket").persist()
+    counts = ends.groupBy("node").agg(
+        F.count_if("onward").alias("links_out"), F.count_if(~F.col("onward")).alias("links_in"))
     # The smaller of a node's two link counts decides, so that the largest group is usually found first.
-    weight = -F.least(F.count_if("onward"), F.count_if(~F.col("onward")))
-    state = _kept(ends.groupBy("node").agg(weight.alias("weight")).select(
-        "node", F.explode(F.array(F.lit(True), F.lit(False))).alias("onward"),
-        F.struct("weight", F.col("node").alias("root")).alias("label"), F.lit(True).alias("fresh")))
+    weight = -F.least("links_out", "links_in")
+    sides = F.array(F.struct(F.lit(True).alias("onward"), F.col("links_out").alias("links")),
+                    F.struct(F.lit(False).alias("onward"), F.col("links_in").alias("links")))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("side.links") / BUCKET_LINKS)).cast("int")
+    label = F.struct(weight.alias("weight"), F.col("node").alias("root")).alias("label")
+    state = _kept(counts.select("node", F.explode(sides).alias("side"), label).select(
+        "node", "side.onward", buckets.alias("buckets"), "label", F.lit(True).alias("fresh")))
+    # Only the few nodes with very many links have several buckets.
+    several = state.filter("buckets > 1").select("node", "onward", "buckets")
+    bucket = F.pmod(F.xxhash64("other"), F.coalesce("buckets", F.lit(1))).cast("int").alias("bucket")
+    kept = ends.join(several, ["node", "onward"], "left").select("node", "onward", bucket, "other").repartition(
+        partitions, "node", "onward", "bucket").sortWithinPartitions("node", "onward", "bucket").persist()
     while not state.filter("fresh").isEmpty():
         if rounds <= 0:
             kept.unpersist()
             return None
         rounds -= 1
         sent = state.filter("fresh").select(
-            "node", "onward", "label", F.explode(F.sequence(F.lit(0), F.lit(NODE_BUCKETS - 1))).alias("bucket"))
-        offers = sent.join(kept, ["node", "onward", "bucket"]).groupBy(F.col("other").alias("node"), "onward").agg(
-            F.min("label").alias("offer"))
-        state = _kept(state.join(offers, ["node", "onward"], "left").select(
-            "node", "onward", F.least("label", "offer").alias("label"),
+            "node", "onward", "label", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+        offers = _sorted_join(sent, kept, ["node", "onward", "bucket"]).groupBy(
+            F.col("other").alias("node"), "onward").agg(F.min("label").alias("offer"))
+        state = _kept(_sorted_join(state, offers, ["node", "onward"], "left").select(
+            "node", "onward", "buckets", F.least("label", "offer").alias("label"),
             F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("fresh")))
     kept.unpersist()
     labels = _kept(state.groupBy("node").agg(
         F.max(F.when(F.col("onward"), F.col("label.root"))).alias("before"),
         F.max(F.when(~F.col("onward"), F.col("label.root"))).alias("after")))
     unsure = labels.filter("before != after")
-    still = links.join(unsure.withColumnRenamed("node", "src"), "src").join(
-        unsure.withColumnRenamed("node", "dst"), ["dst", "before", "after"]).select("src", "dst")
+    still = _sorted_join(_sorted_join(links, unsure.withColumnRenamed("node", "src"), "src"),
+                         unsure.withColumnRenamed("node", "dst"), ["dst", "before", "after"]).select("src", "dst")
     return _kept(still), labels.filter("before = after").select("node", F.col("before").alias("root"))
 
 
@@ -135,9 +150,11 @@ def strong_components(nodes: DataFrame, links: DataFrame, partitions: int | None
         near = found.select(F.col("node").alias("source"), F.col("root").alias("source_root"))
         far = found.select(F.col("node").alias("target"), F.col("root").alias("target_root"))
         root = F.coalesce("source_root", "source")
-        joined = taken.join(near, "source", "left").join(far, "target", "left").filter(
+        joined = _sorted_join(_sorted_join(taken, near, "source", "left"), far, "target", "left").filter(
             root == F.coalesce("target_root", "target")).select("node", root.alias("root")).distinct()
         found = _kept(found.unionByName(joined))
-    rooted = everything.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
-    return rooted.join(groups, "root").select("node", "component", "size")
+    rooted = _kept(_sorted_join(everything, found, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root")))
+    # Stored, so that Spark can split the rows of a very large group over several tasks of the join.
+    groups = _kept(rooted.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size")))
+    return _sorted_join(rooted, groups, "root").select("node", "component", "size")

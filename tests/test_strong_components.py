@@ -86,3 +86,26 @@ def test_rounds_grow_slowly_with_the_length_of_a_ring(spark, monkeypatch):
     monkeypatch.setattr(ops, "_bypass", lambda links, turn: rounds.append(turn) or bypass(links, turn))
     assert {row[1:] for row in found(spark, [], ring("n", 600))} == {("n0", 600)}
     assert len(rounds) <= 50
+
+
+def test_no_table_that_grows_with_the_graph_is_sent_everywhere(spark, monkeypatch):
+    plans = []
+
+    def seen(df):
+        # What comes before the links that are kept in memory is planned anew every round.
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return df
+
+    kept = ops._kept
+    monkeypatch.setattr(ops, "_kept", lambda df: kept(seen(df)))
+    nodes = spark.createDataFrame([("alone",)], "node string")
+    links = dense("a", 12) + ring("b", 5) + [("a0", "b0")]
+    seen(strong_components(nodes, spark.createDataFrame(links, "src string, dst string")))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
+def test_links_of_one_node_in_several_buckets(spark, monkeypatch):
+    monkeypatch.setattr(ops, "BUCKET_LINKS", 2)
+    links = dense("a", 12) + [("a0", f"b{i}") for i in range(8)] + dense("b", 8) + [("b1", "c0")] + dense("c", 7)
+    assert found(spark, [], links) == expected([], links)
