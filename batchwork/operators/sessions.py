next_pages: parse and shuffle the requests once for both kinds of steps

Symptom: next_pages shuffled about five times the size of the log it read, and parsed every line twice.
Evidence: Steps within half-hour slots and steps between slots each scanned, parsed and shuffled all requests; the totals per page repeated the last aggregation, too.
Fix: One window over each slot now gives both its steps and its first and last request, so that Spark reuses one shuffle; the totals per page start from the counts by host.
Effect: at 1 GB of input CPU 261 -> 196 s, shuffle 0.54 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 122 MB; at 6 GB of input CPU 740 -> 493 s, shuffle 3.00 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.47 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 352 -> 340 MB; with hot keys, at 1 GB of input CPU 246 -> 202 s, shuffle 0.54 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 122 MB.

@@ -45,18 +45,22 @@ def next_pages(requests: DataFrame, minutes: int = PAUSE_MINUTES) -> DataFrame:
     Requests at the same time are in code-point order of their paths.  ``share`` is the part of all steps
     from ``from_path``.
     """
-    known = requests.filter("datetime is not null").select("host", _slot(minutes), F.struct("datetime", "path").alias("at"))
-    in_slot = Window.partitionBy("host", "slot").orderBy("at")
-    inside = known.select("host", F.lag("at").over(in_slot).alias("before"), "at").filter("before is not null")
+    in_slot = Window.partitionBy("host", "slot").orderBy("datetime", "path")
+    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Steps within slots and between them both start here, so that requests are parsed and shuffled once.
+    known = requests.filter("datetime is not null").select("host", _slot(minutes), "datetime", "path").select(
+        "host", "datetime", "path", F.lag("datetime").over(in_slot).alias("before"), F.lag("path").over(in_slot).alias("from_path"),
+        F.last("datetime").over(whole_slot).alias("last"), F.last("path").over(whole_slot).alias("last_path"))
+    inside = known.filter("before is not null").select("host", "from_path", "path")
     # From the last request of a slot to the first of the next one.
-    in_order = Window.partitionBy("host").orderBy("slot")
-    between = known.groupBy("host", "slot").agg(F.min("at").alias("at"), F.max("at").alias("last")).select(
-        "host", F.lag("last").over(in_order).alias("before"), "at").filter(
-        ~_pauses(F.col("before.datetime"), F.col("at.datetime"), minutes))
-    steps = inside.unionByName(between).groupBy(
-        F.col("before.path").alias("from_path"), F.col("at.path").alias("to_path"), "host").agg(
-        F.count(F.lit(1)).alias("steps")).groupBy("from_path", "to_path").agg(
-        F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("hosts"))
-    leaving = steps.groupBy("from_path").agg(F.sum("steps").alias("leaving"))
+    in_order = Window.partitionBy("host").orderBy("datetime")
+    between = known.filter("before is null").select(
+        "host", "datetime", "path",
+        F.lag("last").over(in_order).alias("before"), F.lag("last_path").over(in_order).alias("from_path")).filter(
+        ~_pauses(F.col("before"), F.col("datetime"), minutes)).select("host", "from_path", "path")
+    by_host = inside.unionByName(between).groupBy("from_path", F.col("path").alias("to_path"), "host").agg(
+        F.count(F.lit(1)).alias("steps"))
+    steps = by_host.groupBy("from_path", "to_path").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("hosts"))
+    leaving = by_host.groupBy("from_path").agg(F.sum("steps").alias("leaving"))
     return steps.join(leaving, "from_path").select(
         "from_path", "to_path", "steps", "hosts", (F.col("steps") / F.col("leaving")).alias("share"))

@@ -59,6 +59,25 @@ def test_visits_end_after_more_than_half_an_hour(spark):
                               n / sum(step[0] == a for step in steps)) for a, b, _ in steps}
 
 
+def test_steps_with_unknown_hosts_and_paths_and_repeated_requests(spark):
+    start = datetime(2029, 12, 31, 23, 29, 59)
+    rows = [("a", 0, "/x"), ("a", 0, "/x"), ("a", 1, "/y"), ("a", 2, None), ("a", 3, "/x"), ("a", 1803, "/z"), ("a", 3604, "/x"),
+            (None, 0, "/x"), (None, 1, "/y"), ("b", 0, None), ("b", 1, "/x"), ("b", 1700, None)]
+    table = spark.createDataFrame([(host, start + timedelta(seconds=at), path) for host, at, path in rows],
+                                  "host string, datetime timestamp_ntz, path string")
+    assert {tuple(row) for row in sessions.next_pages(table).collect()} == {
+        ("/x", "/x", 1, 1, 0.2), ("/x", "/y", 2, 2, 0.4), ("/x", "/z", 1, 1, 0.2), ("/x", None, 1, 1, 0.2), ("/y", None, 1, 1, 1.0)}
+    assert not sessions.next_pages(table.limit(0)).collect()
+
+
+def test_steps_read_the_log_once(spark, sf_tiny):
+    from batchwork.plans.logs import next_pages
+    steps = next_pages(spark, sf_tiny)
+    steps.collect()
+    ran = steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("Scan parquet") == 1 and "ReusedExchange" in ran
+
+
 def test_a_hot_host_is_combined_before_the_shuffle(spark, sf_tiny):
     from batchwork.plans.logs import host_sessions, path_errors
     for query in (host_sessions, path_errors):
