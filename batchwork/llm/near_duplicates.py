@@ -5,7 +5,8 @@
    copies there are.
 2. Inverted lists of retained values find the texts that overlap.  Of a sketch, only as many
    of its rarest values are listed as a similar text could miss, so that a passage that
-   very many texts share makes no list of them unless it is most of each text.
+   very many texts share makes no list of them unless it is most of each text.  Similar texts
+   meet in many lists; of lists with the same texts, one is compared.
 3. Within a list, the union of two sketches estimates their similarity.  Pairs that could
    reach the threshold connect texts to candidate groups.
 4. Each candidate group is compared once on full shingle sets; only exact matches link.
@@ -73,8 +74,20 @@ def least_overlap(size: Column, k: int, percent: int) -> Column:
     return F.greatest(F.lit(1), F.when(size * 100 <= k * percent, exact).otherwise(bound))
 
 
+def _distinct_lists(entries: DataFrame) -> DataFrame:
+    """The ``entries (id, value, ...)`` of lists with several members, without lists that repeat another's members.
+
+    Members are compared by their number, least and greatest id, and a sum of hashes.
+    """
+    lists = entries.groupBy("value").agg(
+        F.count(F.lit(1)).alias("members"), F.min("id").alias("least"), F.max("id").alias("greatest"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("checksum")).filter("members > 1")
+    chosen = lists.groupBy("members", "least", "greatest", "checksum").agg(F.min("value").alias("value"))
+    return entries.join(chosen, "value", "left_semi")
+
+
 def _rare_values(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``(id, value, texts)``: each text's inverted-list entries, with the length of the list."""
+    """``(id, n_shingles, sketch, value, texts)``: inverted-list entries, with the number of texts that have the value."""
     values = texts.select("id", "n_shingles", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
     entries = values.join(shared, "value").groupBy("id", "n_shingles").agg(
@@ -82,9 +95,8 @@ def _rare_values(texts: DataFrame, k: int, percent: int) -> DataFrame:
     # Values of this text alone come first in the order and need no list.
     left = (F.size("shared") + 1 - least_overlap(F.col("n_shingles"), k, percent)).cast("int")
     listed = staged(entries.filter(left > 0).select("id", F.slice("shared", F.lit(1), left).alias("shared")), "lists")
-    return sift(texts, listed, "id").join(listed, "id").select(
-        "id", "n_shingles", "sketch", F.explode("shared").alias("entry")).select(
-        "id", "n_shingles", "sketch", "entry.value", "entry.texts")
+    lists = _distinct_lists(listed.select("id", F.explode("shared").alias("entry")).select("id", "entry.value", "entry.texts"))
+    return sift(texts, listed, "id").join(lists, "id").select("id", "n_shingles", "sketch", "value", "texts")
 
 
 def candidate_links(texts: DataFrame, k: int, percent: int) -> DataFrame:

@@ -21,7 +21,7 @@ from batchwork.llm.language_id import identify_languages, learn_languages
 from batchwork.llm.license_texts import BSD_2, ISC, MIT
 from batchwork.llm.licenses import scan_licenses
 from batchwork.llm.mixing import mix_sources, source_targets
-from batchwork.llm.near_duplicates import near_duplicates
+from batchwork.llm.near_duplicates import _distinct_lists, _rare_values, near_duplicates, signatures
 from batchwork.llm.packing import pack_pieces, packing_plan
 from batchwork.llm.pieces import vocabulary
 from batchwork.llm.quality_rules import Rule, judge_quality, rule_order
@@ -79,6 +79,33 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert got == {(i, len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_texts_that_share_many_values_are_compared_once(spark):
+    draw = random.Random(3)
+    words = [f"w{draw.random()}" for _ in range(120)]
+    copies = [(i, " ".join([*words[:100 - i], f"end{i}"])) for i in range(4)]
+    signed = signatures(spark.createDataFrame([*copies, (9, "another text of its own")], "id long, text string"), 4, 64)
+    lists = {}
+    for row in _rare_values(signed, 64, 80).collect():
+        lists.setdefault(row.value, []).append(row.id)
+    members = [tuple(sorted(ids)) for ids in lists.values()]
+    assert (0, 1, 2, 3) in members and len(members) == len(set(members))
+
+
+def test_lists_with_other_members_stay(spark):
+    lists = {1: [1, 2], 2: [2, 1], 3: [1, 2, 3], 4: [4], 5: [1, 1, 2], 6: [1, 4, 5, 8], 7: [1, 3, 6, 8], 8: [8, 6, 3, 1]}
+    entries = spark.createDataFrame([(i, value) for value, ids in lists.items() for i in ids], "id long, value long")
+    found = Counter(row.value for row in _distinct_lists(entries).collect())
+    assert found == {value: len(lists[value]) for value in (1, 3, 5, 6, 7)}
+
+
+def test_repeated_rows_and_rows_without_an_id_among_near_copies(docs):
+    once = Counter(tuple(row) for row in near_duplicates(docs, width=4).collect())
+    unnamed = docs.filter("doc_id < 3").withColumn("doc_id", F.lit(None).cast("long"))
+    found = Counter(tuple(row) for row in near_duplicates(docs.unionByName(docs).unionByName(unnamed), width=4).collect())
+    assert {row: n for row, n in found.items() if row[0] is not None} == {row: 2 * n for row, n in once.items()}
+    assert sum(n for row, n in found.items() if row[0] is None and row[2:] == (None, True)) == 3
+
+
 def test_exact_duplicates(docs, rows):
     groups = Counter(lowered(t) for _, t, *_ in rows)
     last = {lowered(t): i for i, t, *_ in rows}
