@@ -98,18 +98,42 @@ def relative_score(df: DataFrame, key: str = "subreddit", value: str = "score",
     return result.orderBy(F.desc("relative_score"), F.asc_nulls_first(keep), "_tie").drop("_tie")
 
 
-def latest_versions(df: DataFrame, key: str = "id",
-                    order: tuple[str, ...] = ("retrieved_on", "score")) -> DataFrame:
+# Hash buckets of records that need a full comparison: a broadcast of a few MB at most, however large the table is.
+TIE_BUCKETS = 1 << 18
+
+
+def _with_ties(df: DataFrame, key: str, order: tuple[str, ...], keep: tuple[str, ...], rest: list[str]) -> DataFrame:
+    """``key``, ``order``, ``keep`` and ``_rest``, which has the other columns where a choice between records needs them.
+
+    That is where records with equal ``key`` and ``order`` differ in ``keep``, told by 64-bit hashes, and in the others
+    of the same bucket.
+    """
+    version = F.xxhash64(key, *order)
+    kept = F.xxhash64(*keep, *[F.col(c).isNull() for c in keep])
+    bucket = F.pmod("_version", F.lit(TIE_BUCKETS)).alias("_bucket")
+    ties = df.select(version.alias("_version"), kept.alias("_kept")).groupBy("_version").agg(
+        F.min("_kept").alias("_least"), F.max("_kept").alias("_greatest")).filter("_least < _greatest").select(
+        bucket, F.lit(True).alias("_tie")).distinct()
+    return df.withColumn("_version", version).withColumn("_bucket", bucket).join(F.broadcast(ties), "_bucket", "left").select(
+        key, *order, *keep, F.when(F.col("_tie"), F.struct(*rest)).alias("_rest"))
+
+
+def latest_versions(df: DataFrame, key: str = "id", order: tuple[str, ...] = ("retrieved_on", "score"),
+                    keep: tuple[str, ...] | None = None) -> DataFrame:
     """One record per ``key``: the greatest by ``order``, then by every column in table order.
 
     Comparison is descending with NULL lowest, strings in code-point order
     and false before true.  ``row_number() == 1`` lets Spark keep only each
-    task's best candidate per key before the shuffle.
+    task's best candidate per key before the shuffle.  ``keep`` names the columns
+    to return with ``key`` and ``order``; the others are then left out of the
+    shuffle, except for records that can't be told apart without them.
     """
     rest = [c for c in df.columns if c not in order and c != key]
+    if keep is not None:
+        df, rest = _with_ties(df, key, order, keep, rest), ["_rest"]
     ranking = [F.col(c).desc_nulls_last() for c in (*order, *rest)]
     window = Window.partitionBy(key).orderBy(*ranking)
-    return df.withColumn("_pick", F.row_number().over(window)).filter(F.col("_pick") == 1).drop("_pick")
+    return df.withColumn("_pick", F.row_number().over(window)).filter(F.col("_pick") == 1).drop("_pick", "_rest")
 
 
 def latest_scores(df: DataFrame, key: str = "id", group: str = "subreddit", value: str = "score",

@@ -30,7 +30,8 @@ def keywords(texts: DataFrame, group: str, text: str, n: int = 20) -> DataFrame:
 
 def subreddit_keywords(comments: DataFrame, n: int = 20, missing: tuple[str, ...] = ("[deleted]", "[removed]")) -> DataFrame:
     """The ``n`` keywords of every subreddit, from the latest version of each comment whose text isn't ``missing``."""
-    latest = latest_versions(comments).filter(F.col("subreddit").isNotNull() & ~F.col("body").isin(*missing))
+    latest = latest_versions(comments, keep=("subreddit", "body")).filter(
+        F.col("subreddit").isNotNull() & ~F.col("body").isin(*missing))
     return keywords(latest.select("subreddit", "body"), "subreddit", "body", n)
 
 

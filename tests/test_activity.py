@@ -1,4 +1,4 @@
-"""Trailing active members, returning visitors, rising pages, keywords and word pairs against plain Python.
+"""Trailing active members, returning visitors, rising pages, keywords, word pairs and latest versions on small tables.
 
 All input rows are made up for the borders of the rules.
 """
@@ -11,6 +11,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 from batchwork.operators import activity, pageviews, phrases
+from batchwork.operators.comments import _with_ties, latest_versions
 
 
 def test_members_of_trailing_days_count_once(spark):
@@ -87,3 +88,23 @@ def test_keywords_and_pairs_match_plain_counts(spark):
     for (a, b), (count, lift) in found.items():
         assert count == pairs[a, b] and math.isclose(lift, count * pairs.total() / (firsts[a] * seconds[b]))
     assert phrases.word_pairs(texts.limit(0), "body").count() == phrases.keywords(texts.limit(0), "subreddit", "body").count() == 0
+
+
+def test_latest_versions_with_few_columns_choose_as_whole_records_do(spark):
+    draw = random.Random(8)
+    rows = [(draw.choice([None, "a", "b", "c", "d", "e"]), draw.choice([None, 1, 2]), draw.choice([None, 1, 2]), draw.choice([None, "x", "y"]),
+             draw.choice([None, "", "x", "y"]), draw.choice([None, "p", "q"]), draw.choice([None, True, False])) for _ in range(120)]
+    # One body whatever the author is, and a body that only the author decides.
+    rows += [("same", 5, 5, author, "text", "p", True) for author in ("x", "y")]
+    rows += [("other", 5, 5, author, f"text by {author}", "p", True) for author in ("x", "y")]
+    table = spark.createDataFrame([*rows, *rows[:40]], "id string, retrieved_on long, score long, author string, body string, "
+                                  "subreddit string, archived boolean").repartition(5)
+    columns = ["id", "retrieved_on", "score", "subreddit", "body"]
+    found = latest_versions(table, keep=("subreddit", "body"))
+    assert found.columns == columns
+    whole = [tuple(row) for row in latest_versions(table).select(columns).collect()]
+    assert len(whole) == 8 and ("other", 5, 5, "p", "text by y") in whole
+    assert Counter(map(tuple, found.collect())) == Counter(whole)
+    sent = _with_ties(table.filter("score = 5"), "id", ("retrieved_on", "score"), ("subreddit", "body"), ["author", "archived"])
+    assert {row.id: row._rest is not None for row in sent.collect()} == {"same": False, "other": True}
+    assert not latest_versions(table.limit(0), keep=("subreddit", "body")).collect()
